@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from .functions.numbers import as_long
 from .operators import carts, catalog, inventory, people, quality, sales
+from .operators import production as production_reports
 from .plans import checkout, customers, employees, orders, production, products, purchasing
 from .sources import requests as rq
 from .sources.tables import Tables, load_report
@@ -325,3 +326,8 @@ def replay_carts(spark, folder):
 
 def cart_totals(spark, folder):
     return carts.cart_totals(replay_carts(spark, folder))
+
+
+def list_production_orders(spark, folder):
+    t = _t(spark, folder)
+    return production_reports.list_production_orders(t["production_order"], t["product"], t["employee"])

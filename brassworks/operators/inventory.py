@@ -103,19 +103,6 @@ def stock_deltas(before: DataFrame, after: DataFrame) -> DataFrame:
                   .filter(F.col("delta") != 0))
 
 
-STOCK_DELTAS_SQL = """
-WITH signed AS (
-  SELECT lower(rtrim(d.product_code)) AS product_key, CAST(d.quantity AS BIGINT) AS q
-  FROM order_detail d
-  UNION ALL
-  SELECT lower(rtrim(d.product_code)), -CAST(d.quantity AS BIGINT)
-  FROM order_detail d
-  WHERE NOT EXISTS (SELECT 1 FROM sales_order o WHERE o.order_id = d.order_id AND o.order_status = 'Cancelled')
-)
-SELECT product_key, CAST(SUM(q) AS BIGINT) AS delta FROM signed GROUP BY product_key HAVING SUM(q) <> 0
-"""
-
-
 def apply_stock_deltas(product: DataFrame, deltas: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Add stock deltas to product stock, all or nothing.
 
@@ -139,17 +126,3 @@ def apply_stock_deltas(product: DataFrame, deltas: DataFrame) -> tuple[DataFrame
                                .otherwise((F.col("stock_quantity") + F.col("delta")).cast("int")))
                   .select(*product.columns))
     return report, moved
-
-
-APPLY_STOCK_DELTAS_SQL = """
-WITH deltas AS (""" + STOCK_DELTAS_SQL + """),
-touched AS (
-  SELECT p.product_code, p.stock_quantity AS old_stock, p.stock_quantity + d.delta AS new_stock
-  FROM product p JOIN deltas d ON lower(rtrim(p.product_code)) = d.product_key
-),
-flag AS (SELECT COALESCE(MAX(CASE WHEN new_stock < 0 THEN 1 ELSE 0 END), 0) = 1 AS refused FROM touched)
-SELECT product_code, old_stock,
-       CAST(CASE WHEN flag.refused THEN old_stock ELSE new_stock END AS INTEGER) AS new_stock,
-       flag.refused
-FROM touched, flag
-"""
