@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from ..functions.money import with_vat
 from ..functions.text import js_trim
+from ..session import cut_lineage
 from .admission import admit
 
 ADD, REMOVE, CLEAR = "add", "remove", "clear"
@@ -36,7 +37,8 @@ def replay_carts(cart_event: DataFrame, product: DataFrame) -> DataFrame:
     The line price is the product's VAT price when it is not 0, else 0
     (fixed when the line opens; product prices do not change during replay).
     """
-    events = normalise_events(cart_event)
+    events = cut_lineage(normalise_events(cart_event).select("cart_id", "seq", "action", "product_code",
+                                                            "quantity"))
     last_clear = (events.filter(F.col("action") == CLEAR)
                   .groupBy("cart_id").agg(F.max("seq").alias("_clear_seq")))
     last_remove = (events.filter((F.col("action") == REMOVE) & F.col("product_code").isNotNull())
@@ -44,7 +46,8 @@ def replay_carts(cart_event: DataFrame, product: DataFrame) -> DataFrame:
     stock = product.select("product_code", F.col("stock_quantity").alias("available"),
                            F.coalesce(F.when(with_vat("sales_price") != 0, with_vat("sales_price")),
                                       F.lit(0)).cast("decimal(14,4)").alias("unit_price"))
-    adds = (events.filter((F.col("action") == ADD) & F.col("product_code").isNotNull())
+    adds = cut_lineage(
+           events.filter((F.col("action") == ADD) & F.col("product_code").isNotNull())
             .withColumn("need", F.coalesce("quantity", F.lit(1)))
             .filter(F.col("need") > 0)
             .join(stock.select("product_code"), "product_code", "left_semi")
@@ -56,7 +59,7 @@ def replay_carts(cart_event: DataFrame, product: DataFrame) -> DataFrame:
     item_stock = (adds.select("cart_id", "product_code").distinct()
                   .join(stock.select("product_code", "available"), "product_code"))
     decided = admit(adds, item_stock, request_cols=["cart_id", "seq"], order_col="seq",
-                    item_cols=["cart_id", "product_code"])
+                    item_cols=["cart_id", "product_code"], single_line=True)
     return (adds.join(decided.filter("admitted"), ["cart_id", "seq"], "left_semi")
             .groupBy("cart_id", "product_code").agg(F.sum("need").cast("int").alias("quantity"))
             .join(stock.select("product_code", "unit_price"), "product_code")
