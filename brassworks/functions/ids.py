@@ -40,3 +40,8 @@ def dense_ids(df: DataFrame, order_cols: list[str], id_col: str,
                   .withColumn(id_col, (start + F.col("_offset") + F.col("_pos") + 1).cast("bigint"))
                   .drop("_pid", "_pos", "_offset"))
 
+
+def largest_id(df: DataFrame | None, col: str, floor: int | None = None):
+    """The largest ``col`` of ``df`` (0 when absent), raised to ``floor`` when given."""
+    base = F.lit(0) if df is None else df.agg(F.coalesce(F.max(col), F.lit(0))).scalar()
+    return base if floor is None else F.greatest(base, F.lit(floor).cast("bigint"))

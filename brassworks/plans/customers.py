@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.ids import dense_ids
+from ..functions.ids import dense_ids, largest_id
 from ..functions.numbers import as_long
 from ..functions.text import is_blank, js_trim
 from ..operators.inventory import apply_stock_deltas, stock_deltas
