@@ -18,6 +18,7 @@ from .operators import carts, catalog, inventory, people, quality, sales
 from .operators import production as production_reports
 from .plans import checkout, customers, employees, orders, production, products, purchasing
 from .sources import requests as rq
+from .sources.schema import SCHEMAS
 from .sources.tables import Tables, load_report
 from .sources.json_sink import export_json, read_json_records
 from .session import checkpoint_dir
@@ -27,6 +28,15 @@ def _t(spark: SparkSession, folder: str) -> Tables:
     return Tables(spark, folder)
 
 
+def optional_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """Table ``name`` of ``folder``, or an empty table of its schema when the folder has none."""
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(f"{folder.rstrip('/')}/{name}.parquet")
+    if path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(path):
+        return _t(spark, folder)[name]
+    return spark.createDataFrame([], SCHEMAS[name])
+
+
 # Catalogue
 def product_stock_status(spark, folder):
     return catalog.product_stock_status(_t(spark, folder)["product"])
@@ -331,3 +341,34 @@ def cart_totals(spark, folder):
 def list_production_orders(spark, folder):
     t = _t(spark, folder)
     return production_reports.list_production_orders(t["production_order"], t["product"], t["employee"])
+
+
+# Purchasing history: purchase orders and lines made by the log's purchase requests.
+def purchase_history(spark, folder):
+    """Apply the one-line and the many-line purchase requests of the log.
+
+    Returns the resulting ``purchase_order`` and ``purchase_order_detail``
+    tables; ids of the many-line purchases follow those of the one-line ones.
+    """
+    t = _t(spark, folder)
+    single = purchasing.purchase_materials(t["api_request"], t["raw_material"], t["employee"])
+    multi = purchasing.create_purchase_orders(t["api_request"], t["raw_material"], t["employee"],
+                                              single.tables["purchase_order"],
+                                              single.tables["purchase_order_detail"])
+    return multi.tables["purchase_order"], multi.tables["purchase_order_detail"]
+
+
+def purchase_line_totals(spark, folder):
+    return purchasing.purchase_line_totals(purchase_history(spark, folder)[1])
+
+
+def recalculate_purchase_totals(spark, folder):
+    orders, lines = purchase_history(spark, folder)
+    return purchasing.recalculate_purchase_totals(orders, lines)
+
+
+def list_purchase_orders(spark, folder):
+    """Purchase history newest first; supplier names are null when the folder stores no supplier table."""
+    orders, _ = purchase_history(spark, folder)
+    return purchasing.list_purchase_orders(orders, optional_table(spark, folder, "supplier"),
+                                           _t(spark, folder)["employee"])
