@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 from .functions.numbers import as_long
 from .operators import carts, catalog, inventory, people, quality, sales
 from .operators import production as production_reports
-from .plans import checkout, customers, employees, orders, production, products, purchasing
+from .plans import checkout, customers, defaults, orders, production, products, purchasing, request_log
+from .plans import bulk_load as bulk_loading
 from .sources import requests as rq
 from .sources.schema import SCHEMAS
 from .sources.tables import Tables, load_report
@@ -372,3 +373,25 @@ def list_purchase_orders(spark, folder):
     orders, _ = purchase_history(spark, folder)
     return purchasing.list_purchase_orders(orders, optional_table(spark, folder, "supplier"),
                                            _t(spark, folder)["employee"])
+
+
+def apply_defaults(spark, folder):
+    """Add-product requests as stored rows, with declared defaults for omitted columns."""
+    return defaults.product_requests_with_defaults(_t(spark, folder)["api_request"])
+
+
+BULK_TABLES = ["shopper", "product", "raw_material", "bill_of_materials", "sales_order", "order_detail", "payment"]
+
+
+def bulk_load(spark, folder, out_folder: str | None = None):
+    """Load the rows of ``folder``'s tables, ids kept, into a new folder; report per table."""
+    t = _t(spark, folder)
+    report, tables, _ = bulk_loading.bulk_load({}, {n: t[n] for n in BULK_TABLES})
+    bulk_loading.write_loaded(tables, out_folder or
+                              f"{checkpoint_dir(spark).rstrip('/')}/bulk-load/{uuid.uuid4().hex}")
+    return report
+
+
+def apply_request_log(spark, folder):
+    t = _t(spark, folder)
+    return request_log.apply_request_log(t["api_request"], t).report
