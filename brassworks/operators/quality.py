@@ -14,29 +14,12 @@ from pyspark.sql import functions as F
 
 from ..functions.text import is_blank, match_key
 from ..sources.schema import (PAYMENT_STATUSES, PRODUCTION_STATUSES, REQUIRED, SALES_STATUSES,
-                              SCHEMAS, row_key_columns)
+                              SCHEMAS, TEXT_LIMITS, row_key_columns)
 
 CHECKED_TABLES = ["product_class", "employee", "shopper", "product", "raw_material",
                   "bill_of_materials", "sales_order", "order_detail", "payment", "production_order"]
 EVENT_TABLES = ["cart_event", "api_request"]
 
-# Limits (characters) checked on stored text, by table and column.
-_NAME, _PHONE, _LONG_NAME, _CODE, _STATUS = 50, 20, 100, 20, 20
-TEXT_LIMITS: dict[str, dict[str, int]] = {
-    "product_class": {"class_name": _LONG_NAME, "sub_class_name": _LONG_NAME},
-    "employee": {"first_name": _NAME, "last_name": _NAME, "role": _NAME, "phone_number": _PHONE,
-                 "email": 250},
-    "shopper": {"first_name": _NAME, "last_name": _NAME, "phone_number": _PHONE, "email": 100,
-                "address": 250},
-    "product": {"product_code": _CODE, "product_name": _LONG_NAME, "color": 30},
-    "raw_material": {"material_name": _LONG_NAME},
-    "bill_of_materials": {"product_code": _CODE},
-    "sales_order": {"order_status": _STATUS, "used_currency": 3},
-    "order_detail": {"product_code": _CODE},
-    "payment": {"payment_method": 30, "payment_status": _STATUS},
-    "production_order": {"production_status": _STATUS, "product_code": _CODE},
-}
-
 AT_LEAST_ZERO = {"product": ["sales_price", "stock_quantity"],
                  "raw_material": ["unit_price", "stock_quantity", "safety_stock_level"],
                  "order_detail": ["unit_price"]}
@@ -205,3 +188,47 @@ UNKNOWN_PRODUCTION_PRODUCTS_SQL = """
 SELECT production_order_id, product_code FROM production_order d
 WHERE NOT EXISTS (SELECT 1 FROM product p WHERE lower(rtrim(p.product_code)) = lower(rtrim(d.product_code)))
 """
+
+
+def _sql_row_key(table: str) -> str:
+    return " || '|' || ".join(f"CAST({c} AS VARCHAR)" for c in row_key_columns(table))
+
+
+def _sql_text(table: str, c: str) -> str:
+    return f"lower(rtrim({c}))" if SCHEMAS[table][c].dataType.typeName() == "string" else f"CAST({c} AS VARCHAR)"
+
+
+CHECK_VALUES_SQL = "\nUNION ALL\n".join(
+    [f"SELECT '{t}' AS table_name, '{c}' AS column_name, {_sql_row_key(t)} AS row_key FROM {t} WHERE {c} < 0"
+     for t, cols in AT_LEAST_ZERO.items() for c in cols]
+    + [f"SELECT '{t}', '{c}', {_sql_row_key(t)} FROM {t} WHERE {c} <= 0" for t, cols in ABOVE_ZERO.items()
+       for c in cols]
+    + [f"SELECT '{t}', '{c}', {_sql_row_key(t)} FROM {t} WHERE {c} NOT IN ({', '.join(repr(w) for w in words)})"
+       for t, rules in ALLOWED_WORDS.items() for c, words in rules.items()])
+
+CHECK_TYPES_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{t}' AS table_name, '{c}' AS column_name, {_sql_row_key(t)} AS row_key, "
+    f"CAST(length({c}) AS INTEGER) AS length FROM {t} WHERE length({c}) > {n}"
+    for t in CHECKED_TABLES for c, n in TEXT_LIMITS.get(t, {}).items())
+
+KEY_JOIN = " || '|' || "
+CHECK_UNIQUE_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{t}' AS table_name, '{'+'.join(key)}' AS key_name, "
+    f"{KEY_JOIN.join(_sql_text(t, c) for c in key)} AS key_value, "
+    f"CAST(COUNT(*) AS BIGINT) AS row_count FROM {t} GROUP BY 3 HAVING COUNT(*) > 1"
+    for t, keys in UNIQUE_KEYS.items() for key in keys)
+
+CHECK_REFERENCES_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{child}' AS table_name, '{col}' AS column_name, {_sql_row_key(child)} AS row_key, "
+    f"CAST({col} AS VARCHAR) AS missing_value FROM {child} c WHERE {col} IS NOT NULL AND NOT EXISTS "
+    f"(SELECT 1 FROM {parent} p WHERE "
+    + (f"lower(rtrim(p.{pcol})) = lower(rtrim(c.{col}))" if as_text else f"p.{pcol} = c.{col}") + ")"
+    for child, col, parent, pcol, as_text in REFERENCES)
+
+CHECK_REQUIRED_SQL = "SELECT DISTINCT * FROM (\n" + "\nUNION ALL\n".join(
+    [f"SELECT '{t}' AS table_name, '{c}' AS column_name, 'null' AS rule, {_sql_row_key(t)} AS row_key "
+     f"FROM {t} WHERE {c} IS NULL" for t in CHECKED_TABLES + EVENT_TABLES for c in REQUIRED[t]]
+    + [f"SELECT '{t}', '{c}', 'empty', {_sql_row_key(t)} FROM {t} "
+       f"WHERE regexp_matches({c}, '^[\\s\\x0b\\xa0\\x{{3000}}\\x{{feff}}]*$')"
+       for t in ("shopper", "employee") for c in REQUIRED[t]
+       if SCHEMAS[t][c].dataType.typeName() == "string"]) + "\n)"

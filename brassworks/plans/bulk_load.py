@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.text import match_key
-from ..sources.schema import REQUIRED, SCHEMAS, STORED_TABLES, TEXT_LIMITS
+from ..sources.schema import LOAD_LIMITS, REQUIRED, SCHEMAS, STORED_TABLES
 from .common import first_failure
 
 PRIMARY_KEYS = {"product_class": ["class_id"], "employee": ["employee_id"], "shopper": ["customer_id"],
@@ -49,7 +49,7 @@ def bulk_load(stored: dict[str, DataFrame], given: dict[str, DataFrame]) -> tupl
         base = stored.get(name)
         key = PRIMARY_KEYS.get(name)
         rules = [(F.col(c).isNull(), f"null_{c}") for c in REQUIRED[name]]
-        rules += [(F.char_length(c) > n, f"too_long_{c}") for c, n in TEXT_LIMITS.get(name, {}).items()]
+        rules += [(F.char_length(c) > n, f"too_long_{c}") for c, n in LOAD_LIMITS.get(name, {}).items()]
         checked = rows
         if key:
             checked = checked.withColumn("_pk", _key(rows, key))

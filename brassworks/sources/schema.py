@@ -2,8 +2,8 @@
 
 Every table is read with an explicit schema (no inference). ``REQUIRED`` lists
 the columns that must not be null, ``TEXT_LIMITS`` the declared maximum length in
-characters of text columns, ``ROW_KEY`` how a row is named in data-quality
-reports.
+characters of text columns, ``LOAD_LIMITS`` the lengths checked when loading,
+``ROW_KEY`` how a row is named in data-quality reports.
 """
 
 from __future__ import annotations
@@ -106,6 +106,20 @@ TEXT_LIMITS: dict[str, dict[str, int]] = {
     "cart_event": {"product_code": _CODE},
 }
 
+# Limits checked when loading: person names, e-mails, addresses, product names,
+# codes, colors, statuses and payment methods.
+LOAD_LIMITS: dict[str, dict[str, int]] = {
+    "employee": {"first_name": _NAME, "last_name": _NAME, "email": 250},
+    "shopper": {"first_name": _NAME, "last_name": _NAME, "email": 100, "address": _ADDRESS},
+    "product": {"product_code": _CODE, "product_name": _LONG_NAME, "color": _COLOR},
+    "bill_of_materials": {"product_code": _CODE},
+    "sales_order": {"order_status": _STATUS},
+    "order_detail": {"product_code": _CODE},
+    "payment": {"payment_method": 30, "payment_status": _STATUS},
+    "production_order": {"production_status": _STATUS, "product_code": _CODE},
+    "cart_event": {"product_code": _CODE},
+}
+
 # Columns naming a row in reports; several columns are joined with '|'.
 ROW_KEY: dict[str, list[str]] = {
     "bill_of_materials": ["product_code", "material_id"],

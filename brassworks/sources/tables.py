@@ -12,7 +12,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .schema import REQUIRED, SCHEMAS, STORED_TABLES, TEXT_LIMITS
+from .schema import LOAD_LIMITS, REQUIRED, SCHEMAS, STORED_TABLES
 
 
 def table_path(folder: str, name: str) -> str:
@@ -69,7 +69,7 @@ def schema_violations(name: str, df: DataFrame) -> DataFrame:
     """
     rules = [F.when(F.col(c).isNull(), F.lit(f"null:{c}")) for c in REQUIRED[name]]
     rules += [F.when(F.char_length(F.col(c)) > n, F.lit(f"too_long:{c}"))
-              for c, n in TEXT_LIMITS.get(name, {}).items()]
+              for c, n in LOAD_LIMITS.get(name, {}).items()]
     return (df.withColumn("failed_rule", F.coalesce(*rules))
               .filter(F.col("failed_rule").isNotNull()))
 
@@ -87,7 +87,7 @@ def load_report(spark: SparkSession, folder: str, names: list[str] | None = None
     for name, df in load_tables(spark, folder, names).items():
         checks = [F.col(c).isNull() for c in REQUIRED[name]]
         checks += [F.coalesce(F.char_length(F.col(c)) > n, F.lit(False))
-                   for c, n in TEXT_LIMITS.get(name, {}).items()]
+                   for c, n in LOAD_LIMITS.get(name, {}).items()]
         bad = reduce(lambda a, b: a | b, checks) if checks else F.lit(False)
         reports.append(df.agg(F.count(F.lit(1)).alias("row_count"),
                               F.count(F.when(bad, 1)).alias("bad_rows"))
