@@ -367,3 +367,61 @@ def purchase_orders(folder: str) -> dict[int, tuple]:
                     total = sum(q * p for q, p in zip(qs, ps))
         out[rid] = ("accepted" if reason is None else "rejected", reason, total)
     return out
+
+
+def ingest(folder: str) -> set[tuple]:
+    """(request_id, route, item_pos, customer_id, product_code, quantity, unit_price, material_id,
+    employee_id, order_id, new_status, email) for every readable request."""
+    seen = {}
+    for r in table(folder, "api_request"):
+        seen.setdefault(r["request_id"], r)
+    out = set()
+    for rid, r in seen.items():
+        try:
+            j = json.loads(r["body"])
+        except ValueError:
+            continue
+        if not isinstance(j, dict):
+            continue
+        items = j.get("items")
+        rows = [(i, it) for i, it in enumerate(items)] if isinstance(items, list) and items else [(None, None)]
+        for pos, it in rows:
+            def pick(f):
+                if it is not None and isinstance(it, dict) and it.get(f) is not None:
+                    return it.get(f)
+                return j.get(f)
+            qty = whole(pick("quantity"))
+            out.add((rid, r["route"], pos, whole(pick("customerId")), text(pick("productCode")),
+                     qty if qty is not None and abs(qty) < 2 ** 31 else None, money(pick("unitPrice")),
+                     whole(pick("materialId")), whole(pick("employeeId")), whole(pick("orderId")),
+                     text(pick("newStatus")), text(pick("email"))))
+    return out
+
+
+def match_customers(folder: str) -> dict[int, tuple]:
+    shoppers = sorted(table(folder, "shopper"), key=lambda s: s["customer_id"])
+    out = {}
+    for rid, _, j in requests(folder, "/api/auth/login"):
+        if j is None:
+            continue
+        want = tuple(None if js_trim(j.get(f)) is None else js_trim(j.get(f)).lower()
+                     for f in ("firstName", "lastName", "email"))
+        hit = next((s for s in shoppers
+                    if (key(s["first_name"]), key(s["last_name"]), key(s["email"])) == want), None)
+        if hit is None:
+            out[rid] = (None, None, None, None)
+        else:
+            admin = int(key(hit["first_name"]) == "admin" and key(hit["last_name"]) == "admin")
+            out[rid] = (hit["customer_id"], hit["first_name"], hit["last_name"], admin)
+    return out
+
+
+def last_wins(folder: str, route: str, valid, target_key, value) -> dict:
+    """target -> (value, request_id) of the last valid request per target."""
+    out = {}
+    for rid, _, j in requests(folder, route):
+        if j is not None and valid(j):
+            for target in target_key(j):
+                out[target] = (value(j), rid)
+    return out
+
