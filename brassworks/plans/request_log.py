@@ -16,14 +16,31 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+import uuid
+
 from ..operators.people import match_customers
+from ..session import checkpoint_dir
 from ..sources import requests as rq
 from ..sources.tables import Tables
 from . import checkout, customers, orders, production, products, purchasing
 from .common import JobResult
 
 
+def stage_by_route(api_request: DataFrame) -> DataFrame:
+    """Write the log once, retries dropped, partitioned by route, and read it back.
+
+    Every route job then reads only its own route's partition instead of
+    scanning the whole log again. The copy lives under the shared checkpoint
+    folder.
+    """
+    spark = api_request.sparkSession
+    path = f"{checkpoint_dir(spark).rstrip('/')}/request-log/{uuid.uuid4().hex}"
+    rq.distinct_requests(api_request).write.partitionBy("route").parquet(path)
+    return spark.read.parquet(path).select(*api_request.columns)
+
+
 def apply_request_log(api_request: DataFrame, t: Tables) -> JobResult:
+    api_request = stage_by_route(api_request)
     reg = customers.register_customers(api_request, t["shopper"])
     upd = customers.update_customers(api_request, reg.tables["shopper"])
     added = products.add_products(api_request, t["product"], t["product_class"])
