@@ -13,11 +13,12 @@ from brassworks.operators.admission import admit
 
 
 def sequential(requests: dict[int, dict[str, int]], stock: dict[str, int]) -> dict[int, bool]:
+    """Decide requests one at a time; a negative need adds stock when accepted."""
     left = dict(stock)
     out = {}
     for seq in sorted(requests):
         lines = requests[seq]
-        ok = all(need <= left.get(item, 0) for item, need in lines.items())
+        ok = all(need <= left.get(item, 0) for item, need in lines.items() if need > 0)
         if ok:
             for item, need in lines.items():
                 left[item] -= need
@@ -25,7 +26,7 @@ def sequential(requests: dict[int, dict[str, int]], stock: dict[str, int]) -> di
     return out
 
 
-def random_case(rng: random.Random, n_requests: int, items: list[str], max_lines: int):
+def random_case(rng: random.Random, n_requests: int, items: list[str], max_lines: int, adds: float = 0.0):
     stock = {i: rng.randint(-2, 30) for i in items}
     # One hot item appears in most requests, as a best seller does.
     requests = {}
@@ -34,7 +35,7 @@ def random_case(rng: random.Random, n_requests: int, items: list[str], max_lines
         chosen = set(rng.sample(items, min(k, len(items))))
         if rng.random() < 0.7:
             chosen = {items[0]} if max_lines == 1 else chosen | {items[0]}
-        requests[seq] = {i: rng.randint(1, 9) for i in chosen}
+        requests[seq] = {i: (-rng.randint(1, 9) if rng.random() < adds else rng.randint(1, 9)) for i in chosen}
     return requests, stock
 
 
@@ -50,6 +51,18 @@ def test_admit_equals_one_at_a_time(spark, block_size, max_lines, seed):
     assert {r["seq"]: r["admitted"] for r in got.collect()} == sequential(requests, stock)
 
 
+@pytest.mark.parametrize("block_size,seed", [(3, 11), (1 << 16, 12), (1 << 16, 13)])
+def test_admit_with_added_stock(spark, block_size, seed):
+    """Requests that add stock (production output, purchases) help only once accepted."""
+    rng = random.Random(seed)
+    requests, stock = random_case(rng, 80, [f"p{i}" for i in range(5)], 3, adds=0.3)
+    lines = spark.createDataFrame([(seq, item, need) for seq, ls in requests.items() for item, need in ls.items()],
+                                  "seq long, item string, need long")
+    stock_df = spark.createDataFrame(list(stock.items()), "item string, available long")
+    got = admit(lines, stock_df, request_cols=["seq"], order_col="seq", item_cols=["item"], block_size=block_size)
+    assert {r["seq"]: r["admitted"] for r in got.collect()} == sequential(requests, stock)
+
+
 def test_running_sums_blocks(spark):
     rng = random.Random(7)
     rows = [(k, s, rng.randint(-5, 5)) for k in ("a", "b") for s in rng.sample(range(1000), 50)]
