@@ -2,13 +2,15 @@
 
 Routes are applied in phases, each phase taking the tables the previous ones
 produced, and within a phase in request_id order: registrations, profile
-updates, new products, price changes, checkouts, order status changes, sales
-assignments, production runs, production assignments, purchases, product
-deletions, customer deletions. Logins change nothing and are matched. Every
-request gets one outcome: request_id, route, status, reason.
+updates, new products, price changes; then checkouts, production runs and
+one-line purchases together, in request_id order over the stock they share;
+then order status changes, sales assignments, production assignments,
+many-line purchases, product deletions, customer deletions. Logins change
+nothing and are matched. Every request gets one outcome: request_id, route,
+status, reason.
 
-Across routes the phases stand in for strict request_id order: a request only
-sees the effects of earlier phases, whatever its id.
+Stock moves in strict request order. For the other rules the phases stand in
+for it: a request sees the effects of earlier phases, whatever its id.
 """
 
 from __future__ import annotations
@@ -22,7 +24,7 @@ from ..operators.people import match_customers
 from ..session import checkpoint_dir
 from ..sources import requests as rq
 from ..sources.tables import Tables
-from . import checkout, customers, orders, production, products, purchasing
+from . import customers, orders, production, products, purchasing, stock_flow
 from .common import JobResult
 
 
@@ -45,15 +47,14 @@ def apply_request_log(api_request: DataFrame, t: Tables) -> JobResult:
     upd = customers.update_customers(api_request, reg.tables["shopper"])
     added = products.add_products(api_request, t["product"], t["product_class"])
     priced = products.update_product_prices(api_request, added.tables["product"])
-    sold = checkout.checkout_orders(api_request, upd.tables["shopper"], priced.tables["product"], t["sales_order"],
-                                    t["order_detail"], t["payment"])
+    flow = stock_flow.apply_stock_requests(api_request, upd.tables["shopper"], priced.tables["product"],
+                                           t["bill_of_materials"], t["raw_material"], t["employee"],
+                                           t["sales_order"], t["order_detail"], t["payment"], t["production_order"])
+    sold, made, bought = flow["checkout"], flow["production"], flow["purchase"]
     status = orders.update_order_statuses(api_request, sold.tables["sales_order"])
     assigned = orders.assign_sales_employees(api_request, status.tables["sales_order"], t["employee"])
-    made = production.execute_production(api_request, sold.tables["product"], t["bill_of_materials"],
-                                         t["raw_material"], t["employee"], t["production_order"])
     staffed = production.assign_production_employees(api_request, made.tables["production_order"], t["employee"])
-    bought = purchasing.purchase_materials(api_request, made.tables["raw_material"], t["employee"])
-    ordered = purchasing.create_purchase_orders(api_request, bought.tables["raw_material"], t["employee"],
+    ordered = purchasing.create_purchase_orders(api_request, made.tables["raw_material"], t["employee"],
                                                 bought.tables["purchase_order"],
                                                 bought.tables["purchase_order_detail"])
     dropped = products.delete_products(api_request, made.tables["product"], t["bill_of_materials"],
@@ -88,7 +89,7 @@ def apply_request_log(api_request: DataFrame, t: Tables) -> JobResult:
         "order_detail": removed.tables["order_detail"],
         "payment": removed.tables["payment"],
         "production_order": staffed.tables["production_order"],
-        "raw_material": bought.tables["raw_material"],
+        "raw_material": made.tables["raw_material"],
         "purchase_order": ordered.tables["purchase_order"],
         "purchase_order_detail": ordered.tables["purchase_order_detail"],
     }

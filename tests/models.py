@@ -425,3 +425,84 @@ def last_wins(folder: str, route: str, valid, target_key, value) -> dict:
                 out[target] = (value(j), rid)
     return out
 
+
+
+def stock_flow(folder: str) -> dict[int, tuple]:
+    """Checkouts, production runs and one-line purchases in one request order over shared stock.
+
+    request_id -> (status, reason).
+    """
+    idx = product_index(folder)
+    pstock = {k: v[0]["stock_quantity"] for k, v in idx.items() if len(v) == 1}
+    mats = {m["material_id"]: m["stock_quantity"] for m in table(folder, "raw_material")}
+    bom: dict[str, list] = {}
+    for b in table(folder, "bill_of_materials"):
+        if b["material_id"] in mats:
+            bom.setdefault(b["product_code"], []).append((b["material_id"], b["required_quantity"]))
+    staff = {e["employee_id"] for e in table(folder, "employee")}
+    shoppers = {s["customer_id"] for s in table(folder, "shopper")}
+    log = sorted([(rid, route, j) for route in ("/api/orders/checkout-pay", "/api/admin/production/produce",
+                                                "/api/admin/purchase")
+                  for rid, _, j in requests(folder, route)], key=lambda x: x[0])
+    out = {}
+    for rid, route, j in log:
+        reason = None
+        if j is None:
+            reason = "bad_json"
+        elif route == "/api/orders/checkout-pay":
+            cust, country = whole(j.get("customerId")), whole(j.get("countryId"))
+            items = j.get("items")
+            if not cust or not country or not text(j.get("usedCurrency")) or not text(j.get("paymentMethod")):
+                reason = "missing_fields"
+            elif not isinstance(items, list) or not items:
+                reason = "empty_cart"
+            elif cust not in shoppers:
+                reason = "unknown_customer"
+            else:
+                keys = [key(i.get("productCode")) for i in items]
+                qs = [whole(i.get("quantity")) for i in items]
+                ps = [money(i.get("unitPrice")) for i in items]
+                if any(k is None or len(idx.get(k, [])) != 1 for k in keys):
+                    reason = "unknown_product"
+                elif len(set(keys)) < len(keys):
+                    reason = "repeated_product"
+                elif any(q is None or q <= 0 for q in qs) or any(p is None or p < 0 for p in ps):
+                    reason = "bad_item"
+                elif any(q > pstock[k] for q, k in zip(qs, keys)):
+                    reason = "short_stock"
+                elif sum(q * p for q, p in zip(qs, ps)) <= 0:
+                    reason = "zero_total"
+                else:
+                    for q, k in zip(qs, keys):
+                        pstock[k] -= q
+        elif route == "/api/admin/production/produce":
+            code, q = j.get("productCode"), whole(j.get("quantity"))
+            matches = idx.get(key(code), [])
+            if code is None or q is None or q < 1:
+                reason = "bad_quantity"
+            elif j.get("employeeId") is not None and whole(j.get("employeeId")) not in staff:
+                reason = "unknown_employee"
+            elif len(matches) != 1:
+                reason = "unknown_product"
+            else:
+                needs = [(m, math.ceil(rq * q)) for m, rq in bom.get(matches[0]["product_code"], [])]
+                needs = [(m, n) for m, n in needs if n > 0]
+                if any(n > mats[m] for m, n in needs):
+                    reason = "short_material"
+                else:
+                    for m, n in needs:
+                        mats[m] -= n
+                    pstock[key(code)] += q
+        else:
+            q, m = whole(j.get("quantity")), whole(j.get("materialId"))
+            if whole(j.get("supplierId")) is None or m is None or q is None or q <= 0 \
+                    or j.get("expectedDate") is None:
+                reason = "missing_fields"
+            elif j.get("employeeId") is not None and whole(j.get("employeeId")) not in staff:
+                reason = "unknown_employee"
+            elif m not in mats:
+                reason = "unknown_material"
+            else:
+                mats[m] += q
+        out[rid] = ("accepted" if reason is None else "rejected", reason)
+    return out

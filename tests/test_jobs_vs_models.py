@@ -89,3 +89,15 @@ def test_purchases_match_model(spark, folder):
 def test_purchase_orders_match_model(spark, folder):
     got = outcomes(jobs.create_purchase_orders(spark, folder), "status", "reason", "total_amount")
     assert got == models.purchase_orders(folder)
+
+
+def test_stock_flow_matches_model(spark, folder):
+    from brassworks.plans.stock_flow import apply_stock_requests
+    t = Tables(spark, folder)
+    flow = apply_stock_requests(t["api_request"], t["shopper"], t["product"], t["bill_of_materials"],
+                                t["raw_material"], t["employee"], t["sales_order"], t["order_detail"],
+                                t["payment"], t["production_order"])
+    got = {}
+    for part in flow.values():
+        got.update(outcomes(part.outcomes, "status", "reason"))
+    assert got == models.stock_flow(folder)
