@@ -49,7 +49,7 @@ def add_products(api_request: DataFrame, product: DataFrame, product_class: Data
     req = req.withColumn("reason", F.when(F.col("reason").isNull() & ~F.col("_first"), F.lit("code_exists"))
                                     .otherwise(F.col("reason")))
     added = req.filter(F.col("reason").isNull()).select(
-        F.col("j.productCode").alias("product_code"), F.col("j.productName").alias("product_name"),
+        "request_id", F.col("j.productCode").alias("product_code"), F.col("j.productName").alias("product_name"),
         as_money("j.salesPrice").alias("sales_price"), F.col("j.color").alias("color"),
         stock.alias("stock_quantity"), F.col("_class").alias("class_id"),
         as_long("j.collectionId").alias("collection_id"))

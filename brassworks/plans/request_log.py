@@ -47,7 +47,13 @@ def apply_request_log(api_request: DataFrame, t: Tables) -> JobResult:
     upd = customers.update_customers(api_request, reg.tables["shopper"])
     added = products.add_products(api_request, t["product"], t["product_class"])
     priced = products.update_product_prices(api_request, added.tables["product"])
-    flow = stock_flow.apply_stock_requests(api_request, upd.tables["shopper"], priced.tables["product"],
+    # Customers and products created by requests exist only for later requests.
+    new_customers = reg.outcomes.filter(F.col("status") == "accepted").select(
+        "customer_id", F.col("request_id").alias("_since"))
+    shoppers_then = upd.tables["shopper"].join(new_customers, "customer_id", "left")
+    new_products = added.tables["added_product"].select("product_code", F.col("request_id").alias("_since"))
+    products_then = priced.tables["product"].join(new_products, "product_code", "left")
+    flow = stock_flow.apply_stock_requests(api_request, shoppers_then, products_then,
                                            t["bill_of_materials"], t["raw_material"], t["employee"],
                                            t["sales_order"], t["order_detail"], t["payment"], t["production_order"])
     sold, made, bought = flow["checkout"], flow["production"], flow["purchase"]

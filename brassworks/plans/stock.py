@@ -13,11 +13,20 @@ from ..operators.admission import admit
 def product_keys(product: DataFrame) -> DataFrame:
     """One row per compared code: how many products share it, and the product when unique.
 
-    Columns: ``_key``, ``_matches``, ``_code`` (stored spelling) and ``_stock``.
+    Columns: ``_key``, ``_matches``, ``_code`` (stored spelling), ``_stock`` and
+    ``_since``: when ``product`` has a ``_since`` column (the request that
+    created the product; null for stored products), the product only exists for
+    later requests.
     """
+    since = F.min("_since") if "_since" in product.columns else F.lit(None).cast("bigint")
     return (product.groupBy(match_key("product_code").alias("_key"))
             .agg(F.count(F.lit(1)).alias("_matches"), F.first("product_code").alias("_code"),
-                 F.first("stock_quantity").alias("_stock")))
+                 F.first("stock_quantity").alias("_stock"), since.alias("_since")))
+
+
+def exists_for(since: str, request: str = "request_id"):
+    """A row created by request ``since`` (null: stored before) exists for ``request``."""
+    return F.col(since).isNull() | (F.col(since) < F.col(request))
 
 
 def decide_with_stock(candidates: DataFrame, lines: DataFrame, stock: DataFrame,

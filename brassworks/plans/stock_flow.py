@@ -35,10 +35,14 @@ def apply_stock_requests(api_request: DataFrame, shopper: DataFrame, product: Da
                          production_order: DataFrame) -> dict[str, JobResult]:
     """Apply checkout, production and one-line purchase requests in one request order.
 
+    ``shopper`` and ``product`` may carry ``_since``: the request that created
+    a row, which only exists for later requests.
+
     Returns the three job results under ``checkout``, ``production`` and
     ``purchase``; the product and material tables of ``production`` are the
     stock after all three.
     """
+    stored_product = product.drop("_since")
     co_req, co_lines = checkout_rules(api_request, shopper, product)
     pr_req, runs, needs = production_rules(api_request, product, bill_of_materials, raw_material, employee)
     bought = purchase_materials(api_request, raw_material, employee)
@@ -60,7 +64,8 @@ def apply_stock_requests(api_request: DataFrame, shopper: DataFrame, product: Da
                                               F.col("stock_quantity").cast("bigint").alias("available"))))
     short = decide_with_stock(candidates, lines, stock, "item", "short_stock")
 
-    sold = finish_checkout(with_stock_verdict(co_req, short), co_lines, product, sales_order, order_detail, payment)
+    sold = finish_checkout(with_stock_verdict(co_req, short), co_lines, stored_product, sales_order, order_detail,
+                           payment)
     made = finish_production(with_material_verdict(pr_req, short), needs, sold.tables["product"],
                              bought.tables["raw_material"], production_order)
     return {"checkout": sold, "production": made, "purchase": bought}

@@ -427,12 +427,26 @@ def last_wins(folder: str, route: str, valid, target_key, value) -> dict:
 
 
 
-def stock_flow(folder: str) -> dict[int, tuple]:
+def stock_flow(folder: str, with_creations: bool = False) -> dict[int, tuple]:
     """Checkouts, production runs and one-line purchases in one request order over shared stock.
 
-    request_id -> (status, reason).
+    With ``with_creations`` customers from accepted registrations and products
+    from accepted additions exist from their request on. request_id -> (status, reason).
     """
     idx = product_index(folder)
+    since: dict[str, int] = {}
+    new_customers: dict[int, int] = {}
+    if with_creations:
+        added = add_products(folder)
+        for rid, _, j in requests(folder, "/api/admin/products/add"):
+            if added[rid][0] == "accepted":
+                k = key(j.get("productCode"))
+                idx[k] = [{"product_code": text(j.get("productCode")),
+                           "stock_quantity": whole(j.get("stockQuantity"))}]
+                since[k] = rid
+        top = max(s["customer_id"] for s in table(folder, "shopper"))
+        accepted = sorted(rid for rid, (status, _, _) in register(folder).items() if status == "accepted")
+        new_customers = {top + n + 1: rid for n, rid in enumerate(accepted)}
     pstock = {k: v[0]["stock_quantity"] for k, v in idx.items() if len(v) == 1}
     mats = {m["material_id"]: m["stock_quantity"] for m in table(folder, "raw_material")}
     bom: dict[str, list] = {}
@@ -456,13 +470,13 @@ def stock_flow(folder: str) -> dict[int, tuple]:
                 reason = "missing_fields"
             elif not isinstance(items, list) or not items:
                 reason = "empty_cart"
-            elif cust not in shoppers:
+            elif cust not in shoppers and not new_customers.get(cust, rid) < rid:
                 reason = "unknown_customer"
             else:
                 keys = [key(i.get("productCode")) for i in items]
                 qs = [whole(i.get("quantity")) for i in items]
                 ps = [money(i.get("unitPrice")) for i in items]
-                if any(k is None or len(idx.get(k, [])) != 1 for k in keys):
+                if any(k is None or len(idx.get(k, [])) != 1 or since.get(k, -1) >= rid for k in keys):
                     reason = "unknown_product"
                 elif len(set(keys)) < len(keys):
                     reason = "repeated_product"
@@ -482,7 +496,7 @@ def stock_flow(folder: str) -> dict[int, tuple]:
                 reason = "bad_quantity"
             elif j.get("employeeId") is not None and whole(j.get("employeeId")) not in staff:
                 reason = "unknown_employee"
-            elif len(matches) != 1:
+            elif len(matches) != 1 or since.get(key(code), -1) >= rid:
                 reason = "unknown_product"
             else:
                 needs = [(m, math.ceil(rq * q)) for m, rq in bom.get(matches[0]["product_code"], [])]

@@ -101,3 +101,25 @@ def test_stock_flow_matches_model(spark, folder):
     for part in flow.values():
         got.update(outcomes(part.outcomes, "status", "reason"))
     assert got == models.stock_flow(folder)
+
+
+def test_stock_flow_sees_only_earlier_creations(spark, folder):
+    from brassworks.plans.customers import register_customers
+    from brassworks.plans.products import add_products
+    from brassworks.plans.stock_flow import apply_stock_requests
+    t = Tables(spark, folder)
+    reg = register_customers(t["api_request"], t["shopper"])
+    added = add_products(t["api_request"], t["product"], t["product_class"])
+    shoppers = reg.tables["shopper"].join(
+        reg.outcomes.filter("status = 'accepted'").select("customer_id", F.col("request_id").alias("_since")),
+        "customer_id", "left")
+    products = added.tables["product"].join(
+        added.tables["added_product"].select("product_code", F.col("request_id").alias("_since")),
+        "product_code", "left")
+    flow = apply_stock_requests(t["api_request"], shoppers, products, t["bill_of_materials"], t["raw_material"],
+                                t["employee"], t["sales_order"], t["order_detail"], t["payment"],
+                                t["production_order"])
+    got = {}
+    for part in flow.values():
+        got.update(outcomes(part.outcomes, "status", "reason"))
+    assert got == models.stock_flow(folder, with_creations=True)
