@@ -2,8 +2,9 @@
 
 Events may arrive days late and more than once. Repeats are dropped by a
 stateful ``dropDuplicates`` on (cart_id, seq). Each micro-batch stores its
-events, then replays only the carts it touched, from all their stored events
-in seq order, so a late event is placed where it belongs. A cart's content is
+events in hash buckets of cart_id, then replays only the carts it touched,
+reading only their buckets, from all their stored events in seq order, so a
+late event is placed where it belongs. A cart's content is
 the replay of the latest batch that touched it.
 """
 
@@ -16,7 +17,7 @@ from pyspark.sql import types as T
 from ..operators.carts import replay_carts
 from ..sources.schema import SCHEMAS
 from ..sources.tables import read_table
-from .common import BatchStore, latest, new_state_folder, prefer_rocksdb_state, run_until_drained, stream_table
+from .common import (BatchStore, latest, new_state_folder, prefer_rocksdb_state, run_until_drained, stream_table)
 
 _LINES = T.StructType([T.StructField("cart_id", T.LongType()), T.StructField("product_code", T.StringType()),
                        T.StructField("quantity", T.IntegerType()),
@@ -31,9 +32,11 @@ def start_cart_contents(spark: SparkSession, source: DataFrame, product: DataFra
     schema = SCHEMAS["cart_event"]
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        store.put("events", batch_id, batch.select(*schema.fieldNames()))
+        store.put("events", batch_id, batch.select(*schema.fieldNames()), bucket_by="cart_id")
         touched = batch.select("cart_id").distinct()
-        events = store.upto("events", schema, below=batch_id + 1).drop("batch").join(touched, "cart_id", "left_semi")
+        buckets = store.touched(touched, "cart_id")
+        events = (store.upto("events", schema, below=batch_id + 1, buckets=buckets).drop("batch", "bucket")
+                  .join(touched, "cart_id", "left_semi"))
         store.put("touched", batch_id, touched)
         store.put("lines", batch_id, replay_carts(events, product))
 

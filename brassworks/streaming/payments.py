@@ -1,8 +1,8 @@
 """Streaming settlement of orders as payments arrive.
 
-Each micro-batch stores its payments, then re-sums the Completed payments of
-the orders it touches over everything stored so far and records their new
-status for that batch. The current state of an order is its row from the
+Each micro-batch stores its payments in hash buckets of order_id, then
+re-sums the Completed payments of the orders it touches over everything stored
+so far in their buckets, and records their new status for that batch. The current state of an order is its row from the
 latest batch that touched it.
 """
 
@@ -26,9 +26,11 @@ def start_payment_settlement(spark: SparkSession, source: DataFrame, sales_order
     payment_schema = SCHEMAS["payment"]
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        store.put("payments", batch_id, batch.select(*payment_schema.fieldNames()))
-        seen = store.upto("payments", payment_schema, below=batch_id + 1).drop("batch")
+        store.put("payments", batch_id, batch.select(*payment_schema.fieldNames()), bucket_by="order_id")
         touched = batch.select("order_id").distinct()
+        seen = (store.upto("payments", payment_schema, below=batch_id + 1,
+                           buckets=store.touched(touched, "order_id"))
+                .drop("batch", "bucket").join(touched, "order_id", "left_semi"))
         report, _ = settle_orders(sales_order.join(touched, "order_id", "left_semi"), seen,
                                   new_payments=touched, settled_status=settled_status)
         store.put("settled", batch_id, report)
