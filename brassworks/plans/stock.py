@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from ..functions.prefix import running_sums
 from ..functions.text import match_key
 from ..operators.admission import admit
+from ..session import cut_lineage
 
 
 def product_keys(product: DataFrame) -> DataFrame:
@@ -46,8 +47,12 @@ def decide_with_stock(candidates: DataFrame, lines: DataFrame, stock: DataFrame,
     # Requests that take nothing (failing a later rule) are only checked against
     # the stock left by the accepted requests before them.
     watchers = candidates.filter(~F.col("_takes")).select("request_id")
-    probe = (taking_lines.join(accepted, "request_id", "left_semi").withColumn("_acc", F.lit(True))
-             .unionByName(lines.join(watchers, "request_id", "left_semi").withColumn("_acc", F.lit(False))))
+    watcher_lines = lines.join(watchers, "request_id", "left_semi")
+    # Only the items the watching requests need are probed.
+    probe = (taking_lines.join(accepted, "request_id", "left_semi")
+             .join(watcher_lines.select(item_col).distinct(), item_col, "left_semi")
+             .withColumn("_acc", F.lit(True))
+             .unionByName(watcher_lines.withColumn("_acc", F.lit(False))))
     probed = (running_sums(probe, [item_col], "request_id",
                            {"_taken": F.when(F.col("_acc"), F.col("need"))})
               .join(stock, item_col, "left")
@@ -56,7 +61,7 @@ def decide_with_stock(candidates: DataFrame, lines: DataFrame, stock: DataFrame,
               .agg(F.max((F.col("need") > F.coalesce("available", F.lit(0)) - F.col("_taken"))
                          .cast("int")).alias("_s")))
     has_lines = lines.select("request_id").distinct()
-    return (candidates.select("request_id", "_takes")
+    return cut_lineage(candidates.select("request_id", "_takes")
             .join(verdict, "request_id", "left")
             .join(probed, "request_id", "left")
             .join(has_lines.withColumn("_has", F.lit(True)), "request_id", "left")
