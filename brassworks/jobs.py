@@ -29,6 +29,17 @@ def _t(spark: SparkSession, folder: str) -> Tables:
     return Tables(spark, folder)
 
 
+def output_folder(spark: SparkSession, job: str) -> str:
+    """A fresh folder for one run's output, under the shared checkpoint folder."""
+    return f"{checkpoint_dir(spark).rstrip('/')}/outputs/{job}-{uuid.uuid4().hex}"
+
+
+def _run(spark: SparkSession, result, job: str, out_folder: str | None) -> DataFrame:
+    """Write a job's changed tables, report and quarantine, and return the report as written."""
+    path = result.write(out_folder or output_folder(spark, job))
+    return spark.read.parquet(path)
+
+
 def optional_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Table ``name`` of ``folder``, or an empty table of its schema when the folder has none."""
     jvm = spark.sparkContext._jvm
@@ -228,7 +239,10 @@ def unknown_production_products(spark, folder):
 
 
 def load_tables(spark, folder, out_folder: str | None = None):
-    return load_report(spark, folder, out_folder=out_folder)
+    """Row and bad-row counts per table; typed copies and quarantined rows go to ``out_folder``."""
+    target = out_folder or output_folder(spark, "load_tables")
+    load_report(spark, folder, out_folder=target).write.parquet(f"{target}/_report.parquet")
+    return spark.read.parquet(f"{target}/_report.parquet")
 
 
 # Request log
@@ -236,20 +250,22 @@ def ingest_requests(spark, folder):
     return rq.ingest_requests(_t(spark, folder)["api_request"])[0]
 
 
-def update_customers(spark, folder):
+def update_customers(spark, folder, out_folder: str | None = None):
     t = _t(spark, folder)
-    return customers.update_customers(t["api_request"], t["shopper"]).report
+    return _run(spark, customers.update_customers(t["api_request"], t["shopper"]), "update_customers", out_folder)
 
 
-def delete_customers(spark, folder):
+def delete_customers(spark, folder, out_folder: str | None = None):
     t = _t(spark, folder)
-    return customers.delete_customers(t["api_request"], t["shopper"], t["sales_order"], t["order_detail"],
-                                      t["payment"], t["product"]).report
+    result = customers.delete_customers(t["api_request"], t["shopper"], t["sales_order"], t["order_detail"],
+                                        t["payment"], t["product"])
+    return _run(spark, result, "delete_customers", out_folder)
 
 
-def register_customers(spark, folder):
+def register_customers(spark, folder, out_folder: str | None = None):
     t = _t(spark, folder)
-    return customers.register_customers(t["api_request"], t["shopper"]).report
+    return _run(spark, customers.register_customers(t["api_request"], t["shopper"]), "register_customers",
+                out_folder)
 
 
 def assign_ids(spark, folder):
@@ -257,36 +273,41 @@ def assign_ids(spark, folder):
     return customers.assign_ids(customers.register_customers(t["api_request"], t["shopper"]))
 
 
-def add_products(spark, folder):
+def add_products(spark, folder, out_folder: str | None = None):
     t = _t(spark, folder)
-    return products.add_products(t["api_request"], t["product"], t["product_class"]).report
+    return _run(spark, products.add_products(t["api_request"], t["product"], t["product_class"]), "add_products",
+                out_folder)
 
 
-def update_product_prices(spark, folder):
+def update_product_prices(spark, folder, out_folder: str | None = None):
     t = _t(spark, folder)
-    return products.update_product_prices(t["api_request"], t["product"]).report
+    return _run(spark, products.update_product_prices(t["api_request"], t["product"]), "update_product_prices",
+                out_folder)
 
 
-def delete_products(spark, folder):
+def delete_products(spark, folder, out_folder: str | None = None):
     t = _t(spark, folder)
-    return products.delete_products(t["api_request"], t["product"], t["bill_of_materials"],
-                                    t["order_detail"], t["sales_order"]).report
+    result = products.delete_products(t["api_request"], t["product"], t["bill_of_materials"],
+                                      t["order_detail"], t["sales_order"])
+    return _run(spark, result, "delete_products", out_folder)
 
 
-def update_order_statuses(spark, folder):
+def update_order_statuses(spark, folder, out_folder: str | None = None):
     t = _t(spark, folder)
-    return orders.update_order_statuses(t["api_request"], t["sales_order"]).report
+    return _run(spark, orders.update_order_statuses(t["api_request"], t["sales_order"]), "update_order_statuses",
+                out_folder)
 
 
-def assign_sales_employees(spark, folder):
+def assign_sales_employees(spark, folder, out_folder: str | None = None):
     t = _t(spark, folder)
-    return orders.assign_sales_employees(t["api_request"], t["sales_order"], t["employee"]).report
+    return _run(spark, orders.assign_sales_employees(t["api_request"], t["sales_order"], t["employee"]),
+                "assign_sales_employees", out_folder)
 
 
-def assign_production_employees(spark, folder):
+def assign_production_employees(spark, folder, out_folder: str | None = None):
     t = _t(spark, folder)
-    return production.assign_production_employees(t["api_request"], t["production_order"],
-                                                  t["employee"]).report
+    result = production.assign_production_employees(t["api_request"], t["production_order"], t["employee"])
+    return _run(spark, result, "assign_production_employees", out_folder)
 
 
 def checkout_result(spark, folder):
@@ -295,8 +316,8 @@ def checkout_result(spark, folder):
                                     t["order_detail"], t["payment"])
 
 
-def checkout_orders(spark, folder):
-    return checkout_result(spark, folder).report
+def checkout_orders(spark, folder, out_folder: str | None = None):
+    return _run(spark, checkout_result(spark, folder), "checkout_orders", out_folder)
 
 
 def best_sellers_after_checkouts(spark, folder):
@@ -311,22 +332,24 @@ def production_result(spark, folder):
                                          t["raw_material"], t["employee"], t["production_order"])
 
 
-def execute_production(spark, folder):
-    return production_result(spark, folder).report
+def execute_production(spark, folder, out_folder: str | None = None):
+    return _run(spark, production_result(spark, folder), "execute_production", out_folder)
 
 
 def material_reorder_after_production(spark, folder):
     return inventory.material_reorder_report(production_result(spark, folder).tables["raw_material"])
 
 
-def purchase_materials(spark, folder):
+def purchase_materials(spark, folder, out_folder: str | None = None):
     t = _t(spark, folder)
-    return purchasing.purchase_materials(t["api_request"], t["raw_material"], t["employee"]).report
+    return _run(spark, purchasing.purchase_materials(t["api_request"], t["raw_material"], t["employee"]),
+                "purchase_materials", out_folder)
 
 
-def create_purchase_orders(spark, folder):
+def create_purchase_orders(spark, folder, out_folder: str | None = None):
     t = _t(spark, folder)
-    return purchasing.create_purchase_orders(t["api_request"], t["raw_material"], t["employee"]).report
+    return _run(spark, purchasing.create_purchase_orders(t["api_request"], t["raw_material"], t["employee"]),
+                "create_purchase_orders", out_folder)
 
 
 # Carts

@@ -7,6 +7,8 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ..sources.schema import SCHEMAS
+
 ACCEPTED, REJECTED = "accepted", "rejected"
 
 
@@ -24,17 +26,21 @@ class JobResult:
     tables: dict[str, DataFrame] = field(default_factory=dict)
     rejects: DataFrame | None = None
 
-    def write(self, folder: str) -> None:
-        """Write the changed tables and the quarantine under a new ``folder``.
+    def write(self, folder: str) -> str:
+        """Write the changed stored tables, the report and the quarantine under a new ``folder``.
 
-        Existing output is never overwritten: a job's result goes to a fresh path.
+        Existing output is never overwritten: a job's result goes to a fresh
+        path. Working tables (new rows only, per-request effects) are not
+        written. Returns the path of the written report.
         """
         base = folder.rstrip("/")
         for name, df in self.tables.items():
-            df.write.mode("errorifexists").parquet(f"{base}/{name}.parquet")
-        self.outcomes.write.mode("errorifexists").parquet(f"{base}/_outcomes.parquet")
+            if name in SCHEMAS:
+                df.write.mode("errorifexists").parquet(f"{base}/{name}.parquet")
+        self.report.write.mode("errorifexists").parquet(f"{base}/_report.parquet")
         if self.rejects is not None:
             self.rejects.write.mode("errorifexists").parquet(f"{base}/_quarantine.parquet")
+        return f"{base}/_report.parquet"
 
 
 def first_failure(*rules: tuple[Column, str]) -> Column:

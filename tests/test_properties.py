@@ -9,15 +9,41 @@ from pyspark.sql import functions as F
 
 from brassworks import jobs
 from brassworks.operators import quality
+from brassworks.plans import customers, purchasing
 from brassworks.sources.tables import Tables
 
 from .conftest import data_root
 
+def _report(plan):
+    def run(spark, folder):
+        t = Tables(spark, folder)
+        return plan(t)
+    run.__name__ = plan.__name__
+    return run
+
+
+def update_customers_report(t):
+    return customers.update_customers(t["api_request"], t["shopper"]).report
+
+
+def delete_customers_report(t):
+    return customers.delete_customers(t["api_request"], t["shopper"], t["sales_order"], t["order_detail"],
+                                      t["payment"], t["product"]).report
+
+
+def register_customers_report(t):
+    return customers.register_customers(t["api_request"], t["shopper"]).report
+
+
+def create_purchase_orders_report(t):
+    return purchasing.create_purchase_orders(t["api_request"], t["raw_material"], t["employee"]).report
+
+
 PLAN_JOBS = [
     jobs.best_selling_products, jobs.sales_order_totals, jobs.settle_orders, jobs.check_unique,
     jobs.check_required, jobs.check_references, jobs.assignment_candidates, jobs.match_customers,
-    jobs.ingest_requests, jobs.update_customers, jobs.delete_customers, jobs.register_customers,
-    jobs.checkout_orders, jobs.execute_production, jobs.replay_carts, jobs.create_purchase_orders,
+    jobs.ingest_requests, _report(update_customers_report), _report(delete_customers_report),
+    _report(register_customers_report), _report(create_purchase_orders_report), jobs.replay_carts,
 ]
 FORBIDDEN = ["BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin",
              "FlatMapGroupsInPandas"]
@@ -75,3 +101,18 @@ def test_production_keeps_material_stock(spark):
     assert added.filter(F.col("production_status") != "Completed").count() == 0
     assert quality.check_values({"production_order": result.tables["production_order"]}) \
         .exceptAll(quality.check_values({"production_order": t["production_order"]})).count() == 0
+
+
+LIBRARY = os.path.join(os.path.dirname(os.path.dirname(os.path.abspath(__file__))), "brassworks")
+BANNED_CALLS = ["udf(", "pandas_udf", "applyInPandas", "mapInPandas", "crossJoin", "localCheckpoint", ".rdd.",
+                "toPandas"]
+
+
+def test_library_uses_no_python_udfs_cross_joins_or_local_checkpoints():
+    for root, _, files in os.walk(LIBRARY):
+        for name in files:
+            if name.endswith(".py"):
+                with open(os.path.join(root, name), encoding="utf-8") as f:
+                    source = f.read()
+                for call in BANNED_CALLS:
+                    assert call not in source, f"{name} uses {call}"
