@@ -30,8 +30,7 @@ def exists_for(since: str, request: str = "request_id"):
     return F.col(since).isNull() | (F.col(since) < F.col(request))
 
 
-def decide_with_stock(candidates: DataFrame, lines: DataFrame, stock: DataFrame,
-                      item_col: str, reason_short: str) -> DataFrame:
+def decide_with_stock(candidates: DataFrame, lines: DataFrame, stock: DataFrame, item_col: str) -> DataFrame:
     """Decide stock for requests that passed every other rule.
 
     ``candidates`` has request_id and ``_takes`` (whether the request would take

@@ -62,7 +62,7 @@ def apply_stock_requests(api_request: DataFrame, shopper: DataFrame, product: Da
              .select(_product_item(F.col("_key")).alias("item"), F.col("_stock").cast("bigint").alias("available"))
              .unionByName(raw_material.select(_material_item(F.col("material_id")).alias("item"),
                                               F.col("stock_quantity").cast("bigint").alias("available"))))
-    short = decide_with_stock(candidates, lines, stock, "item", "short_stock")
+    short = decide_with_stock(candidates, lines, stock, "item")
 
     sold = finish_checkout(with_stock_verdict(co_req, short), co_lines, stored_product, sales_order, order_detail,
                            payment)
