@@ -1,17 +1,28 @@
-"""Token ids of whole text columns, with every distinct word encoded once."""
+"""Token ids of whole text columns, with words that return encoded once."""
 
 from __future__ import annotations
 
 import os
 from collections.abc import Iterator
+from itertools import chain
+from unicodedata import normalize
 
 import numpy as np
 import pyarrow as pa
 
 from brassworks.llm import words as w
 
-#: Words whose tokens are remembered; when there are more, the memory starts anew.
-MOST_WORDS = 2_000_000
+#: Places for remembered words, as a power of two, and most tokens that they hold.
+SLOT_BITS = 21
+MOST_TOKENS = 16_000_000
+
+#: Signs that end many words and form a part of their own there.
+MARKS = ".,;:!?*#$%&|"
+
+#: Byte-level vocabularies write a byte as a character: printable Latin-1 ones as themselves,
+#: the others, in order, as the characters from 256 on.
+_PRINTABLE = {*range(33, 127), *range(161, 173), *range(174, 256)}
+BYTE_CHARACTERS = {b: 256 + i for i, b in enumerate(b for b in range(256) if b not in _PRINTABLE)}
 
 _ENCODERS: dict[str, "WordEncoder"] = {}
 
@@ -32,6 +43,7 @@ class WordEncoder:
         from tokenizers import Tokenizer
 
         self._tokenizer = Tokenizer.from_str(json)
+        self._model = self._tokenizer.model
         self._forget()
 
     @classmethod
@@ -42,25 +54,27 @@ class WordEncoder:
         return _ENCODERS[json]
 
     def _forget(self) -> None:
-        self._known = np.zeros(0, dtype=np.uint64)
-        self._at = np.zeros(0, dtype=np.int64)  # where each known word's tokens start
-        self._count = np.zeros(0, dtype=np.int64)
+        self._hash = np.zeros(1 << SLOT_BITS, dtype=np.uint64)
+        self._at = np.zeros(1 << SLOT_BITS, dtype=np.int32)  # where the word's tokens start
+        self._count = np.zeros(1 << SLOT_BITS, dtype=np.int32)
         self._tokens = np.zeros(0, dtype=np.uint32)
-
-    def _learn(self, hashes: np.ndarray, texts: list[str]) -> None:
-        ids, owner = [], []
-        for at in range(0, len(texts), 4096):
-            part = self._tokenizer.encode(texts[at : at + 4096], is_pretokenized=True, add_special_tokens=False)
-            ids.append(np.array(part.ids, dtype=np.uint32))
-            owner.append(np.array(part.word_ids, dtype=np.int64) + at)
-        count = np.bincount(np.concatenate(owner), minlength=len(texts))
-        at = len(self._tokens) + np.cumsum(count) - count
-        self._tokens = np.concatenate([self._tokens, *ids])
-        known = np.concatenate([self._known, hashes])
-        order = np.argsort(known, kind="stable")
-        self._known = known[order]
-        self._at = np.concatenate([self._at, at])[order]
-        self._count = np.concatenate([self._count, count])[order]
+        self._endings: dict[str, list[int]] = {"": []}
+
+    def _ids(self, word: str) -> list[int]:
+        """Tokens of one word; letters with marks behind them go to the model directly."""
+        head = word.rstrip(MARKS)
+        if not head.isascii():
+            head = normalize("NFC", head)
+            if "\u03a3" not in head:  # its lower case depends on its place, for str.lower only
+                head = head.lower()
+        if not head.isalpha() or "\u03a3" in head:
+            return self._tokenizer.encode(word, add_special_tokens=False).ids
+        tail = word[len(word.rstrip(MARKS)) :]
+        if tail not in self._endings:
+            self._endings[tail] = self._tokenizer.encode(tail, add_special_tokens=False).ids
+        if not head.isascii():
+            head = head.encode().decode("latin-1").translate(BYTE_CHARACTERS)
+        return [token.id for token in self._model.tokenize(head)] + self._endings[tail]
 
     def encode(self, column: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
         """Token ids of the texts, for runs of rows: first row, last, ids, and the rows' offsets in them."""
@@ -68,19 +82,23 @@ class WordEncoder:
         for low, high in w.row_blocks(offsets, 4 * w.BLOCK_BYTES):
             part = w.LOWER[data[offsets[low] : offsets[high]]]
             starts, ends, rows = w.word_spans(part, offsets[low : high + 1] - offsets[low])
-            distinct, first, which = np.unique(w.word_hashes(part, starts, ends), return_index=True, return_inverse=True)
-            if len(self._known) > MOST_WORDS:
+            hashes = w.word_hashes(part, starts, ends)
+            if len(self._tokens) > MOST_TOKENS:
                 self._forget()
-            at = np.searchsorted(self._known, distinct)
-            new = np.ones(len(distinct), dtype=bool)
-            inside = at < len(self._known)
-            new[inside] = self._known[at[inside]] != distinct[inside]
-            if new.any():
+            slot = (hashes >> np.uint64(64 - SLOT_BITS)).astype(np.int64)
+            at, count = self._at[slot], self._count[slot]
+            missed = np.flatnonzero(self._hash[slot] != hashes)
+            if len(missed):
+                distinct, first, which = np.unique(hashes[missed], return_index=True, return_inverse=True)
+                first = missed[first]
                 raw = part.tobytes()
-                texts = [raw[starts[i] : ends[i]].decode("utf-8", "replace") for i in first[new]]
-                self._learn(distinct[new], texts)
-                at = np.searchsorted(self._known, distinct)
-            count = self._count[at][which]
+                lists = [self._ids(raw[a:b].decode("utf-8", "replace")) for a, b in zip(starts[first].tolist(), ends[first].tolist())]
+                new = np.fromiter(map(len, lists), dtype=np.int32, count=len(lists))
+                place = (len(self._tokens) + np.cumsum(new) - new).astype(np.int32)
+                more = np.fromiter(chain.from_iterable(lists), dtype=np.uint32, count=int(new.sum()))
+                self._tokens = np.concatenate([self._tokens, more])
+                at[missed], count[missed] = place[which], new[which]
+                self._hash[slot[first]], self._at[slot[first]], self._count[slot[first]] = distinct, place, new
             until = np.concatenate([[0], np.cumsum(count)])
-            source = np.repeat(self._at[at][which] - until[:-1], count) + np.arange(until[-1])
+            source = np.repeat(at - until[:-1], count) + np.arange(until[-1])
             yield low, high, self._tokens[source], until[rows]
