@@ -101,11 +101,11 @@ def fit(texts: list[np.ndarray], labels: np.ndarray, cost: float = 1.0, rounds:
                 bias += change
                 multipliers[i] = new
     margins = np.array([values[i] @ weights[texts[i]] + bias for i in aside])
-    slope, shift = _calibrate(margins, labels[aside])
+    slope, shift = calibrate(margins, labels[aside])
     return QualityModel((slope * ratio * weights).astype(np.float32), slope * bias + shift)
 
 
-def _calibrate(margins: np.ndarray, labels: np.ndarray) -> tuple[float, float]:
+def calibrate(margins: np.ndarray, labels: np.ndarray) -> tuple[float, float]:
     """Slope and shift of the logistic curve that fits the labels best, by Newton's method."""
     slope, shift = 1.0, 0.0
     if not len(margins):
