@@ -20,20 +20,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from brassworks.llm import words as w
-from brassworks.llm.bytegrams import Counter, codes, text_stream
+from brassworks.llm.bytegrams import Counter, codes, context_levels, most_frequent, text_stream
 from brassworks.llm.labels import remainder
 from brassworks.session import cut_lineage
 
-DEPTH = 4
+DEPTH = 5
 
-#: Contexts with their next byte that a model holds. Beyond it, the rarest count in shorter contexts only.
-MOST_CONTEXTS = 1_000_000
+#: Next bytes, over all contexts, that a model holds. Beyond it, rare contexts are left to shorter ones.
+MOST_BYTES = 1_200_000
 
 #: Counts of frequent words that are sent to all tasks; those of the others are joined.
 FREQUENT_WORDS = 500_000
 
 WORD, CONTEXT = -1, 0  # kinds of counts; contexts of depth d have the kind d
-SLOT_BITS = 20
+SLOT_BITS = 21
 
 
 class ContextTree(NamedTuple):
@@ -157,14 +157,6 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield from counter.batches(last=True)
 
 
-def _most_frequent(counts: DataFrame, most: int) -> tuple[pa.Table, int]:
-    """The rows of ``counts`` with at least ``least`` counts, the smallest power of two that leaves ``most``."""
-    least = 1
-    while counts.filter(F.col("n") >= least).count() > most:
-        least *= 2
-    return counts.filter(F.col("n") >= least).toArrow(), least
-
-
 def _score(batches: Iterator[pa.RecordBatch], tree: ContextTree, known: np.ndarray, frequent: np.ndarray,
            logs: np.ndarray, end_log: float) -> Iterator[pa.RecordBatch]:
     scorer = Scorer(tree, known)
@@ -209,21 +201,11 @@ def score_texts(docs: DataFrame, parts: int = 7, held_out: int = 2) -> DataFrame
     total, distinct = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1))).first()
     train_tokens, vocabulary = total + trained, distinct + (trained > 0)
 
-    shorter = F.explode(F.array(*[
-        F.struct(F.lit(d).alias("depth"), F.col("key").bitwiseAND(F.lit((1 << 8 * (d + 1)) - 1)).alias("code")) for d in range(DEPTH + 1)
-    ]))
-    contexts = counts.filter(F.col("kind") == CONTEXT).select(shorter.alias("c"), "n")
-    contexts = cut_lineage(contexts.groupBy("c.depth", "c.code").agg(F.sum("n").alias("n")))
-    table, _ = _most_frequent(contexts, MOST_CONTEXTS)
-    depth, code, n = (table[c].to_numpy() for c in ("depth", "code", "n"))
-    levels = []
-    for d in range(DEPTH + 1):
-        own = depth == d
-        order = np.argsort(code[own])
-        levels.append((code[own][order].astype(np.uint64), n[own][order]))
+    levels = context_levels(counts.filter(F.col("kind") == CONTEXT), DEPTH, MOST_BYTES)
     tree = build_tree(levels)
 
-    table, least = _most_frequent(words, FREQUENT_WORDS)
+    frequent, least = most_frequent(words.withColumn("entries", F.lit(1)), FREQUENT_WORDS)
+    table = frequent.select("key", "n").toArrow()
     keys = table["key"].to_numpy().view(np.uint64)
     order = np.argsort(keys)
     score = partial(_score, tree=tree, known=levels[-1][0], frequent=keys[order], logs=np.log10(table["n"].to_numpy()[order] + 1.0),
