@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from brassworks.llm import words as w
 from brassworks.llm.components import component_ids
-from brassworks.llm.text import rows_with_ids
+from brassworks.llm.text import rows_with_ids, rows_without_ids
 from brassworks.session import cut_lineage
 
 SHINGLE_WORDS = 5
@@ -206,6 +206,16 @@ def near_groups(docs: DataFrame, id_column: str = "doc_id", text_column: str = "
     )
 
 
+def drop_near_copies(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+    """The rows of ``docs`` with one document left of each group of similar ones, columns unchanged.
+
+    The document with the smallest id stays, and with it every row that has this id. Rows
+    without an id all stay, as nothing tells them apart.
+    """
+    dropped = cut_lineage(near_groups(docs, id_column, text_column).filter("not kept"))
+    return rows_without_ids(docs, dropped.select(F.col("doc_id").alias(id_column)), id_column)
+
+
 def near_document_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of near-duplicates among all documents, one row per document."""
     return near_groups(spark.read.parquet(f"{folder}/documents.parquet"))
