@@ -43,7 +43,7 @@ def codes(stream: np.ndarray, length: int) -> np.ndarray:
 class Counter:
     """Sums of counts by kind and 64-bit key, given out whenever many have gathered."""
 
-    def __init__(self, most: int = 3_000_000):
+    def __init__(self, most: int = 2_000_000):
         self._most, self._held = most, {}
 
     def add(self, kind: int, keys: np.ndarray, counts: np.ndarray | None = None) -> None:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -36,3 +37,17 @@ def component_ids(links: DataFrame) -> DataFrame:
         state = tuple(seen)
     roots = links.select(F.col("b").alias("node")).distinct().withColumn("component", F.col("node"))
     return links.select(F.col("a").alias("node"), F.col("b").alias("component")).union(roots)
+
+
+def smallest_connected(n: int, i: np.ndarray, j: np.ndarray) -> np.ndarray:
+    """For each of ``n`` items, numbered by rank, the smallest one that the pairs connect it to."""
+    root = np.arange(n)
+    while True:
+        least = np.minimum(root[i], root[j])
+        new = root.copy()
+        np.minimum.at(new, i, least)
+        np.minimum.at(new, j, least)
+        new = new[new]
+        if np.array_equal(new, root):
+            return root
+        root = new

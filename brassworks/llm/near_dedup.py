@@ -4,9 +4,9 @@ One hash of every shingle fills all bins of a document's signature: a bin holds
 hash that falls into it, and an empty bin borrows from a bin picked by a hash that is the same
 for all documents. Bands of the signature put documents into buckets. In a bucket only the
 pairs with one hub are candidates, so a bucket of n documents gives n - 1 pairs and not n * n.
-Every candidate is confirmed on the full shingle sets. Buckets whose documents are still in
-different components get new hubs; once few open pairs are left, all of them are compared, so
-that stars lose no link that the buckets hold.
+Every candidate is confirmed on the full shingle sets. Stars alone could miss a link between two
+documents that are unlike their hub. So the documents left outside a bucket's largest component
+are then compared with the whole bucket: pair by pair if they are few, else in tiles.
 """
 
 from __future__ import annotations
@@ -15,11 +15,11 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from brassworks.llm import words as w
-from brassworks.llm.components import component_ids
+from brassworks.llm.components import component_ids, smallest_connected
 from brassworks.llm.text import rows_with_ids, rows_without_ids
 from brassworks.session import cut_lineage
 
@@ -28,8 +28,10 @@ SIMILAR_PERCENT = 85
 BANDS, BAND_ROWS = 25, 5
 BINS = BANDS * BAND_ROWS
 
-#: All open pairs of the buckets are compared once there are at most so many for each entry.
-OPEN_PAIRS = 2
+#: Documents outside a bucket's largest component that are still compared pair by pair.
+FEW_OUTSIDE = 8
+TILE_ROWS = 512
+TILE_SHINGLES = 4096
 
 _PLACE = w.mix(np.arange(11, 11 + SHINGLE_WORDS, dtype=np.uint64)) | np.uint64(1)
 _IN_BAND = w.mix(np.arange(101, 101 + BAND_ROWS, dtype=np.uint64)) | np.uint64(1)
@@ -140,40 +142,67 @@ def _links(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     return cut_lineage(joined.mapInArrow(_confirm, "a long, b long"))
 
 
+def _fits(n: Column, m: Column) -> Column:
+    return F.least(n, m) * 100 >= F.greatest(n, m) * SIMILAR_PERCENT
+
+
+def _star_pairs(entries: DataFrame) -> DataFrame:
+    """The first document of each bucket with every other one that isn't too long or short for it."""
+    hubs = entries.groupBy("bucket").agg(F.min(F.struct("id", "n")).alias("hub"))
+    pairs = entries.join(hubs, "bucket").filter((F.col("id") > F.col("hub.id")) & _fits(F.col("n"), F.col("hub.n")))
+    return pairs.select(F.col("hub.id").alias("a"), F.col("id").alias("b")).distinct()
+
+
+def similar_in_tile(table: pa.Table) -> pa.Table:
+    """Links (``a, b``) between the outsiders of a tile and its other rows; few that connect them all.
+
+    Counts shared shingles by multiplying the tables that say which document has which.
+    """
+    outside = table["outside"].to_numpy(zero_copy_only=False)
+    ids, n = table["id"].to_numpy(), table["n"].to_numpy()
+    sets = [np.frombuffer(x.as_buffer(), dtype=np.uint64) for x in table["shingles"]]
+    row = np.repeat(np.arange(len(sets)), [len(x) for x in sets])
+    _, column, count = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    useful = count[column] > 1
+    number = np.cumsum(count > 1) - 1
+    row, column = row[useful], number[column[useful]]
+    order = np.argsort(column, kind="stable")
+    row, column = row[order], column[order]
+    shared = np.zeros((int(outside.sum()), int((~outside).sum())), dtype=np.float32)
+    for low in range(0, int(column[-1]) + 1 if len(column) else 0, TILE_SHINGLES):
+        part = slice(*np.searchsorted(column, [low, low + TILE_SHINGLES]))
+        has = np.zeros((len(sets), TILE_SHINGLES), dtype=np.float32)
+        has[row[part], column[part] - low] = 1
+        shared += has[outside] @ has[~outside].T
+    i, j = np.nonzero(100 * shared >= SIMILAR_PERCENT * (n[outside][:, None] + n[~outside][None, :] - shared))
+    names, at = np.unique(np.concatenate([ids[outside][i], ids[~outside][j]]), return_inverse=True)
+    root = smallest_connected(len(names), at[: len(i)], at[len(i) :])
+    return pa.table({"a": names, "b": names[root]}, pa.schema([("a", pa.int64()), ("b", pa.int64())]))
+
+
 def _near_links(entries: DataFrame, sets: DataFrame) -> DataFrame:
     """Links between the documents of ``entries`` (``bucket, id, n``) that connect all similar ones."""
-    spark = entries.sparkSession
-    links = spark.createDataFrame([], "a long, b long")
-    entries = entries.withColumn("part", F.col("id"))
-    turn = 0
-    fits = lambda n, m: F.least(n, m) * 100 >= F.greatest(n, m) * SIMILAR_PERCENT
-    while True:
-        parts = entries.groupBy("bucket", "part").agg(F.count(F.lit(1)).alias("c"))
-        buckets = parts.groupBy("bucket").agg(
-            F.sum("c").alias("size"), ((F.sum("c") * F.sum("c") - F.sum(F.col("c") * F.col("c"))) / 2).alias("open")
-        )
-        size, still_open = buckets.filter("open > 0").agg(F.sum("size"), F.sum("open")).first()
-        if not still_open:
-            return links
-        last = turn > 0 and still_open <= OPEN_PAIRS * size
-        if last:
-            other = entries.select("bucket", *[F.col(c).alias(f"other_{c}") for c in ("id", "n", "part")])
-            pairs = entries.join(other, "bucket").filter("id < other_id and part <> other_part")
-        else:
-            order = F.xxhash64("id", F.lit(turn)) if turn else F.col("id")
-            hubs = entries.groupBy("bucket").agg(F.min(F.struct(order.alias("order"), "id", "n", "part")).alias("hub"))
-            hubs = hubs.select("bucket", *[F.col(f"hub.{c}").alias(f"other_{c}") for c in ("id", "n", "part")])
-            with_hub = entries.join(hubs, "bucket")
-            pairs = with_hub.filter("part <> other_part")
-        pairs = pairs.filter(fits(F.col("n"), F.col("other_n")))
-        pairs = pairs.select(F.least("id", "other_id").alias("a"), F.greatest("id", "other_id").alias("b")).distinct()
-        links = links.union(_links(pairs, sets))
-        if last:
-            return links
-        joined = component_ids(links).select(F.col("node").alias("id"), "component")
-        left = with_hub.filter("id <> other_id").select("bucket", "id", "n").join(joined, "id", "left")
-        entries = cut_lineage(left.select("bucket", "id", "n", F.coalesce("component", "id").alias("part")))
-        turn += 1
+    stars = _links(_star_pairs(entries), sets)
+    parts = component_ids(stars).select(F.col("node").alias("id"), "component")
+    entries = entries.join(parts, "id", "left").withColumn("part", F.coalesce("component", "id")).drop("component")
+    counts = entries.groupBy("bucket", "part").agg(F.count(F.lit(1)).alias("c")).groupBy("bucket")
+    counts = counts.agg(F.max(F.struct("c", "part")).alias("largest"), F.sum("c").alias("size"))
+    counts = counts.select("bucket", "size", F.col("largest.part").alias("largest"), (F.col("size") - F.col("largest.c")).alias("out"))
+    entries = cut_lineage(entries.join(counts.filter("out > 0"), "bucket"))
+
+    few, many = entries.filter(F.col("out") <= FEW_OUTSIDE), entries.filter(F.col("out") > FEW_OUTSIDE)
+    other = few.filter("part <> largest").select("bucket", *[F.col(c).alias(f"other_{c}") for c in ("id", "n", "part")])
+    pairs = few.join(other, "bucket").filter((F.col("part") != F.col("other_part")) & _fits(F.col("n"), F.col("other_n")))
+    pairs = pairs.select(F.least("id", "other_id").alias("a"), F.greatest("id", "other_id").alias("b")).distinct()
+
+    tiles = lambda rows: F.ceil(F.col(rows) / TILE_ROWS).cast("int")
+    own = lambda rows: F.pmod(F.xxhash64("id"), tiles(rows)).cast("int")
+    every = lambda rows: F.explode(F.sequence(F.lit(0), tiles(rows) - 1))
+    first = many.filter("part <> largest").select("bucket", "id", "n", own("out").alias("x"), every("size").alias("y"), F.lit(True).alias("outside"))
+    second = many.select("bucket", "id", "n", every("out").alias("x"), own("size").alias("y"), F.lit(False).alias("outside"))
+    tiled = first.union(second).join(sets, "id").groupBy("bucket", "x", "y")
+    found = tiled.applyInArrow(similar_in_tile, "a long, b long")
+    return stars.union(_links(pairs, sets)).union(cut_lineage(found))
 
 
 def near_groups(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:

@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from brassworks.functions.joins import small_side
-from brassworks.llm.components import component_ids
+from brassworks.llm.components import component_ids, smallest_connected
 from brassworks.session import cut_lineage
 
 SIMILAR = 0.93
@@ -102,20 +102,6 @@ def similar_pairs(a: np.ndarray, b: np.ndarray, axes: np.ndarray, least: float)
     return i[keep], j[keep]
 
 
-def _roots(n: int, i: np.ndarray, j: np.ndarray) -> np.ndarray:
-    """For each of ``n`` items, numbered by rank, the smallest one that the pairs connect it to."""
-    root = np.arange(n)
-    while True:
-        least = np.minimum(root[i], root[j])
-        new = root.copy()
-        np.minimum.at(new, i, least)
-        np.minimum.at(new, j, least)
-        new = new[new]
-        if np.array_equal(new, root):
-            return root
-        root = new
-
-
 def _compare(table: pa.Table, axes: dict[int, np.ndarray], least: float) -> pa.Table:
     table = table.sort_by("leader")
     ids, copies = table["leader"].to_numpy(), table["copies"].to_numpy()
@@ -128,7 +114,7 @@ def _compare(table: pa.Table, axes: dict[int, np.ndarray], least: float) -> pa.T
         i, j = similar_pairs(vectors, vectors, axes[vectors.shape[1]], least)
         i, j = i[i < j], j[i < j]
     links = np.bincount(i, copies[j], len(ids)) + np.bincount(j, copies[i], len(ids))
-    root = _roots(len(ids), i, j)
+    root = smallest_connected(len(ids), i, j)
     found = np.flatnonzero(links)
     return pa.table({"leader": ids[found], "links": links[found].astype(np.int64), "root": ids[root[found]]})
 
