@@ -138,7 +138,7 @@ class Scorer:
 
 def _blocks(column: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
     data, offsets = w.text_buffer(column)
-    for low, high in w.row_blocks(offsets, 2 * w.BLOCK_BYTES):
+    for low, high in w.row_blocks(offsets):
         part = w.LOWER[data[offsets[low] : offsets[high]]]
         starts, ends, rows = w.word_spans(part, offsets[low : high + 1] - offsets[low])
         stream, at = text_stream(part, starts, ends, rows, DEPTH)

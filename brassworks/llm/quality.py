@@ -37,7 +37,7 @@ class QualityModel(NamedTuple):
 def features(column: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
     """Distinct hashed n-grams of each text, for runs of rows: first row, last, n-grams, offsets."""
     data, offsets = w.text_buffer(column)
-    for low, high in w.row_blocks(offsets, 2 * w.BLOCK_BYTES):
+    for low, high in w.row_blocks(offsets):
         part, ends_of_rows = data[offsets[low] : offsets[high]], offsets[low : high + 1] - offsets[low]
         row = np.repeat(np.arange(high - low, dtype=np.uint64), np.diff(ends_of_rows))
         found = []

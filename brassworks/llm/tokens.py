@@ -13,8 +13,8 @@ import pyarrow as pa
 from brassworks.llm import words as w
 
 #: Places for remembered words, as a power of two, and most tokens that they hold.
-SLOT_BITS = 21
-MOST_TOKENS = 16_000_000
+SLOT_BITS = 20
+MOST_TOKENS = 8_000_000
 
 #: Signs that end many words and form a part of their own there.
 MARKS = ".,;:!?*#$%&|"
@@ -79,7 +79,7 @@ class WordEncoder:
     def encode(self, column: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
         """Token ids of the texts, for runs of rows: first row, last, ids, and the rows' offsets in them."""
         data, offsets = w.text_buffer(column)
-        for low, high in w.row_blocks(offsets, 4 * w.BLOCK_BYTES):
+        for low, high in w.row_blocks(offsets):
             part = w.LOWER[data[offsets[low] : offsets[high]]]
             starts, ends, rows = w.word_spans(part, offsets[low : high + 1] - offsets[low])
             hashes = w.word_hashes(part, starts, ends)

@@ -232,7 +232,7 @@ def text_odds(column: pa.Array, weights: Weights) -> np.ndarray:
     """Log-odds of the most toxic window of each text."""
     out = np.full(len(column), -np.inf)
     _, offsets = w.text_buffer(column)
-    for low, high in w.row_blocks(offsets, 2 * w.BLOCK_BYTES):
+    for low, high in w.row_blocks(offsets):
         words, at, text = _prepared(column.slice(low, high - low))
         table = words.inputs(weights)
         for first in range(0, len(at), 4096):
