@@ -68,7 +68,7 @@ def build_tree(levels: list[tuple[np.ndarray, np.ndarray]]) -> ContextTree:
             if depth == len(found) - 1:
                 weighted = estimate
                 continue
-            below = np.bincount(parents[depth], weighted, len(keys))
+            below = np.bincount(parents[depth], weighted, len(keys)).astype(float)  # whole numbers if empty
             inside = np.bincount(parents[depth], found[depth + 1][1], len(keys))
             below += estimate * (1 - inside / np.maximum(total, 1))  # what only this context has kept
             weighted = np.logaddexp(estimate, below) - np.log(2)

@@ -158,7 +158,7 @@ def shard_quotas(targets: DataFrame, levels: int = LEVELS, block_words: int = BL
 
 def allot(docs: DataFrame, id_column: str = "doc_id", source_column: str = "source", text_column: str = "text",
           size: str | None = None, levels: int = LEVELS, seed: int = SEED, slices: int = SLICES) -> DataFrame:
-    """Decide what the mix takes of every row: ``docs`` with a struct ``_mix`` added.
+    """Decide what the mix takes of every row: the row as ``_row``, and a struct ``_mix``.
 
     ``_mix`` has the row's ``size`` in words, its ``source_size`` and ``target``, and ``pieces``:
     the parts taken, as ``shard, pass, start, words``. ``size`` names a column that already
@@ -166,12 +166,13 @@ def allot(docs: DataFrame, id_column: str = "doc_id", source_column: str = "sour
     reruns agree. Streams are summed in ``slices`` parts, and a source that holds most rows
     is spread over as many tasks. Texts without words have no pieces.
     """
-    docs = docs.withColumn("_size", F.col(size) if size else word_count(F.col(text_column)))
+    words = F.col(size) if size else word_count(F.col(text_column))
+    docs = docs.select(F.struct(*docs.columns).alias("_row"), F.col(id_column).alias("_id"), F.col(source_column).alias("_source"), words.alias("_size"))
     if slices & (slices - 1) or slices > 1024:
         raise ValueError("slices must be a power of two up to 1024")
     slice_of = F.shiftright("_order", 64 - slices.bit_length() + 1)
-    docs = docs.withColumn("_order", F.xxhash64(F.lit(seed), id_column)).withColumn("_slice", slice_of)
-    parts = cut_lineage(docs.groupBy(F.col(source_column).alias("source"), "_slice").agg(F.sum("_size").alias("_words")))
+    docs = docs.withColumn("_order", F.xxhash64(F.lit(seed), "_id")).withColumn("_slice", slice_of)
+    parts = cut_lineage(docs.groupBy(F.col("_source").alias("source"), "_slice").agg(F.sum("_size").alias("_words")))
     targets = source_targets(parts.groupBy("source").agg(F.sum("_words").alias("source_size")))
     earlier = Window.partitionBy("source").orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
     offsets = parts.withColumn("_offset", F.coalesce(F.sum("_words").over(earlier), F.lit(0)))
@@ -179,8 +180,8 @@ def allot(docs: DataFrame, id_column: str = "doc_id", source_column: str = "sour
     plan = cut_lineage(offsets.join(small_side(quotas), F.col("source").eqNullSafe(F.col("_source"))).select(
         F.struct("source", F.col("_slice")).alias("_part"), "_offset", "source_size", "target", "cuts"))
 
-    within = Window.partitionBy("_part").orderBy("_order", id_column, "_size").rowsBetween(Window.unboundedPreceding, -1)
-    placed = docs.withColumn("_part", F.struct(F.col(source_column).alias("source"), F.col("_slice")))
+    within = Window.partitionBy("_part").orderBy("_order", "_id", "_size").rowsBetween(Window.unboundedPreceding, -1)
+    placed = docs.withColumn("_part", F.struct(F.col("_source").alias("source"), F.col("_slice")))
     placed = placed.withColumn("_before", F.coalesce(F.sum("_size").over(within), F.lit(0)))
     placed = placed.join(plan, "_part")
     begin = F.col("_before") + F.col("_offset")
@@ -197,8 +198,7 @@ def allot(docs: DataFrame, id_column: str = "doc_id", source_column: str = "sour
 
     passes = F.flatten(F.transform(F.sequence(F.lit(0), F.lit(MOST_PASSES - 1)), taken))
     mix = F.struct(F.col("_size").alias("size"), "source_size", "target", passes.alias("pieces"))
-    names = [c for c in docs.columns if c not in ("_size", "_order", "_slice")]
-    return placed.select(*names, mix.alias("_mix"))
+    return placed.select("_row", mix.alias("_mix"))
 
 
 def mix_documents(docs: DataFrame, id_column: str = "doc_id", source_column: str = "source", text_column: str = "text",
@@ -210,13 +210,14 @@ def mix_documents(docs: DataFrame, id_column: str = "doc_id", source_column: str
     """
     parts = allot(docs, id_column, source_column, text_column, levels=levels, seed=seed)
     parts = parts.withColumn("_piece", F.explode("_mix.pieces"))
-    words = F.regexp_extract_all(text_column, F.lit(f"[{SPACES}]*[^{SPACES}]+"), F.lit(0))
+    text = F.col("_row")[text_column]
+    words = F.regexp_extract_all(text, F.lit(f"[{SPACES}]*[^{SPACES}]+"), F.lit(0))
     cut = F.array_join(F.slice(words, F.col("_piece.start").cast("int") + 1, F.col("_piece.words").cast("int")), "")
     whole = F.col("_piece.words") == F.col("_mix.size")
-    shuffled = F.xxhash64(F.lit(seed), "_piece", id_column)
-    parts = parts.withColumns({text_column: F.when(whole, F.col(text_column)).otherwise(cut), "_turn": shuffled})
+    shuffled = F.xxhash64(F.lit(seed), "_piece", F.col("_row")[id_column])
+    parts = parts.withColumns({"_text": F.when(whole, text).otherwise(cut), "_turn": shuffled})
     parts = parts.repartition(2**levels, "_piece.shard").sortWithinPartitions("_piece.shard", "_turn")
-    return parts.select(*docs.columns)
+    return parts.select(*[F.col("_text").alias(c) if c == text_column else F.col("_row")[c].alias(c) for c in docs.columns])
 
 
 def mixed_documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -224,4 +225,4 @@ def mixed_documents(spark: SparkSession, folder: str) -> DataFrame:
     docs = spark.read.parquet(f"{folder}/documents.parquet")
     sizes = cut_lineage(docs.select("doc_id", "source", word_count(F.col("text")).alias("size")))
     words = F.aggregate("_mix.pieces", F.lit(0).cast("long"), lambda total, piece: total + piece["words"])
-    return allot(sizes, size="size").select("doc_id", "size", "_mix.source_size", "_mix.target", words.alias("taken"))
+    return allot(sizes, size="size").select("_row.doc_id", "_row.size", "_mix.source_size", "_mix.target", words.alias("taken"))
