@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from ..functions.ids import dense_ids, largest_id
 from ..functions.numbers import as_long
-from ..functions.text import is_blank, js_trim
-from ..operators.inventory import apply_stock_deltas, stock_deltas
+from ..functions.text import is_blank, js_trim, match_key
+from ..operators.inventory import stock_deltas
 from ..operators.sales import cascade_delete_orders
 from ..sources.requests import (DELETE_CUSTOMER, REGISTER, UPDATE_CUSTOMER, given,
                                 route_requests)
@@ -74,7 +74,10 @@ def delete_customers(api_request: DataFrame, shopper: DataFrame, sales_order: Da
     doomed = sales_order.join(gone, "customer_id", "left_semi").select("order_id")
     kept = cascade_delete_orders(sales_order, order_detail, payment, doomed)
     removed_lines = order_detail.join(doomed, "order_id", "left_semi")
-    _, restocked = apply_stock_deltas(product, stock_deltas(removed_lines, removed_lines.limit(0)))
+    returned = stock_deltas(removed_lines, removed_lines.limit(0)).select("product_key", "delta")
+    restocked = (product.withColumn("product_key", match_key("product_code")).join(returned, "product_key", "left")
+                 .withColumn("stock_quantity", (F.col("stock_quantity") + F.coalesce("delta", F.lit(0))).cast("int"))
+                 .select(*product.columns))
     tables = {"shopper": shopper.join(gone, "customer_id", "left_anti"), **kept, "product": restocked}
     if domestic_customer is not None:
         tables["domestic_customer"] = domestic_customer.join(gone, "customer_id", "left_anti")

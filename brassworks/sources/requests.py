@@ -87,7 +87,8 @@ def parse_body(requests: DataFrame, fields: list[str], item_fields: list[str] |
                   .withColumn("keys", F.json_object_keys("body"))
                   .withColumn("j", F.from_json("body", _text_struct(fields))))
     if item_fields:
-        df = df.withColumn("items", F.from_json(F.col("j.items"), T.ArrayType(_text_struct(item_fields))))
+        is_array = F.col("j.items").rlike("^\\s*\\[")  # a lone object would be read as an array of one
+        df = df.withColumn("items", F.when(is_array, F.from_json(F.col("j.items"), T.ArrayType(_text_struct(item_fields)))))
     return df
 
 
