@@ -6,6 +6,9 @@ there in training. Context-tree weighting mixes the depths: a context's estimate
 product of its longer contexts weigh as much as they would have saved in coding the corpus.
 The counts come from all training texts; the mixed probabilities are then fixed, so that a
 text's score doesn't depend on the order of texts.
+
+Contexts that end in the same ``SPLIT`` bytes are weighed in one task, the few shorter ones on the
+driver. Each distinct run of bytes thus gets its probability once, and the texts look it up.
 """
 
 from __future__ import annotations
@@ -16,23 +19,28 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from brassworks.llm import words as w
-from brassworks.llm.bytegrams import Counter, codes, context_levels, most_frequent, text_stream
+from brassworks.llm.bytegrams import Counter, codes, most_frequent, text_stream
 from brassworks.llm.labels import remainder
 from brassworks.session import cut_lineage
 
 DEPTH = 5
 
-#: Next bytes, over all contexts, that a model holds. Beyond it, rare contexts are left to shorter ones.
-MOST_BYTES = 1_200_000
+#: Contexts of at least so many bytes are spread over tasks by their last ones.
+SPLIT = 3
+
+#: Distinct runs of bytes that a task weighs, on average.
+TASK_CODES = 300_000
 
-#: Counts of frequent words that are sent to all tasks; those of the others are joined.
+#: Runs of bytes and words whose probabilities are sent to all tasks, the most frequent ones; those of the others are joined.
+FREQUENT_CODES = 1_200_000
 FREQUENT_WORDS = 500_000
 
-WORD, CONTEXT = -1, 0  # kinds of counts; contexts of depth d have the kind d
+WORD, CONTEXT, HELD_OUT = -1, 0, 1  # kinds of counts: words, and runs of bytes in training and held-out texts
 SLOT_BITS = 21
 
 
@@ -48,39 +56,79 @@ def _log_gamma(x: np.ndarray) -> np.ndarray:
     return series - sum(np.log(x + k) for k in range(7))
 
 
+class Layer(NamedTuple):
+    """One binary decision in all contexts of some successive depths."""
+
+    found: list[tuple[np.ndarray, np.ndarray, np.ndarray]]  # by depth: contexts, decisions, and how many were a 1
+    parents: list[np.ndarray]  # by depth but the first: places of the contexts that are one byte shorter
+    stop: list[np.ndarray]  # by depth: the weight of a context against its longer ones
+    weighted: np.ndarray  # logarithm of what the first depth's contexts and all longer ones give together
+
+
+def _low_bits(keys: np.ndarray, bits: int) -> np.ndarray:
+    return keys & np.uint64((1 << bits) - 1)
+
+
+def code_levels(keys: np.ndarray, counts: np.ndarray, depths: range) -> list[tuple[np.ndarray, np.ndarray]]:
+    """For each number of context bytes, sorted codes of these and the next byte, and how often they occur."""
+    levels = []
+    for depth in depths:
+        shorter, which = np.unique(_low_bits(keys, 8 * (depth + 1)), return_inverse=True)
+        levels.append((shorter, np.bincount(which, counts, len(shorter))))
+    return levels
+
+
+def weigh(levels: list[tuple[np.ndarray, np.ndarray]], bit: int, first: int = 0,
+          longer: tuple[np.ndarray, np.ndarray] | None = None) -> Layer:
+    """Weigh the depths from ``first`` on for one bit of the next byte.
+
+    ``longer`` has contexts of the last depth and the sums of what their longer ones give, if there are any.
+    """
+    found = []
+    for keys, counts in levels:
+        prefix = keys >> np.uint64(8 - bit)
+        start = np.flatnonzero(np.append(True, prefix[1:] != prefix[:-1])) if len(keys) else np.zeros(0, np.int64)
+        ones = counts * ((keys >> np.uint64(7 - bit)) & np.uint64(1)).astype(np.float64)
+        total, yes = (np.add.reduceat(x, start) if len(keys) else np.zeros(0) for x in (counts.astype(float), ones))
+        found.append((prefix[start], total, yes))
+    parents = [np.searchsorted(found[i][0], _low_bits(found[i + 1][0], 8 * (first + i) + bit)) for i in range(len(found) - 1)]
+    below = None
+    if longer is not None:
+        below = np.zeros(len(found[-1][0]))
+        below[np.searchsorted(found[-1][0], longer[0])] = longer[1]
+    stop: list[np.ndarray] = []
+    weighted = np.zeros(0)
+    for i in range(len(found) - 1, -1, -1):
+        keys, total, yes = found[i]
+        estimate = _log_gamma(yes + 0.5) + _log_gamma(total - yes + 0.5) - np.log(np.pi) - _log_gamma(total + 1)
+        weighted = estimate if below is None else np.logaddexp(estimate, below) - np.log(2)
+        stop.insert(0, np.ones(len(keys)) if below is None else np.exp(estimate - np.log(2) - weighted))
+        if i:
+            below = np.bincount(parents[i - 1], weighted, len(found[i - 1][0])).astype(float)  # whole numbers if empty
+    return Layer(found, parents, stop, weighted)
+
+
+def mix(layer: Layer, so_far: np.ndarray, left: np.ndarray) -> tuple[list[tuple[np.ndarray, np.ndarray]], np.ndarray, np.ndarray]:
+    """By depth, the contexts and the mixed probability of a 1 after each.
+
+    ``so_far`` is what shorter contexts give to each one of the first depth, and ``left`` the
+    weight that they leave; the same is returned for contexts longer than the last depth's.
+    """
+    nodes = []
+    for i, (keys, total, yes) in enumerate(layer.found):
+        if i:
+            so_far, left = so_far[layer.parents[i - 1]], left[layer.parents[i - 1]]
+        here = (yes + 0.5) / (total + 1)
+        nodes.append((keys, (so_far + left * here).astype(np.float32)))
+        so_far, left = so_far + left * layer.stop[i] * here, left * (1 - layer.stop[i])
+    return nodes, so_far, left
+
+
 def build_tree(levels: list[tuple[np.ndarray, np.ndarray]]) -> ContextTree:
-    """Weigh the depths. ``levels[d]`` has sorted codes of ``d`` context bytes and the next, and counts."""
-    nodes: list[list[tuple[np.ndarray, np.ndarray]]] = [[] for _ in levels]
-    for bit in range(8):
-        found = []
-        for keys, counts in levels:
-            prefix = keys >> np.uint64(8 - bit)
-            first = np.flatnonzero(np.append(True, prefix[1:] != prefix[:-1])) if len(keys) else np.zeros(0, np.int64)
-            ones = counts * ((keys >> np.uint64(7 - bit)) & np.uint64(1)).astype(np.float64)
-            total, yes = (np.add.reduceat(x, first) if len(keys) else np.zeros(0) for x in (counts.astype(float), ones))
-            found.append((prefix[first], total, yes))
-        parents = [np.searchsorted(found[d][0], found[d + 1][0] & np.uint64((1 << (8 * d + bit)) - 1)) for d in range(len(found) - 1)]
-        stop: list[np.ndarray] = [np.ones(len(found[-1][0]))]
-        weighted = np.zeros(0)
-        for depth in range(len(found) - 1, -1, -1):
-            keys, total, yes = found[depth]
-            estimate = _log_gamma(yes + 0.5) + _log_gamma(total - yes + 0.5) - np.log(np.pi) - _log_gamma(total + 1)
-            if depth == len(found) - 1:
-                weighted = estimate
-                continue
-            below = np.bincount(parents[depth], weighted, len(keys)).astype(float)  # whole numbers if empty
-            inside = np.bincount(parents[depth], found[depth + 1][1], len(keys))
-            below += estimate * (1 - inside / np.maximum(total, 1))  # what only this context has kept
-            weighted = np.logaddexp(estimate, below) - np.log(2)
-            stop.insert(0, np.exp(estimate - np.log(2) - weighted))
-        so_far, left = np.zeros(len(found[0][0])), np.ones(len(found[0][0]))
-        for depth, (keys, total, yes) in enumerate(found):
-            here = (yes + 0.5) / (total + 1)
-            nodes[depth].append((keys, (so_far + left * here).astype(np.float32)))
-            if depth < len(found) - 1:
-                so_far = (so_far + left * stop[depth] * here)[parents[depth]]
-                left = (left * (1 - stop[depth]))[parents[depth]]
-    return ContextTree(nodes)
+    """Weigh all depths. ``levels[d]`` has sorted codes of ``d`` context bytes and the next, and counts."""
+    layers = [weigh(levels, bit) for bit in range(8)]
+    mixed = [mix(layer, np.zeros(len(layer.weighted)), np.ones(len(layer.weighted)))[0] for layer in layers]
+    return ContextTree([list(depth) for depth in zip(*mixed)])
 
 
 def _find(keys: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -100,7 +148,7 @@ def log_probability(tree: ContextTree, wanted: np.ndarray) -> np.ndarray:
         open_ = np.arange(len(wanted))
         for depth in range(len(tree.nodes) - 1, -1, -1):
             keys, chance = tree.nodes[depth][bit]
-            at, known = _find(keys, (wanted[open_] & np.uint64((1 << 8 * (depth + 1)) - 1)) >> np.uint64(8 - bit))
+            at, known = _find(keys, _low_bits(wanted[open_], 8 * (depth + 1)) >> np.uint64(8 - bit))
             one[open_[known]] = chance[at[known]]
             open_ = open_[~known]
         is_one = (wanted >> np.uint64(7 - bit)) & np.uint64(1) == 1
@@ -108,32 +156,90 @@ def log_probability(tree: ContextTree, wanted: np.ndarray) -> np.ndarray:
     return total
 
 
-class Scorer:
-    """Looks up the log-probabilities of known codes at once, and of the others in the tree."""
+def _part_codes(batches: Iterator[pa.RecordBatch]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """All codes of a task, their counts in training texts and those in all texts."""
+    columns = list(zip(*[[c.to_numpy() for c in batch.columns] for batch in batches])) or [[np.zeros(0, np.int64)]] * 3
+    keys, trained, n = (np.concatenate(c) for c in columns)
+    return keys.astype(np.uint64), trained, n
+
+
+def _longer_weights(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """What contexts of ``SPLIT`` bytes and more give, summed up by the shorter ones that they extend."""
+    keys, trained, _ = _part_codes(batches)
+    levels = code_levels(keys[trained > 0], trained[trained > 0], range(SPLIT, DEPTH + 1))
+    for bit in range(8):
+        layer = weigh(levels, bit, SPLIT)
+        shorter, which = np.unique(_low_bits(layer.found[0][0], 8 * (SPLIT - 1) + bit), return_inverse=True)
+        sums = np.bincount(which, layer.weighted, len(shorter)).astype(float)
+        columns = [pa.array(np.full(len(shorter), bit, np.int32)), pa.array(shorter.view(np.int64)), pa.array(sums)]
+        yield pa.RecordBatch.from_arrays(columns, ["bit", "key", "weighted"])
+
+
+def _code_values(batches: Iterator[pa.RecordBatch], short: ContextTree, starts: list[tuple[np.ndarray, ...]]) -> Iterator[pa.RecordBatch]:
+    keys, trained, n = _part_codes(batches)
+    levels = code_levels(keys[trained > 0], trained[trained > 0], range(SPLIT, DEPTH + 1))
+    mixed = []
+    for bit, (shorter, so_far, left) in enumerate(starts):
+        layer = weigh(levels, bit, SPLIT)
+        at = np.searchsorted(shorter, _low_bits(layer.found[0][0], 8 * (SPLIT - 1) + bit))
+        mixed.append(mix(layer, so_far[at], left[at])[0])
+    values = log_probability(ContextTree([*short.nodes, *[list(depth) for depth in zip(*mixed)]]), keys)
+    for low in range(0, len(keys), 200_000):
+        part = slice(low, low + 200_000)
+        columns = [pa.array(keys[part].view(np.int64)), pa.array(n[part]), pa.array(values[part].astype(np.float32))]
+        yield pa.RecordBatch.from_arrays(columns, ["key", "n", "value"])
+
+
+def code_values(counts: DataFrame) -> DataFrame:
+    """``key, n, value``: the log10 probability of each code's last byte after those before it.
+
+    ``counts`` has every code once, with its count in training texts and in all (``key, trained, n``).
+    """
+    parts = counts.count() // TASK_CODES + 1
+    ending = F.shiftright("key", 8).bitwiseAND(F.lit((1 << 8 * SPLIT) - 1))
+    spread = cut_lineage(counts.select("key", "trained", "n").repartition(parts, ending))
+    longer = spread.mapInArrow(_longer_weights, "bit int, key long, weighted double")
+    longer = longer.groupBy("bit", "key").agg(F.sum("weighted").alias("weighted")).toArrow()
+    bits, keys, sums = (longer[c].to_numpy() for c in ("bit", "key", "weighted"))
+    short = spread.filter("trained > 0").groupBy(F.col("key").bitwiseAND(F.lit((1 << 8 * SPLIT) - 1)).alias("key"))
+    short = short.agg(F.sum("trained").alias("n")).toArrow()
+    levels = code_levels(short["key"].to_numpy().astype(np.uint64), short["n"].to_numpy(), range(SPLIT))
+    mixed, starts = [], []
+    for bit in range(8):
+        layer = weigh(levels, bit, 0, (keys[bits == bit].astype(np.uint64), sums[bits == bit]))
+        nodes, so_far, left = mix(layer, np.zeros(len(layer.weighted)), np.ones(len(layer.weighted)))
+        mixed.append(nodes)
+        starts.append((nodes[-1][0], so_far, left))
+    tree = ContextTree([list(depth) for depth in zip(*mixed)])
+    return cut_lineage(spread.mapInArrow(partial(_code_values, short=tree, starts=starts), "key long, n long, value float"))
+
 
-    def __init__(self, tree: ContextTree, known: np.ndarray):
-        self._tree, self._known = tree, known
-        self._values = log_probability(tree, known).astype(np.float32)
-        slot = self._slot(known)
+class Lookup:
+    """Values of sorted codes, the most of them found at once in a table of slots."""
+
+    def __init__(self, keys: np.ndarray, values: np.ndarray):
+        self._known, self._values = keys, values
+        slot = self._slot(keys)
         self._keys = np.full(1 << SLOT_BITS, 2**64 - 1, dtype=np.uint64)
         self._quick = np.zeros(1 << SLOT_BITS, dtype=np.float32)
-        self._keys[slot], self._quick[slot] = known, self._values
+        self._keys[slot], self._quick[slot] = keys, values
 
     @staticmethod
     def _slot(keys: np.ndarray) -> np.ndarray:
         return ((keys * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(64 - SLOT_BITS)).astype(np.int32)
 
-    def __call__(self, wanted: np.ndarray) -> np.ndarray:
+    def __call__(self, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The values, 0 for codes that aren't known, and the places of these."""
         slot = self._slot(wanted)
         out = self._quick[slot]
         missed = np.flatnonzero(self._keys[slot] != wanted)
-        if len(missed):
-            distinct, which = np.unique(wanted[missed], return_inverse=True)
-            at, known = _find(self._known, distinct)
-            values = self._values[at] if len(self._values) else np.zeros(len(distinct), np.float32)
-            values[~known] = log_probability(self._tree, distinct[~known])
-            out[missed] = values[which]
-        return out
+        if not len(missed):
+            return out, missed
+        distinct, which = np.unique(wanted[missed], return_inverse=True)
+        at, known = _find(self._known, distinct)
+        values = np.where(known, self._values[at], 0) if len(self._values) else np.zeros(len(distinct), np.float32)
+        out[missed] = values[which]
+        return out, missed[~known[which]]
 
 
 def _blocks(column: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
@@ -145,26 +251,37 @@ def _blocks(column: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.ndarray
         yield low, high, w.word_hashes(part, starts, ends), rows, codes(stream, DEPTH + 1), at
 
 
+def _real(at: np.ndarray) -> np.ndarray:
+    """Which bytes of a stream belong to texts, and not to the signs before them."""
+    real = np.ones(at[-1], dtype=bool)
+    real[(at[:-1, None] + np.arange(DEPTH)).ravel()] = False
+    return real
+
+
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     counter = Counter()
     for batch in batches:
-        for _, _, hashes, _, grams, at in _blocks(batch.column(0)):
-            real = np.ones(len(grams), dtype=bool)
-            real[(at[:-1, None] + np.arange(DEPTH)).ravel()] = False
-            counter.add(CONTEXT, grams[real])
-            counter.add(WORD, hashes)
-            yield from counter.batches()
+        trained = batch.column(1)
+        for kind, texts in ((CONTEXT, batch.column(0).filter(trained)), (HELD_OUT, batch.column(0).filter(pc.invert(trained)))):
+            for _, _, hashes, _, grams, at in _blocks(texts):
+                counter.add(kind, grams[_real(at)])
+                if kind == CONTEXT:
+                    counter.add(WORD, hashes)
+                yield from counter.batches()
     yield from counter.batches(last=True)
 
 
-def _score(batches: Iterator[pa.RecordBatch], tree: ContextTree, known: np.ndarray, frequent: np.ndarray,
+def _score(batches: Iterator[pa.RecordBatch], codes: np.ndarray, values: np.ndarray, frequent: np.ndarray,
            logs: np.ndarray, end_log: float) -> Iterator[pa.RecordBatch]:
-    scorer = Scorer(tree, known)
-    names = ["doc_id", "held_out", "n_tokens", "n_known", "logs", "score", "rare"]
+    lookup = Lookup(codes, values)
+    names = ["doc_id", "held_out", "n_tokens", "n_known", "logs", "score", "rare", "rare_codes"]
     for batch in batches:
         for low, high, hashes, rows, grams, at in _blocks(batch.column(2)):
-            chance = scorer(grams)
-            chance[(at[:-1, None] + np.arange(DEPTH)).ravel()] = 0
+            chance, lost = lookup(grams)
+            real = _real(at)
+            chance[~real] = 0
+            lost = lost[real[lost]]
+            rare_codes = pa.ListArray.from_arrays(pa.array(np.searchsorted(lost, at).astype(np.int32)), pa.array(grams[lost].view(np.int64)))
             score = np.add.reduceat(chance, at[:-1], dtype=np.float64)
             distinct, which = np.unique(hashes, return_inverse=True)
             place, hit = _find(frequent, distinct)
@@ -178,7 +295,7 @@ def _score(batches: Iterator[pa.RecordBatch], tree: ContextTree, known: np.ndarr
                 [
                     *[batch.column(i).slice(low, high - low) for i in (0, 1)],
                     pa.array(tokens), pa.array(np.diff(hits[rows]) + int(end_log > 0)),
-                    pa.array(np.diff(sums[rows]) + end_log), pa.array(score), rare,
+                    pa.array(np.diff(sums[rows]) + end_log), pa.array(score), rare, rare_codes,
                 ],
                 names,
             )
@@ -194,32 +311,38 @@ def score_texts(docs: DataFrame, parts: int = 7, held_out: int = 2) -> DataFrame
     Without training documents every decision is even.
     """
     part = remainder("doc_id", parts)
-    counted = docs.filter(part != held_out).select("text").mapInArrow(_count, "kind int, key long, n long")
+    learnt = (part != held_out).alias("trained")
+    counted = docs.select("text", learnt).mapInArrow(_count, "kind int, key long, n long")
     counts = cut_lineage(counted.groupBy("kind", "key").agg(F.sum("n").alias("n")))
     trained = docs.filter(part != held_out).select("doc_id").count()
     words = counts.filter(F.col("kind") == WORD).select("key", "n")
     total, distinct = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1))).first()
     train_tokens, vocabulary = total + trained, distinct + (trained > 0)
 
-    levels = context_levels(counts.filter(F.col("kind") == CONTEXT), DEPTH, MOST_BYTES)
-    tree = build_tree(levels)
+    trained_n = F.sum(F.when(F.col("kind") == CONTEXT, F.col("n")).otherwise(0)).alias("trained")
+    values = code_values(counts.filter(F.col("kind") != WORD).groupBy("key").agg(trained_n, F.sum("n").alias("n")))
+    common, least_code = most_frequent(values.withColumn("entries", F.lit(1)), FREQUENT_CODES)
+    common = common.select("key", "value").toArrow().sort_by("key")
 
     frequent, least = most_frequent(words.withColumn("entries", F.lit(1)), FREQUENT_WORDS)
     table = frequent.select("key", "n").toArrow()
     keys = table["key"].to_numpy().view(np.uint64)
     order = np.argsort(keys)
-    score = partial(_score, tree=tree, known=levels[-1][0], frequent=keys[order], logs=np.log10(table["n"].to_numpy()[order] + 1.0),
-                    end_log=float(np.log10(trained + 1)))
+    score = partial(_score, codes=common["key"].to_numpy().astype(np.uint64), values=common["value"].to_numpy(),
+                    frequent=keys[order], logs=np.log10(table["n"].to_numpy()[order] + 1.0), end_log=float(np.log10(trained + 1)))
     scored = docs.select("doc_id", (part == held_out).alias("held_out"), "text").mapInArrow(
-        score, "doc_id long, held_out boolean, n_tokens long, n_known long, logs double, score double, rare array<long>")
+        score, "doc_id long, held_out boolean, n_tokens long, n_known long, logs double, score double, rare array<long>, rare_codes array<long>")
     scored = cut_lineage(scored.withColumn("row", F.monotonically_increasing_id()))
     rare = scored.select("row", F.explode("rare").alias("key")).join(words.filter(F.col("n") < least), "key")
     rare = rare.groupBy("row").agg(F.count(F.lit(1)).alias("more"), F.sum(F.log10(F.col("n") + 1)).alias("more_logs"))
+    codes_left = scored.select("row", F.explode("rare_codes").alias("key")).join(values.filter(F.col("n") < least_code), "key")
+    codes_left = codes_left.groupBy("row").agg(F.sum("value").alias("more_score"))
     scale = F.log10(F.lit(float(train_tokens + vocabulary + 1)))
-    return scored.join(rare, "row", "left").select(
+    return scored.join(rare, "row", "left").join(codes_left, "row", "left").select(
         "doc_id", "held_out", "n_tokens", (F.col("n_known") + F.coalesce("more", F.lit(0))).alias("n_known"),
         F.lit(train_tokens).cast("long").alias("train_tokens"),
-        (F.col("logs") + F.coalesce("more_logs", F.lit(0.0)) - F.col("n_tokens") * scale).alias("base_score"), "score",
+        (F.col("logs") + F.coalesce("more_logs", F.lit(0.0)) - F.col("n_tokens") * scale).alias("base_score"),
+        (F.col("score") + F.coalesce("more_score", F.lit(0.0))).alias("score"),
     )
 
 

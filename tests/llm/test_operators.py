@@ -9,7 +9,8 @@ import zlib
 import numpy as np
 import pytest
 
-from brassworks.llm import exact_dedup, mixing, near_dedup, near_vectors, packing, quality, surrogates, toxicity, url_filter
+from brassworks.llm import context_tree, exact_dedup, mixing, near_dedup, near_vectors, packing, quality, surrogates, toxicity, url_filter
+from brassworks.llm.bytegrams import codes
 from brassworks.llm.context_tree import build_tree, log_probability, score_texts
 
 SCHEMA = "doc_id long, text string, source string, _size string, score string"
@@ -110,6 +111,20 @@ def test_context_tree_is_a_distribution_and_learns(docs):
     assert len(rows) == docs.count() and all(r.score < 0 and r.base_score < 0 for r in rows)
 
 
+def test_scores_use_every_context_of_a_large_corpus(spark, monkeypatch):
+    """Random letters have so many contexts that no task could be sent all of them."""
+    monkeypatch.setattr(context_tree, "FREQUENT_CODES", 100_000, raising=False)
+    draw = np.random.default_rng(5)
+    texts = [bytes(draw.integers(97, 123, 12_000, dtype=np.uint8)).decode() for _ in range(40)]
+    texts += [texts[0][:3000] + texts[1][:3000]] * 3
+    got = {r.doc_id: r for r in score_texts(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()}
+    grams = [codes(np.frombuffer(b"\n" * 5 + t.encode() + b" \n", np.uint8), 6)[5:] for t in texts]
+    keys, counts = np.unique(np.concatenate([g for i, g in enumerate(grams) if not got[i].held_out]), return_counts=True)
+    tree = build_tree(context_tree.code_levels(keys, counts, range(6)))
+    assert any(r.held_out for r in got.values())
+    assert [got[i].score for i in range(len(texts))] == pytest.approx([log_probability(tree, g).sum() for g in grams], rel=1e-5)
+
+
 def test_url_rules(spark):
     urls = ["http://a.com/x", "HTTP://WWW.Example.com/en/1?q", "http://b.example.com/en/", "http://notexample.com/en/", "x", None,
             "https://m.q.net/fr/2#a", "http://q.net/de/"]
