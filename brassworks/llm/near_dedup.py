@@ -12,6 +12,7 @@ are then compared with the whole bucket: pair by pair if they are few, else in t
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -24,7 +25,7 @@ from brassworks.llm.text import rows_with_ids, rows_without_ids
 from brassworks.session import cut_lineage
 
 SHINGLE_WORDS = 5
-SIMILAR_PERCENT = 85
+SIMILAR_PERCENT = 85  # unless asked for otherwise
 BANDS, BAND_ROWS = 25, 5
 BINS = BANDS * BAND_ROWS
 
@@ -121,7 +122,7 @@ def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             )
 
 
-def _confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _confirm(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         keep = []
         for left, right in zip(batch.column(2), batch.column(3)):
@@ -130,30 +131,30 @@ def _confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             both = np.concatenate([a, b])
             both.sort()
             shared = int(np.count_nonzero(both[1:] == both[:-1]))
-            keep.append(100 * shared >= SIMILAR_PERCENT * (len(both) - shared))
+            keep.append(100 * shared >= percent * (len(both) - shared))
         yield batch.select([0, 1]).filter(pa.array(keep, pa.bool_()))
 
 
-def _links(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+def _links(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The ``pairs`` (``a, b``) whose full shingle sets are similar enough."""
     left = sets.select(F.col("id").alias("a"), F.col("shingles").alias("left"))
     right = sets.select(F.col("id").alias("b"), F.col("shingles").alias("right"))
     joined = pairs.join(left, "a").join(right, "b").select("a", "b", "left", "right")
-    return cut_lineage(joined.mapInArrow(_confirm, "a long, b long"))
+    return cut_lineage(joined.mapInArrow(partial(_confirm, percent=percent), "a long, b long"))
 
 
-def _fits(n: Column, m: Column) -> Column:
-    return F.least(n, m) * 100 >= F.greatest(n, m) * SIMILAR_PERCENT
+def _fits(n: Column, m: Column, percent: int) -> Column:
+    return F.least(n, m) * 100 >= F.greatest(n, m) * percent
 
 
-def _star_pairs(entries: DataFrame) -> DataFrame:
+def _star_pairs(entries: DataFrame, percent: int) -> DataFrame:
     """The first document of each bucket with every other one that isn't too long or short for it."""
     hubs = entries.groupBy("bucket").agg(F.min(F.struct("id", "n")).alias("hub"))
-    pairs = entries.join(hubs, "bucket").filter((F.col("id") > F.col("hub.id")) & _fits(F.col("n"), F.col("hub.n")))
+    pairs = entries.join(hubs, "bucket").filter((F.col("id") > F.col("hub.id")) & _fits(F.col("n"), F.col("hub.n"), percent))
     return pairs.select(F.col("hub.id").alias("a"), F.col("id").alias("b")).distinct()
 
 
-def similar_in_tile(table: pa.Table) -> pa.Table:
+def similar_in_tile(table: pa.Table, percent: int) -> pa.Table:
     """Links (``a, b``) between the outsiders of a tile and its other rows; few that connect them all.
 
     Counts shared shingles by multiplying the tables that say which document has which.
@@ -174,15 +175,15 @@ def similar_in_tile(table: pa.Table) -> pa.Table:
         has = np.zeros((len(sets), TILE_SHINGLES), dtype=np.float32)
         has[row[part], column[part] - low] = 1
         shared += has[outside] @ has[~outside].T
-    i, j = np.nonzero(100 * shared >= SIMILAR_PERCENT * (n[outside][:, None] + n[~outside][None, :] - shared))
+    i, j = np.nonzero(100 * shared >= percent * (n[outside][:, None] + n[~outside][None, :] - shared))
     names, at = np.unique(np.concatenate([ids[outside][i], ids[~outside][j]]), return_inverse=True)
     root = smallest_connected(len(names), at[: len(i)], at[len(i) :])
     return pa.table({"a": names, "b": names[root]}, pa.schema([("a", pa.int64()), ("b", pa.int64())]))
 
 
-def _near_links(entries: DataFrame, sets: DataFrame) -> DataFrame:
+def _near_links(entries: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Links between the documents of ``entries`` (``bucket, id, n``) that connect all similar ones."""
-    stars = _links(_star_pairs(entries), sets)
+    stars = _links(_star_pairs(entries, percent), sets, percent)
     parts = component_ids(stars).select(F.col("node").alias("id"), "component")
     entries = entries.join(parts, "id", "left").withColumn("part", F.coalesce("component", "id")).drop("component")
     counts = entries.groupBy("bucket", "part").agg(F.count(F.lit(1)).alias("c")).groupBy("bucket")
@@ -192,7 +193,7 @@ def _near_links(entries: DataFrame, sets: DataFrame) -> DataFrame:
 
     few, many = entries.filter(F.col("out") <= FEW_OUTSIDE), entries.filter(F.col("out") > FEW_OUTSIDE)
     other = few.filter("part <> largest").select("bucket", *[F.col(c).alias(f"other_{c}") for c in ("id", "n", "part")])
-    pairs = few.join(other, "bucket").filter((F.col("part") != F.col("other_part")) & _fits(F.col("n"), F.col("other_n")))
+    pairs = few.join(other, "bucket").filter((F.col("part") != F.col("other_part")) & _fits(F.col("n"), F.col("other_n"), percent))
     pairs = pairs.select(F.least("id", "other_id").alias("a"), F.greatest("id", "other_id").alias("b")).distinct()
 
     tiles = lambda rows: F.ceil(F.col(rows) / TILE_ROWS).cast("int")
@@ -201,15 +202,15 @@ def _near_links(entries: DataFrame, sets: DataFrame) -> DataFrame:
     first = many.filter("part <> largest").select("bucket", "id", "n", own("out").alias("x"), every("size").alias("y"), F.lit(True).alias("outside"))
     second = many.select("bucket", "id", "n", every("out").alias("x"), own("size").alias("y"), F.lit(False).alias("outside"))
     tiled = first.union(second).join(sets, "id").groupBy("bucket", "x", "y")
-    found = tiled.applyInArrow(similar_in_tile, "a long, b long")
-    return stars.union(_links(pairs, sets)).union(cut_lineage(found))
+    found = tiled.applyInArrow(lambda table: similar_in_tile(table, percent), "a long, b long")
+    return stars.union(_links(pairs, sets, percent)).union(cut_lineage(found))
 
 
-def near_groups(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+def near_groups(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", percent: int = SIMILAR_PERCENT) -> DataFrame:
     """Groups of similar documents, one row per document: ``doc_id, n_shingles, component_id, kept``.
 
     Two documents are linked when their sets of distinct five-word shingles (A to Z in lower
-    case) share at least 85 % of their union; ``component_id`` is the smallest id reachable
+    case) share at least ``percent`` of their union; ``component_id`` is the smallest id reachable
     over links and ``kept`` says that the document has this id. Documents with equal sets are
     one node of the search. Texts without words are linked with nothing. A row without an id
     belongs to the group of its text but never stands for it, unless no row of it has an id.
@@ -224,7 +225,7 @@ def near_groups(docs: DataFrame, id_column: str = "doc_id", text_column: str = "
     entries = cut_lineage(entries.join(shared, "bucket", "left_semi"))
     candidates = cut_lineage(entries.select("id").distinct())
     sets = cut_lineage(rows_with_ids(plain, candidates, "id").mapInArrow(_sets, "id long, shingles binary"))
-    links = _near_links(entries, sets)
+    links = _near_links(entries, sets, percent)
     components = component_ids(links).select(F.col("node").alias("leader"), "component")
     groups = groups.join(components, "leader", "left").withColumn("component", F.coalesce("component", "leader"))
     rows = signed.select("id", "n", "x", "y").join(groups, ["n", "x", "y"], "left")
@@ -235,13 +236,13 @@ def near_groups(docs: DataFrame, id_column: str = "doc_id", text_column: str = "
     )
 
 
-def drop_near_copies(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+def drop_near_copies(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", percent: int = SIMILAR_PERCENT) -> DataFrame:
     """The rows of ``docs`` with one document left of each group of similar ones, columns unchanged.
 
     The document with the smallest id stays, and with it every row that has this id. Rows
     without an id all stay, as nothing tells them apart.
     """
-    dropped = cut_lineage(near_groups(docs, id_column, text_column).filter("not kept"))
+    dropped = cut_lineage(near_groups(docs, id_column, text_column, percent).filter("not kept"))
     return rows_without_ids(docs, dropped.select(F.col("doc_id").alias(id_column)), id_column)
 
 

@@ -18,6 +18,9 @@ from brassworks.llm.packing import pack_documents
 from brassworks.llm.quality import keep_good, train_quality
 from brassworks.session import checkpoint_dir
 
+#: Share of common word runs from which two documents of the corpus count as near-duplicates.
+SIMILAR_PERCENT = 80
+
 
 def keep_good_texts(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents that the quality classifier rejects."""
@@ -31,7 +34,7 @@ def drop_exact_copies(spark: SparkSession, docs: DataFrame, folder: str) -> Data
 
 def drop_similar_texts(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Leave one document of each group of near-duplicates."""
-    return drop_near_copies(docs)
+    return drop_near_copies(docs, percent=SIMILAR_PERCENT)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -7,8 +7,10 @@ import random
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
+import corpus_pipeline
 from brassworks.llm import context_tree, exact_dedup, mixing, near_dedup, near_vectors, packing, quality, surrogates, toxicity, url_filter
 from brassworks.llm.bytegrams import codes
 from brassworks.llm.context_tree import build_tree, log_probability, score_texts
@@ -53,6 +55,18 @@ def test_near_copies(docs):
     assert all(found[i][1] == i for i in range(10, 30))
 
 
+def test_corpus_drops_texts_that_share_four_fifths(spark):
+    """Two changed words leave 90 of 110 different word runs in common, 82 %."""
+    words = [f"w{i}" for i in range(104)]
+    other = [*words[:30], "changed", *words[31:70], "changed", *words[71:]]
+    docs = spark.createDataFrame([(1, " ".join(words)), (2, " ".join(other))], "doc_id long, text string")
+    assert [r.doc_id for r in corpus_pipeline.drop_similar_texts(spark, docs, "").collect()] == [1]
+    assert near_dedup.drop_near_copies(docs).count() == 2
+    rows = [np.unique([hash(tuple(t[i : i + 5])) for i in range(100)]).astype(np.int64).tobytes() for t in (words, other)]
+    tile = pa.table({"id": [1, 2], "n": [100, 100], "shingles": rows, "outside": [False, True]})
+    assert [near_dedup.similar_in_tile(tile, percent).num_rows for percent in (80, 85)] == [2, 0]
+
+
 def test_targets_and_taken_words(docs):
     mix = mixing.allot(docs).select("_row.source", "_mix.*").collect()
     for source in {r.source for r in mix}:
