@@ -39,18 +39,19 @@ _ALPHABET = {c: letters for letters in LETTERS for c in letters} | {c: DIGITS fo
 _ALPHABET |= {c.upper(): letters.upper() for letters in LETTERS for c in letters if len(c.upper()) == 1 and "ß" not in letters}
 
 _NAME = r"[^\W\d_]+(?:-[^\W\d_]+)?"
+SECRET_LABEL = "(?i:password|token|secret|api_key)"  # also after a prefix such as DB_
 PATTERN = re.compile(
     r"""(?P<email>(?<![\w.+-])[\w.+-]+@[\w-]+(?:\.[\w-]+)+)"""
     r"""|(?P<key>\b(?:AKIA|ASIA)[0-9A-Z]{16}\b)"""
-    r"""|(?P<secret>\b(?:password|token|secret|api_key)\s*[=:]\s*["']?[^\s"']{6,})"""
+    rf"""|(?P<secret>(?<![^\W_]){SECRET_LABEL}\s*[=:]\s*["']?[^\s"']{{6,}})"""
     r"""|(?P<address>(?<![\d.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?!\.?\d))"""
     r"""|(?P<card>(?<![\w.])\d(?:[ -]?\d){12,18}(?![\w]))"""
     r"""|(?P<phone>(?<![\w.])(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\)[ .-]?|\d{2,4}[ .-])\d{3,4}[ .-]\d{3,4}(?!\w))"""
     rf"""|(?P<person>\b(?:(?:{"|".join(TITLES)})\.?\ +(?=[^\W\d_a-z]){_NAME}|(?:{"|".join(WOMEN + MEN)})\ +(?=[^\W\d_a-z]){_NAME})(?:\ +(?=[A-ZÀ-ÝΑ-ΩА-Я]){_NAME})?)"""
 )
 
-#: What a text must hold to be searched at all: a digit, an at sign, a title or a given name.
-WORTH_SEARCHING = rf"[0-9@]|password|token|secret|\b(?:{'|'.join(TITLES + WOMEN + MEN)})\b"
+#: What a text must hold to be searched at all: a digit, an at sign, a secret's label, a title or a given name.
+WORTH_SEARCHING = rf"[0-9@]|{SECRET_LABEL}|\b(?:{'|'.join(TITLES + WOMEN + MEN)})\b"
 
 
 def permute(text: str, key: bytes, kind: str, alphabets: Callable[[str], str | None] = _ALPHABET.get) -> str:
@@ -87,11 +88,15 @@ def _order(names: tuple[str, ...], key: bytes) -> tuple[str, ...]:
     return tuple(sorted(names, key=lambda name: blake2b(name.encode(), key=key).digest()))
 
 
+def _is_capital_hex(value: str) -> bool:
+    return value.isupper() and all(c in HEX.upper() for c in value)
+
+
 def _core(kind: str, value: str) -> str:
     """The part of a value that names the person or thing, without format."""
     if kind in ("card", "phone"):
         return "".join(c for c in value if c in DIGITS)
-    return value.lower() if kind == "email" else value
+    return value.lower() if kind == "email" or kind == "secret" and _is_capital_hex(value) else value
 
 
 def replacement(kind: str, core: str, key: bytes, attempt: int = 0) -> str:
@@ -134,6 +139,8 @@ def _dressed(kind: str, value: str, new: str) -> str:
     if kind in ("card", "phone"):
         digits = iter(new)
         return "".join(next(digits) if c in DIGITS else c for c in value)
+    if kind == "secret" and _is_capital_hex(value):
+        return new.upper()
     if kind == "email" and len(new) == len(value):
         return "".join(c.upper() if old.isupper() else c for c, old in zip(new, value))
     return new

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import random
+import re
 import zlib
 
 import numpy as np
@@ -159,6 +160,17 @@ def test_surrogates_are_consistent_distinct_and_formatted():
     assert len({surrogates.permute(f"{n:03}", b"key", "x") for n in range(1000)}) == 1000
 
 
+def test_secrets_are_found_whatever_the_case_of_their_label():
+    """The secrets are made up for the test."""
+    for label in ("TOKEN = ", "Password: ", "API_KEY=", "DB_PASSWORD=", "my_secret = "):
+        new, kinds = surrogates.replace_all(f"{label}\"zyxwvuts\"", b"key", {})
+        assert kinds == ["secret"] and new.startswith(label) and "zyxwvuts" not in new
+        assert re.search(surrogates.WORTH_SEARCHING, f"{label}zyxwvuts")
+    small, _ = surrogates.replace_all("token = 9233a8ec01bd", b"key", {})
+    large, _ = surrogates.replace_all("TOKEN = 9233A8EC01BD", b"key", {})
+    assert large == small.upper() and set(large[8:]) <= set("0123456789ABCDEF")
+
+
 def test_classifiers_learn_from_whole_documents(spark):
     draw = random.Random(1)
     rows, labels = [], []
