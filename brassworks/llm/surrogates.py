@@ -39,6 +39,16 @@ _ALPHABET = {c: letters for letters in LETTERS for c in letters} | {c: DIGITS fo
 _ALPHABET |= {c.upper(): letters.upper() for letters in LETTERS for c in letters if len(c.upper()) == 1 and "ß" not in letters}
 
 _NAME = r"[^\W\d_]+(?:-[^\W\d_]+)?"
+_COUNTRY = r"\+\d{1,3}[ .-]?(?:\(0\)[ .-]?)?"
+#: Formats of phone numbers; numbers in pairs of digits have the same separator throughout.
+PHONES = (
+    r"(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\)[ .-]?|\d{2,4}[ .-])\d{3,4}[ .-]\d{3,4}",  # (017) 555-7713, 612 345 678
+    rf"(?:{_COUNTRY}|0)[1-9](?P<gap>[ .-]?)\d\d(?:(?P=gap)\d\d){{3}}",  # 06 12 34 56 78
+    rf"(?:{_COUNTRY}|0)[1-9]\d{{1,3}}(?: ?/ ?|[ -])\d\d(?: \d\d){{2,3}}",  # 030 12 34 56 78
+    rf"(?:{_COUNTRY})?[6-9]\d\d(?P<space>[ .-])\d\d(?:(?P=space)\d\d){{2}}",  # 612 34 56 78
+    rf"(?:{_COUNTRY}|\(?0)[1-9]\d{{1,3}}\)?(?: ?/ ?|[ -])\d{{5,8}}",  # 030 1234567, 07911 123456
+    rf"{_COUNTRY}\d{{7,12}}",  # +14155552671
+)
 SECRET_LABEL = "(?i:password|token|secret|api_key)"  # also after a prefix such as DB_
 PATTERN = re.compile(
     r"""(?P<email>(?<![\w.+-])[\w.+-]+@[\w-]+(?:\.[\w-]+)+)"""
@@ -46,7 +56,7 @@ PATTERN = re.compile(
     rf"""|(?P<secret>(?<![^\W_]){SECRET_LABEL}\s*[=:]\s*["']?[^\s"']{{6,}})"""
     r"""|(?P<address>(?<![\d.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?!\.?\d))"""
     r"""|(?P<card>(?<![\w.])\d(?:[ -]?\d){12,18}(?![\w]))"""
-    r"""|(?P<phone>(?<![\w.])(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\)[ .-]?|\d{2,4}[ .-])\d{3,4}[ .-]\d{3,4}(?!\w))"""
+    rf"""|(?P<phone>(?<![\w.])(?:{"|".join(PHONES)})(?!\w))"""
     rf"""|(?P<person>\b(?:(?:{"|".join(TITLES)})\.?\ +(?=[^\W\d_a-z]){_NAME}|(?:{"|".join(WOMEN + MEN)})\ +(?=[^\W\d_a-z]){_NAME})(?:\ +(?=[A-ZÀ-ÝΑ-ΩА-Я]){_NAME})?)"""
 )
 

@@ -171,6 +171,22 @@ def test_secrets_are_found_whatever_the_case_of_their_label():
     assert large == small.upper() and set(large[8:]) <= set("0123456789ABCDEF")
 
 
+@pytest.mark.parametrize("number", [
+    "+14155552671", "+1 (415) 555-2671", "415-555-2671", "+44 20 7946 0958", "07911 123456", "+33 6 12 34 56 78", "06 12 34 56 78",
+    "06.12.34.56.78", "0612345678", "+33612345678", "+34 612 34 56 78", "612 34 56 78", "612 345 678", "+49 30 1234567",
+    "+49 (0)30 1234567", "030/1234567", "0151 23456789", "030 12 34 56 78"])
+def test_phone_numbers_of_all_languages_are_replaced(number):
+    """The numbers are made up for the test."""
+    new, kinds = surrogates.replace_all(f"Tel. {number}, 2 x", b"key", {})
+    assert kinds == ["phone"] and number not in new and new.endswith(", 2 x")
+    assert re.sub(r"\d", "0", new) == re.sub(r"\d", "0", f"Tel. {number}, 2 x")
+
+
+def test_dates_and_amounts_are_no_phone_numbers():
+    text = "01.02.2023 12:00, 2023-01-02 10:11:12, 1,250,000 and 3.14159265, 20 000 or 1999-2004"
+    assert surrogates.replace_all(text, b"key", {}) == (text, [])
+
+
 def test_classifiers_learn_from_whole_documents(spark):
     draw = random.Random(1)
     rows, labels = [], []
