@@ -11,6 +11,7 @@ really has, and gives them another try.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Callable, Iterator
 from functools import lru_cache, partial
 from hashlib import blake2b
@@ -156,19 +157,40 @@ def _dressed(kind: str, value: str, new: str) -> str:
     return new
 
 
+def _other_mentions(text: str, matches: list[re.Match[str]]) -> re.Pattern[str] | None:
+    """Finds the names of the persons among ``matches`` where they stand alone, also with a genitive s."""
+    names = Counter(value for match in matches if match.lastgroup == "person" for kind, value in _parts(match) if kind)
+    alone = [name for name, seen in names.items() if len(name) > 1 and text.count(name) > seen]
+    longest_first = "|".join(sorted(alone, key=lambda name: (-len(name), name)))
+    return re.compile(rf"(?<![^\W_])(?:{longest_first})(?=s?(?![^\W_]))") if alone else None
+
+
 def replace_all(text: str, key: bytes, exceptions: dict[tuple[str, str], int]) -> tuple[str, list[str]]:
-    """``text`` with every value replaced, and the kinds of the values."""
+    """``text`` with every value replaced, and the kinds of the values.
+
+    A person's names are replaced everywhere in the text, so that all mentions stay linked.
+    """
     kinds: list[str] = []
 
-    def new(match: re.Match[str]) -> str:
-        kinds.append(match.lastgroup or "")
-        out = []
-        for kind, value in _parts(match):
-            core = _core(kind, value)
-            out.append(_dressed(kind, value, replacement(kind, core, key, exceptions.get((kind, core), 0))) if kind else value)
-        return "".join(out)
+    def new(kind: str, value: str) -> str:
+        core = _core(kind, value)
+        return _dressed(kind, value, replacement(kind, core, key, exceptions.get((kind, core), 0))) if kind else value
+
+    def mentioned(match: re.Match[str]) -> str:
+        kinds.append("person")
+        return new("name", match[0])
 
-    return PATTERN.sub(new, text), kinds
+    matches = list(PATTERN.finditer(text))
+    mention = _other_mentions(text, matches)
+    out, end = [], 0
+    for match in matches:
+        between = text[end : match.start()]
+        out.append(mention.sub(mentioned, between) if mention else between)
+        kinds.append(match.lastgroup or "")
+        out += [new(kind, value) for kind, value in _parts(match)]
+        end = match.end()
+    out.append(mention.sub(mentioned, text[end:]) if mention else text[end:])
+    return "".join(out), kinds
 
 
 def _searched(column: pa.Array) -> np.ndarray:
@@ -239,7 +261,8 @@ def replace_personal_data(docs: DataFrame, key: bytes) -> DataFrame:
     """Every document with its personal data replaced: ``doc_id, text, n_replaced, kinds``.
 
     Finds e-mail addresses, phone and card numbers, IP addresses, access keys, passwords and
-    tokens, and persons named with a title or a common given name. Texts without any, null
+    tokens, and persons named with a title or a common given name, with all other mentions of
+    their names in the same text. Texts without any, null
     texts among them, are returned as they are. The replacements can't be traced back without
     ``key``; with the same key, reruns and other corpora agree.
     """

@@ -187,6 +187,13 @@ def test_dates_and_amounts_are_no_phone_numbers():
     assert surrogates.replace_all(text, b"key", {}) == (text, [])
 
 
+def test_later_mentions_of_a_person_get_the_same_name():
+    new, kinds = surrogates.replace_all("Frau Anna Schmidt kam. Schmidt sagte, Annas Haus und Schmidts Hof. Schmidtke ging.", b"key", {})
+    given, surname = new.split()[1], new.split()[2]
+    assert surname != "Schmidt" and kinds == ["person"] * 4
+    assert new == f"Frau {given} {surname} kam. {surname} sagte, {given}s Haus und {surname}s Hof. Schmidtke ging."
+
+
 def test_classifiers_learn_from_whole_documents(spark):
     draw = random.Random(1)
     rows, labels = [], []
