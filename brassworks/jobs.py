@@ -14,9 +14,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .functions.numbers import as_long
-from .operators import carts, catalog, inventory, people, quality, sales
+from .operators import carts, catalog, forecast, inventory, people, planning, quality, sales, sales_analysis
 from .operators import production as production_reports
-from .plans import checkout, customers, defaults, orders, production, products, purchasing, request_log
+from .plans import checkout, customer_merge, customers, defaults, orders, production, products, purchasing, request_log
 from .plans import bulk_load as bulk_loading
 from .sources import requests as rq
 from .sources.schema import SCHEMAS
@@ -98,6 +98,12 @@ def bom_availability(spark, folder):
     return inventory.bom_availability(t["product"], t["bill_of_materials"], t["raw_material"])
 
 
+def plan_material_purchases(spark, folder):
+    t = _t(spark, folder)
+    return planning.plan_material_purchases(t["production_order"], t["bill_of_materials"], t["raw_material"],
+                                            t["purchase_order"], t["purchase_order_detail"])
+
+
 # Sales
 def order_line_totals(spark, folder):
     return sales.order_line_totals(_t(spark, folder)["order_detail"])
@@ -165,6 +171,21 @@ def cascade_delete_cancelled_orders(spark, folder):
     return sales.cascade_delete_cancelled_orders(t["sales_order"], t["order_detail"], t["payment"])[0]
 
 
+def bought_together(spark, folder, k: int = 5):
+    t = _t(spark, folder)
+    return sales_analysis.bought_together(t["order_detail"], t["sales_order"], t["product"], k)
+
+
+def sales_trends(spark, folder):
+    t = _t(spark, folder)
+    return sales_analysis.sales_trends(t["sales_order"], t["order_detail"])
+
+
+def forecast_demand(spark, folder):
+    t = _t(spark, folder)
+    return forecast.forecast_demand(t["order_detail"], t["sales_order"], t["product"])
+
+
 # People
 def list_employees(spark, folder):
     return people.list_employees(_t(spark, folder)["employee"])
@@ -262,6 +283,12 @@ def delete_customers(spark, folder, out_folder: str | None = None):
     return _run(spark, result, "delete_customers", out_folder)
 
 
+def merge_duplicate_customers(spark, folder, out_folder: str | None = None):
+    t = _t(spark, folder)
+    return _run(spark, customer_merge.merge_duplicate_customers(t["shopper"], t["sales_order"]),
+                "merge_duplicate_customers", out_folder)
+
+
 def register_customers(spark, folder, out_folder: str | None = None):
     t = _t(spark, folder)
     return _run(spark, customers.register_customers(t["api_request"], t["shopper"]), "register_customers",
