@@ -32,6 +32,14 @@ def as_int(c: Column | str) -> Column:
     return as_integer(c, "int")
 
 
+def rounded(c: Column | str, scale: int = 2) -> Column:
+    """The value rounded half up to ``scale`` digits behind the point.
+
+    It is read with 18 such digits where it fits, so that it isn't rounded twice.
+    """
+    return F.coalesce(F.round(col_of(c).try_cast("decimal(38,18)"), scale), F.round(as_number(c), scale))
+
+
 def as_money(c: Column | str, precision: int = 10, scale: int = 2) -> Column:
     """The value rounded half up to cents as decimal(precision, scale); null if it does not fit."""
-    return F.round(as_number(c), scale).try_cast(f"decimal({precision},{scale})")
+    return rounded(c, scale).try_cast(f"decimal({precision},{scale})")

@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 from .functions.numbers import as_long
 from .operators import carts, catalog, forecast, inventory, people, planning, quality, sales, sales_analysis
 from .operators import production as production_reports
-from .plans import checkout, customer_merge, customers, defaults, orders, production, products, purchasing, request_log
+from .plans import checkout, customer_merge, customers, defaults, office_sales, orders, production, products, purchasing
+from .plans import request_log
 from .plans import bulk_load as bulk_loading
 from .sources import requests as rq
 from .sources.schema import SCHEMAS
@@ -379,6 +380,30 @@ def create_purchase_orders(spark, folder, out_folder: str | None = None):
                 "create_purchase_orders", out_folder)
 
 
+# Back office commands
+def create_sales_orders(spark, folder, out_folder: str | None = None):
+    t = _t(spark, folder)
+    result = office_sales.create_sales_orders(t["office_request"], t["sales_order"], t["shopper"], t["employee"])
+    return _run(spark, result, "create_sales_orders", out_folder)
+
+
+def add_order_lines(spark, folder, out_folder: str | None = None):
+    t = _t(spark, folder)
+    result = office_sales.add_order_lines(t["office_request"], t["sales_order"], t["order_detail"], t["product"])
+    return _run(spark, result, "add_order_lines", out_folder)
+
+
+def add_payments(spark, folder, out_folder: str | None = None):
+    t = _t(spark, folder)
+    result = office_sales.add_payments(t["office_request"], t["sales_order"], t["payment"])
+    return _run(spark, result, "add_payments", out_folder)
+
+
+def link_customers(spark, folder, out_folder: str | None = None):
+    t = _t(spark, folder)
+    return _run(spark, office_sales.link_customers(t["office_request"], t["shopper"]), "link_customers", out_folder)
+
+
 # Carts
 def replay_carts(spark, folder):
     t = _t(spark, folder)

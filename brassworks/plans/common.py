@@ -63,8 +63,9 @@ def outcomes(df: DataFrame, *extra: str) -> DataFrame:
 
 
 def rejects(df: DataFrame) -> DataFrame:
-    """Rejected requests with their route, body and reason, for quarantine."""
-    return df.filter(F.col("reason").isNotNull()).select("request_id", "route", "body", "reason")
+    """Rejected requests with their route or command, body and reason, for quarantine."""
+    target = "command" if "command" in df.columns else "route"
+    return df.filter(F.col("reason").isNotNull()).select("request_id", target, "body", "reason")
 
 
 def mark_first(df: DataFrame, key_cols: list[str], candidate: Column, flag: str,

@@ -59,7 +59,8 @@ SCHEMAS: dict[str, T.StructType] = {
                           ("event_time", _TS, False), ("logged_at", _TS, False)),
     "api_request": _schema(("request_id", _L, False), ("received_at", _TS, False),
                            ("route", _S, False), ("body", _S, False)),
-    # Tables the jobs create.
+    "office_request": _schema(("request_id", _L, False), ("received_at", _TS, False),
+                              ("command", _S, False), ("body", _S, False)),
     "purchase_order": _schema(("purchase_order_id", _L, False), ("order_date", _TS, False),
                               ("expected_delivery_date", _D, True), ("order_status", _S, False),
                               ("total_amount", AMOUNT, False), ("supplier_id", _L, False),
@@ -67,6 +68,7 @@ SCHEMAS: dict[str, T.StructType] = {
     "purchase_order_detail": _schema(("purchase_order_detail_id", _L, False),
                                      ("quantity_ordered", _I, False), ("unit_price", MONEY, False),
                                      ("purchase_order_id", _L, False), ("material_id", _L, False)),
+    # Tables the jobs create.
     "domestic_customer": _schema(("customer_id", _L, False), ("region_id", _L, False)),
     "international_customer": _schema(("customer_id", _L, False), ("country_id", _L, False)),
     "supplier": _schema(("supplier_id", _L, False), ("company_name", _S, False),
