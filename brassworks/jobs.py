@@ -16,11 +16,10 @@ from pyspark.sql import functions as F
 from .functions.numbers import as_long
 from .operators import carts, catalog, forecast, inventory, people, planning, quality, sales, sales_analysis
 from .operators import production as production_reports
-from .plans import checkout, customer_merge, customers, defaults, office_sales, orders, production, products, purchasing
-from .plans import request_log
+from .plans import checkout, customer_merge, customers, defaults, office_log, office_purchases, office_sales, office_staff, orders
+from .plans import production, products, purchasing, request_log
 from .plans import bulk_load as bulk_loading
 from .sources import requests as rq
-from .sources.schema import SCHEMAS
 from .sources.tables import Tables, load_report
 from .sources.json_sink import export_json, read_json_records
 from .session import checkpoint_dir
@@ -41,15 +40,6 @@ def _run(spark: SparkSession, result, job: str, out_folder: str | None) -> DataF
     return spark.read.parquet(path)
 
 
-def optional_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Table ``name`` of ``folder``, or an empty table of its schema when the folder has none."""
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(f"{folder.rstrip('/')}/{name}.parquet")
-    if path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(path):
-        return _t(spark, folder)[name]
-    return spark.createDataFrame([], SCHEMAS[name])
-
-
 # Catalogue
 def product_stock_status(spark, folder):
     return catalog.product_stock_status(_t(spark, folder)["product"])
@@ -404,6 +394,41 @@ def link_customers(spark, folder, out_folder: str | None = None):
     return _run(spark, office_sales.link_customers(t["office_request"], t["shopper"]), "link_customers", out_folder)
 
 
+def add_purchase_lines(spark, folder, out_folder: str | None = None):
+    t = _t(spark, folder)
+    result = office_purchases.add_purchase_lines(t["office_request"], t["purchase_order"], t["purchase_order_detail"],
+                                                 t["raw_material"])
+    return _run(spark, result, "add_purchase_lines", out_folder)
+
+
+def update_purchase_statuses(spark, folder, out_folder: str | None = None):
+    t = _t(spark, folder)
+    return _run(spark, office_purchases.update_purchase_statuses(t["office_request"], t["purchase_order"]),
+                "update_purchase_statuses", out_folder)
+
+
+def assign_purchase_employees(spark, folder, out_folder: str | None = None):
+    t = _t(spark, folder)
+    result = office_purchases.assign_purchase_employees(t["office_request"], t["purchase_order"], t["employee"])
+    return _run(spark, result, "assign_purchase_employees", out_folder)
+
+
+def add_employees(spark, folder, out_folder: str | None = None):
+    t = _t(spark, folder)
+    return _run(spark, office_staff.add_employees(t["office_request"], t["employee"]), "add_employees", out_folder)
+
+
+def update_employee_roles(spark, folder, out_folder: str | None = None):
+    t = _t(spark, folder)
+    return _run(spark, office_staff.update_employee_roles(t["office_request"], t["employee"]), "update_employee_roles",
+                out_folder)
+
+
+def apply_office_log(spark, folder, out_folder: str | None = None):
+    t = _t(spark, folder)
+    return _run(spark, office_log.apply_office_log(t["office_request"], t), "apply_office_log", out_folder)
+
+
 # Carts
 def replay_carts(spark, folder):
     t = _t(spark, folder)
@@ -419,35 +444,20 @@ def list_production_orders(spark, folder):
     return production_reports.list_production_orders(t["production_order"], t["product"], t["employee"])
 
 
-# Purchasing history: purchase orders and lines made by the log's purchase requests.
-def purchase_history(spark, folder):
-    """Apply the one-line and the many-line purchase requests of the log.
-
-    Returns the resulting ``purchase_order`` and ``purchase_order_detail``
-    tables; ids of the many-line purchases follow those of the one-line ones.
-    """
-    t = _t(spark, folder)
-    single = purchasing.purchase_materials(t["api_request"], t["raw_material"], t["employee"])
-    multi = purchasing.create_purchase_orders(t["api_request"], t["raw_material"], t["employee"],
-                                              single.tables["purchase_order"],
-                                              single.tables["purchase_order_detail"])
-    return multi.tables["purchase_order"], multi.tables["purchase_order_detail"]
-
-
+# Purchasing history
 def purchase_line_totals(spark, folder):
-    return purchasing.purchase_line_totals(purchase_history(spark, folder)[1])
+    return purchasing.purchase_line_totals(_t(spark, folder)["purchase_order_detail"])
 
 
 def recalculate_purchase_totals(spark, folder):
-    orders, lines = purchase_history(spark, folder)
-    return purchasing.recalculate_purchase_totals(orders, lines)
+    t = _t(spark, folder)
+    return purchasing.recalculate_purchase_totals(t["purchase_order"], t["purchase_order_detail"])
 
 
 def list_purchase_orders(spark, folder):
-    """Purchase history newest first; supplier names are null when the folder stores no supplier table."""
-    orders, _ = purchase_history(spark, folder)
-    return purchasing.list_purchase_orders(orders, optional_table(spark, folder, "supplier"),
-                                           _t(spark, folder)["employee"])
+    """Purchase history newest first; the folder stores no supplier names."""
+    t = _t(spark, folder)
+    return purchasing.list_purchase_orders(t["purchase_order"], t["employee"])
 
 
 def apply_defaults(spark, folder):

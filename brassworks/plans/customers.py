@@ -142,32 +142,3 @@ def assign_ids(registrations: JobResult) -> DataFrame:
     """Customer ids given to accepted registrations: request_id, customer_id."""
     return (registrations.outcomes.filter(F.col("status") == "accepted")
             .select("request_id", "customer_id"))
-
-
-def add_customer_links(requests: DataFrame, links: DataFrame, shopper: DataFrame, places: DataFrame,
-                       place_col: str) -> JobResult:
-    """Link customers to one domestic region or one country.
-
-    ``requests`` has request_id, customer_id and ``place_col`` (region_id or
-    country_id); ``links`` is the stored link table and ``places`` the region
-    or country dimension. Refused, first rule wins: unknown customer, unknown
-    place, a customer already linked (stored, or by an earlier accepted
-    request).
-    """
-    known = shopper.select("customer_id").distinct().withColumn("_cust_ok", F.lit(True))
-    place_ok = places.select(place_col).distinct().withColumn("_place_ok", F.lit(True))
-    linked = links.select("customer_id").distinct().withColumn("_linked", F.lit(True))
-    req = (requests.join(known, "customer_id", "left").join(place_ok, place_col, "left")
-           .join(linked, "customer_id", "left")
-           .withColumn("reason", first_failure(
-               (F.col("_cust_ok").isNull(), "unknown_customer"),
-               (F.col("_place_ok").isNull(), f"unknown_{place_col.removesuffix('_id')}"),
-               (F.col("_linked").isNotNull(), "already_linked"))))
-    req = mark_first(req, ["customer_id"], F.col("reason").isNull(), "_first")
-    req = req.withColumn("reason", F.when(F.col("reason").isNull() & ~F.col("_first"), F.lit("already_linked"))
-                                    .otherwise(F.col("reason")))
-    added = req.filter(F.col("reason").isNull()).select("customer_id", place_col)
-    out = req.select("request_id", F.when(F.col("reason").isNull(), "accepted").otherwise("rejected")
-                     .alias("status"), "reason")
-    return JobResult(report=out, outcomes=out, tables={"links": links.unionByName(added)},
-                     rejects=req.filter(F.col("reason").isNotNull()).select("request_id", "reason"))

@@ -1,13 +1,11 @@
-"""Staff jobs: adding employees, changing roles, deleting employees."""
+"""Deleting employees."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.ids import dense_ids, largest_id
-from ..functions.text import match_key
-from .common import JobResult, first_failure, last_per_key, mark_first
+from .common import JobResult, first_failure, mark_first
 
 
 def _outcome(req: DataFrame, *extra: str) -> DataFrame:
@@ -41,46 +39,3 @@ def delete_employees(requests: DataFrame, employee: DataFrame, sales_order: Data
     return JobResult(report=report, outcomes=_outcome(req),
                      tables={"employee": employee.join(gone, "employee_id", "left_anti")},
                      rejects=req.filter(F.col("reason").isNotNull()).select("request_id", "reason"))
-
-
-def add_employees(requests: DataFrame, employee: DataFrame) -> JobResult:
-    """Add employees, refusing an e-mail already used (without case and trailing spaces).
-
-    ``requests`` has request_id, first_name, last_name, role, phone_number and
-    email. New employees get dense ids above the current maximum.
-    """
-    taken = employee.select(match_key("email").alias("_email")).distinct().withColumn("_taken", F.lit(True))
-    req = (requests.withColumn("_email", match_key("email")).join(taken, "_email", "left")
-           .withColumn("reason", first_failure(
-               (F.col("email").isNull() | F.col("first_name").isNull() | F.col("last_name").isNull()
-                | F.col("role").isNull() | F.col("phone_number").isNull(), "missing_fields"),
-               (F.col("_taken").isNotNull(), "email_exists"))))
-    req = mark_first(req, ["_email"], F.col("reason").isNull(), "_first")
-    req = req.withColumn("reason", F.when(F.col("reason").isNull() & ~F.col("_first"), F.lit("email_exists"))
-                                    .otherwise(F.col("reason")))
-    start = employee.agg(F.coalesce(F.max("employee_id"), F.lit(0))).scalar()
-    ids = dense_ids(req.filter(F.col("reason").isNull()).select("request_id"), ["request_id"], "employee_id",
-                    start_after=start)
-    req = req.join(ids, "request_id", "left")
-    added = req.filter(F.col("reason").isNull()).select(*employee.columns)
-    out = _outcome(req, "employee_id")
-    return JobResult(report=out, outcomes=out, tables={"employee": employee.unionByName(added)},
-                     rejects=req.filter(F.col("reason").isNotNull()).select("request_id", "reason"))
-
-
-def update_employee_roles(requests: DataFrame, employee: DataFrame) -> JobResult:
-    """Change employees' free-text roles, refusing unknown employees.
-
-    ``requests`` has request_id, employee_id and new_role; per employee the
-    accepted request with the largest request_id wins. Existing assignments stay.
-    """
-    known = employee.select("employee_id").withColumn("_known", F.lit(True))
-    req = (requests.join(known, "employee_id", "left")
-           .withColumn("reason", first_failure((F.col("_known").isNull(), "employee_not_found"),
-                                               (F.col("new_role").isNull(), "missing_fields"))))
-    winners = last_per_key(req.filter(F.col("reason").isNull()).select("employee_id", "request_id", "new_role"),
-                           ["employee_id"], ["new_role"])
-    new_employee = (employee.join(winners, "employee_id", "left")
-                    .withColumn("role", F.coalesce("new_role", "role")).select(*employee.columns))
-    return JobResult(report=winners, outcomes=_outcome(req), tables={"employee": new_employee},
-                     rejects=req.filter(F.col("reason").isNotNull()).select("request_id", "reason"))

@@ -5,16 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.ids import dense_ids, largest_id
 from ..functions.numbers import as_long
 from ..functions.text import match_key
-from ..operators.admission import admit
-from ..operators.sales import settle_orders
-from ..session import cut_lineage
 from ..sources.requests import ASSIGN_SALES, UPDATE_STATUS, route_requests
 from ..sources.schema import SALES_STATUSES
 from .common import JobResult, first_failure, last_per_key, outcomes, rejects
-from .stock import product_keys
 
 
 def update_order_statuses(api_request: DataFrame, sales_order: DataFrame) -> JobResult:
@@ -78,127 +73,3 @@ def assign_sales_employees(api_request: DataFrame, sales_order: DataFrame, emplo
                             order_key="order_id", body_order_field="orderId",
                             assignee_col="sales_employee_id", role="Sales",
                             role_reason="not_sales_employee", table_name="sales_order")
-
-
-def create_sales_orders(requests: DataFrame, sales_order: DataFrame, shopper: DataFrame, employee: DataFrame,
-                        as_of=None) -> JobResult:
-    """Add New orders with total 0.
-
-    ``requests`` has request_id, customer_id, sales_employee_id (optional),
-    used_currency and country_id. Refused: blank currency or missing country
-    ('missing_fields'), unknown customer, a given employee that does not exist
-    (any role is allowed). New orders get dense ids above the current maximum
-    and ``order_date`` = ``as_of`` (the local time of the run by default).
-    """
-    known = shopper.select("customer_id").distinct().withColumn("_cust_ok", F.lit(True))
-    staff = employee.select(F.col("employee_id").alias("sales_employee_id")).distinct() \
-        .withColumn("_emp_ok", F.lit(True))
-    req = (requests.join(known, "customer_id", "left").join(staff, "sales_employee_id", "left")
-           .withColumn("reason", first_failure(
-               (F.col("used_currency").isNull() | (F.col("used_currency") == "") | F.col("country_id").isNull(),
-                "missing_fields"),
-               (F.col("_cust_ok").isNull(), "unknown_customer"),
-               (F.col("sales_employee_id").isNotNull() & F.col("_emp_ok").isNull(), "unknown_employee"))))
-    ids = dense_ids(req.filter(F.col("reason").isNull()).select("request_id"), ["request_id"], "order_id",
-                    start_after=largest_id(sales_order, "order_id"))
-    req = req.join(ids, "request_id", "left")
-    clock = as_of if as_of is not None else F.localtimestamp()
-    new_orders = req.filter(F.col("reason").isNull()).select(
-        "order_id", clock.cast("timestamp_ntz").alias("order_date"), F.lit("New").alias("order_status"),
-        F.lit(0).cast("decimal(12,2)").alias("total_amount"), "used_currency", "customer_id",
-        F.col("sales_employee_id").cast("bigint"), F.col("country_id").cast("bigint"))
-    out = req.select("request_id", F.when(F.col("reason").isNull(), "accepted").otherwise("rejected")
-                     .alias("status"), "reason", "order_id")
-    return JobResult(report=out, outcomes=out, tables={"sales_order": sales_order.unionByName(new_orders)},
-                     rejects=req.filter(F.col("reason").isNotNull()).select("request_id", "reason"))
-
-
-def add_order_lines(requests: DataFrame, order_detail: DataFrame, sales_order: DataFrame,
-                    product: DataFrame) -> JobResult:
-    """Add lines at the caller's price and take stock; order totals are not refreshed.
-
-    ``requests`` has request_id, order_id, product_code, quantity and
-    unit_price. Refused, first rule wins: quantity not positive or price null
-    or negative ('bad_line'); unknown order; a code naming no product (compared
-    without case and trailing spaces); the product already on the order or on
-    an earlier accepted line of it ('repeated_product'); not enough stock left
-    by earlier accepted lines ('short_stock'). Lines store the product's
-    spelling of the code.
-    """
-    keys = product_keys(product)
-    known = sales_order.select("order_id").withColumn("_order_ok", F.lit(True))
-    present = (order_detail.select("order_id", match_key("product_code").alias("_key")).distinct()
-               .withColumn("_present", F.lit(True)))
-    req = (requests.withColumn("_key", match_key("product_code")).join(keys, "_key", "left")
-           .join(known, "order_id", "left").join(present, ["order_id", "_key"], "left")
-           .withColumn("reason", first_failure(
-               (F.col("quantity").isNull() | (F.col("quantity") <= 0) | F.col("unit_price").isNull()
-                | (F.col("unit_price") < 0), "bad_line"),
-               (F.col("_order_ok").isNull(), "order_not_found"),
-               (F.col("_matches").isNull() | (F.col("_matches") > 1), "unknown_product"),
-               (F.col("_present").isNotNull(), "repeated_product"))))
-    req = cut_lineage(req)
-    # A repeated (order, product) is only a duplicate of an earlier *accepted*
-    # line: the pair is an extra item with stock 1 that each line needs once.
-    lines = (req.filter(F.col("reason").isNull())
-             .select("request_id", F.col("_key").alias("item"), F.col("quantity").cast("bigint").alias("need"))
-             .unionByName(req.filter(F.col("reason").isNull())
-                          .select("request_id", F.concat_ws("|", F.col("order_id").cast("string"), "_key")
-                                  .alias("item"), F.lit(1).cast("bigint").alias("need"))))
-    stock = (keys.filter(F.col("_matches") == 1).select(F.col("_key").alias("item"),
-                                                        F.col("_stock").cast("bigint").alias("available"))
-             .unionByName(req.filter(F.col("reason").isNull())
-                          .select(F.concat_ws("|", F.col("order_id").cast("string"), "_key").alias("item"),
-                                  F.lit(1).cast("bigint").alias("available")).distinct()))
-    verdict = admit(lines, stock, request_cols=["request_id"], order_col="request_id", item_cols=["item"])
-    req = req.join(verdict, "request_id", "left")
-    # A refused line repeats its product when an earlier line of the pair was accepted.
-    first_taken = (req.filter(F.col("admitted")).groupBy("order_id", "_key")
-                   .agg(F.min("request_id").alias("_taken_by")))
-    req = (req.join(first_taken, ["order_id", "_key"], "left")
-           .withColumn("reason", F.coalesce(
-               "reason",
-               F.when(~F.col("admitted") & (F.col("_taken_by") < F.col("request_id")), F.lit("repeated_product")),
-               F.when(~F.col("admitted"), F.lit("short_stock")))))
-    ids = dense_ids(req.filter(F.col("reason").isNull()).select("request_id"), ["request_id"], "order_detail_id",
-                    start_after=largest_id(order_detail, "order_detail_id"))
-    ok = req.join(ids, "request_id").filter(F.col("reason").isNull())
-    new_lines = ok.select("order_detail_id", F.col("quantity").cast("int"),
-                          F.col("unit_price").cast("decimal(10,2)"), "order_id", F.col("_code").alias("product_code"))
-    taken = new_lines.groupBy("product_code").agg(F.sum("quantity").alias("_taken"))
-    new_product = (product.join(taken, "product_code", "left")
-                   .withColumn("stock_quantity", (F.col("stock_quantity") - F.coalesce("_taken", F.lit(0))).cast("int"))
-                   .select(*product.columns))
-    out = req.select("request_id", F.when(F.col("reason").isNull(), "accepted").otherwise("rejected")
-                     .alias("status"), "reason")
-    return JobResult(report=out, outcomes=out,
-                     tables={"order_detail": order_detail.unionByName(new_lines), "product": new_product},
-                     rejects=req.filter(F.col("reason").isNotNull()).select("request_id", "reason"))
-
-
-def add_payments(requests: DataFrame, payment: DataFrame, sales_order: DataFrame, as_of=None,
-                 settled_status: str = "New") -> JobResult:
-    """Add Completed payments and settle the orders they pay.
-
-    ``requests`` has request_id, order_id, payment_method and amount. Refused:
-    an amount that is not positive, an unknown order. Overpayment is allowed.
-    Orders whose Completed payments reach their total take ``settled_status``.
-    """
-    known = sales_order.select("order_id").withColumn("_order_ok", F.lit(True))
-    req = (requests.join(known, "order_id", "left")
-           .withColumn("reason", first_failure(
-               (F.col("amount").isNull() | (F.col("amount") <= 0), "non_positive_amount"),
-               (F.col("_order_ok").isNull(), "order_not_found"))))
-    ids = dense_ids(req.filter(F.col("reason").isNull()).select("request_id"), ["request_id"], "payment_id",
-                    start_after=largest_id(payment, "payment_id"))
-    clock = as_of if as_of is not None else F.localtimestamp()
-    new_payments = (req.join(ids, "request_id").filter(F.col("reason").isNull())
-                    .select("payment_id", clock.cast("timestamp_ntz").alias("payment_date"), "payment_method",
-                            F.col("amount").cast("decimal(12,2)"), F.lit("Completed").alias("payment_status"),
-                            "order_id"))
-    all_payments = payment.unionByName(new_payments)
-    report, settled = settle_orders(sales_order, all_payments, new_payments, settled_status)
-    out = req.select("request_id", F.when(F.col("reason").isNull(), "accepted").otherwise("rejected")
-                     .alias("status"), "reason")
-    return JobResult(report=report, outcomes=out, tables={"payment": all_payments, "sales_order": settled},
-                     rejects=req.filter(F.col("reason").isNotNull()).select("request_id", "reason"))

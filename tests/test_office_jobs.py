@@ -41,7 +41,7 @@ def folder(request, spark, tmp_path_factory):
             ("add_international_customer", {"customerId": n % 20, "countryId": n % 40}),
             ("add_employee", {"firstName": "A", "lastName": "B", "role": "Purchasing " if n % 2 else "Sales", "phoneNumber": "1", "email": f"E{n // 3}@x.example "}),
             ("update_employee_role", {"employeeId": staff + n % 12, "newRole": "PURCHASING" if n % 3 else "Cook"}),
-            ("assign_purchase_employee", {"purchaseOrderId": 1 + n % 9, "employeeId": staff + n % 12}),
+            ("assign_purchase_employee", {"purchaseOrderId": 1 + n % 9, "employeeId": 1 + n * 3 % (staff + 12)}),
             ("update_purchase_status", {"purchaseOrderId": 1 + n % 9, "newStatus": ["New", "Received", "received", None][n % 4]}),
             ("add_purchase_line", {"purchaseOrderId": 1 + n % 9, "materialId": n % 15, "quantity": 2**31 if n % 50 == 7 else 3, "unitPrice": 99999999.99}),
             ("drop_table", {}), ("add_payment", [1])]
@@ -62,6 +62,11 @@ JOBS = [
     (jobs.create_sales_orders, ["create_sales_order"], 1),
     (jobs.add_order_lines, ["add_order_line"], 2),
     (jobs.add_payments, ["add_payment"], 2),
+    (jobs.add_purchase_lines, ["add_purchase_line"], 0),
+    (jobs.update_purchase_statuses, ["update_purchase_status"], 0),
+    (jobs.assign_purchase_employees, ["assign_purchase_employee"], 0),
+    (jobs.add_employees, ["add_employee"], 1),
+    (jobs.update_employee_roles, ["update_employee_role"], 0),
 ]
 
 
@@ -104,3 +109,27 @@ def test_written_tables_hold_what_was_accepted(spark, folder, tmp_path):
     assert new.count() == sum(reason is None for _, reason, _ in made.values())
     times = {r.received_at for r in requests}
     assert all(r.payment_date in times and r.payment_status == "Completed" for r in new.collect())
+
+
+def test_the_whole_log_equals_one_command_at_a_time(spark, folder, tmp_path):
+    """Commands may name orders and employees that earlier ones made, and roles that these changed."""
+    office, requests = model(spark, folder)
+    expected = {}
+    for i, (command, reason, values) in office.run(requests).items():
+        new = values[0] if values and command in ("create_sales_order", "add_employee") else None
+        expected[i] = (command, "rejected" if reason else "accepted", reason, new)
+    out = str(tmp_path / "out")
+    assert {r.request_id: tuple(r)[1:] for r in jobs.apply_office_log(spark, folder, out).collect()} == expected
+
+    def stored(name, *columns):
+        return {r[0]: r[1] if len(columns) == 2 else tuple(r)[1:] for r in read_table(spark, out, name).select(*columns).collect()}
+
+    assert stored("sales_order", "order_id", "order_status") == office.status
+    assert stored("product", "product_code", "stock_quantity") == office.stock
+    assert stored("employee", "employee_id", "role") == office.roles
+    assert stored("purchase_order", "purchase_order_id", "order_status") == office.purchases
+    assert stored("purchase_order", "purchase_order_id", "responsible_employee_id") == office.buyers
+    lines = read_table(spark, out, "purchase_order_detail")
+    assert {(r.purchase_order_id, r.material_id) for r in lines.collect()} == office.purchase_lines
+    refused = spark.read.parquet(f"{out}/_quarantine.parquet")
+    assert {r.request_id: r.reason for r in refused.collect()} == {i: reason for i, (_, _, reason, _) in expected.items() if reason}

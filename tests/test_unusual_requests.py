@@ -9,7 +9,8 @@ from decimal import Decimal
 from pyspark.sql import types as T
 
 from brassworks.plans.customers import delete_customers
-from brassworks.plans.purchasing import purchase_materials, update_purchase_statuses
+from brassworks.plans.office_purchases import update_purchase_statuses
+from brassworks.plans.purchasing import purchase_materials
 from brassworks.sources.requests import CHECKOUT, DELETE_CUSTOMER, PURCHASE, route_requests
 from brassworks.sources.schema import SCHEMAS
 
@@ -58,7 +59,8 @@ def test_a_lone_item_object_is_no_list(spark):
 
 def test_a_missing_status_is_refused(spark):
     orders = table(spark, "purchase_order", {"purchase_order_id": 1, "order_status": "New"})
-    requests = spark.createDataFrame([(1, 1, None), (2, 1, "Received")], "request_id long, purchase_order_id long, new_status string")
-    result = update_purchase_statuses(requests, orders)
-    assert {r.request_id: r.reason for r in result.outcomes.collect()} == {1: "invalid_status", 2: None}
+    bodies = [{"purchaseOrderId": 1, "newStatus": None}, {"purchaseOrderId": 1, "newStatus": "Received"}]
+    rows = [(i, NOON, "update_purchase_status", json.dumps(b)) for i, b in enumerate(bodies, 1)]
+    result = update_purchase_statuses(spark.createDataFrame(rows, SCHEMAS["office_request"]), orders)
+    assert {r.request_id: r.reason for r in result.outcomes.collect()} == {1: "missing_fields", 2: None}
     assert result.tables["purchase_order"].first().order_status == "Received"
