@@ -58,12 +58,13 @@ def principal_axes(vectors: DataFrame) -> dict[int, np.ndarray]:
     ``vectors`` has ``size, vector``. Every partition sends one matrix of sums.
     """
     sums = vectors.select("size", "vector").mapInArrow(_moments, "size int, cell long, sum double")
-    rows = sums.groupBy("size", "cell").agg(F.sum("sum").alias("sum")).toPandas()
+    rows = sums.groupBy("size", "cell").agg(F.sum("sum").alias("sum")).toArrow()
+    sizes, cells, values = (rows[name].to_numpy() for name in ("size", "cell", "sum"))
     axes = {}
-    for size, part in rows.groupby("size"):
+    for size in np.unique(sizes).tolist():
         matrix = np.zeros((size, size))
-        matrix.ravel()[part["cell"]] = part["sum"]
-        axes[int(size)] = np.ascontiguousarray(np.linalg.eigh(matrix)[1][:, ::-1])
+        matrix.ravel()[cells[sizes == size]] = values[sizes == size]
+        axes[size] = np.ascontiguousarray(np.linalg.eigh(matrix)[1][:, ::-1])
     return axes
 
 

@@ -15,6 +15,7 @@ from collections import Counter
 from collections.abc import Callable, Iterator
 from functools import lru_cache, partial
 from hashlib import blake2b
+from secrets import token_bytes
 
 import numpy as np
 import pyarrow as pa
@@ -36,8 +37,18 @@ TITLES = ("Mr", "Mrs", "Ms", "Miss", "Herr", "Frau", "Monsieur", "Madame", "Mme"
 LETTERS = ("aeiou", "bcdfghjklmnpqrstvwxyz", "áàâäéèêëíîïóôöúûü", "ñçß", "αεηιουω", "βγδζθκλμνξπρστφχψ",
            "аеиоуыэюя", "бвгджзклмнпрстфхцчшщ")
 DIGITS, HEX = "0123456789", "0123456789abcdef"
+#: First and last code points of letters that only change places with each other: Hebrew, Arabic,
+#: Devanagari consonants, Hiragana, Katakana, ideographs, Hangul.
+SCRIPTS = ((0x5D0, 0x5EA), (0x641, 0x64A), (0x915, 0x939), (0x3041, 0x3096), (0x30A1, 0x30FA), (0x4E00, 0x9FA5), (0xAC00, 0xD7A3))
 _ALPHABET = {c: letters for letters in LETTERS for c in letters} | {c: DIGITS for c in DIGITS}
 _ALPHABET |= {c.upper(): letters.upper() for letters in LETTERS for c in letters if len(c.upper()) == 1 and "ß" not in letters}
+for _first, _last in SCRIPTS:
+    _letters = "".join(map(chr, range(_first, _last + 1)))
+    _ALPHABET |= dict.fromkeys(_letters, _letters)
+
+#: Attempts after which a name, secret or e-mail address gets one more letter with each further one, as
+#: all others of its length may be taken. Kinds of a fixed length keep what the last attempt gives.
+SAME_LENGTH, LAST = 3, 12
 
 _NAME = r"[^\W\d_]+(?:-[^\W\d_]+)?"
 _COUNTRY = r"\+\d{1,3}[ .-]?(?:\(0\)[ .-]?)?"
@@ -54,11 +65,12 @@ SECRET_LABEL = "(?i:password|token|secret|api_key)"  # also after a prefix such
 PATTERN = re.compile(
     r"""(?P<email>(?<![\w.+-])[\w.+-]+@[\w-]+(?:\.[\w-]+)+)"""
     r"""|(?P<key>\b(?:AKIA|ASIA)[0-9A-Z]{16}\b)"""
-    rf"""|(?P<secret>(?<![^\W_]){SECRET_LABEL}\s*[=:]\s*["']?[^\s"']{{6,}})"""
+    # A masked value is no secret, nor is a plain word in "my secret: patience".
+    rf"""|(?P<secret>(?<![^\W_])(?!(?i:secret)\s*:\s*[^\W\d_]+[.,;!?]?(?:\s|$)){SECRET_LABEL}\s*[=:]\s*["']?(?=[^\s"']*[^\W_])[^\s"']{{6,}})"""
     r"""|(?P<address>(?<![\d.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?!\.?\d))"""
     r"""|(?P<card>(?<![\w.])\d(?:[ -]?\d){12,18}(?![\w]))"""
     rf"""|(?P<phone>(?<![\w.])(?:{"|".join(PHONES)})(?!\w))"""
-    rf"""|(?P<person>\b(?:(?:{"|".join(TITLES)})\.?\ +(?=[^\W\d_a-z]){_NAME}|(?:{"|".join(WOMEN + MEN)})\ +(?=[^\W\d_a-z]){_NAME})(?:\ +(?=[A-ZÀ-ÝΑ-ΩА-Я]){_NAME})?)"""
+    rf"""|(?P<person>\b(?:(?:{"|".join(TITLES)})\.?\ +(?=[^\W\d_a-z]){_NAME}|(?:{"|".join(WOMEN + MEN)})\ +(?=[^\W\d_a-z]){_NAME})(?:\ +(?!(?:{"|".join(TITLES)})\b)(?=[A-ZÀ-ÝΑ-ΩА-Я]){_NAME})?)"""
 )
 
 #: What a text must hold to be searched at all: a digit, an at sign, a secret's label, a title or a given name.
@@ -113,6 +125,7 @@ def _core(kind: str, value: str) -> str:
 def replacement(kind: str, core: str, key: bytes, attempt: int = 0) -> str:
     """What stands for a value from now on; each ``attempt`` uses another permutation."""
     kind_key = f"{kind}{attempt}"
+    longer = "x" * (attempt - SAME_LENGTH)
     if kind == "card":  # the issuer's digit stays, and the check digit is as right or wrong as it was
         body = core[0] + permute(core[1:-1], key, kind_key)
         return body + str((_check_digit(body) + int(core[-1]) - _check_digit(core[:-1])) % 10)
@@ -124,14 +137,14 @@ def replacement(kind: str, core: str, key: bytes, attempt: int = 0) -> str:
     if kind == "email":
         name, _, host = core.partition("@")
         first, dot, rest = host.partition(".")
-        return f"{permute(name, key, kind_key)}@{permute(first, key, kind_key) if '.' in rest else first}{dot}{rest}"
+        return f"{permute(name + longer, key, kind_key)}@{permute(first, key, kind_key) if '.' in rest else first}{dot}{rest}"
     if kind == "secret" and all(c in HEX for c in core):
-        return permute(core, key, kind_key, lambda c: HEX)
+        return permute(core + "0" * len(longer), key, kind_key, lambda c: HEX)
     for names in (WOMEN, MEN):
         if kind == "name" and core in names:
             order = _order(names, key)
             return order[(order.index(core) + 1 + attempt) % len(order)]
-    return permute(core, key, kind_key)
+    return permute(core if kind == "key" else core + longer, key, kind_key)
 
 
 def _parts(match: re.Match[str]) -> list[tuple[str, str]]:
@@ -218,17 +231,23 @@ def _tries(batches: Iterator[pa.RecordBatch], key: bytes) -> Iterator[pa.RecordB
 def colliding_values(values: DataFrame, key: bytes) -> DataFrame:
     """Values (``kind, value, attempt``) that need another attempt than the first.
 
-    After it, no replacement equals a value of the corpus or another value's replacement.
-    Given names are left out: the list is short, and they change places on purpose.
+    After it, no replacement equals a value of the corpus or another value's replacement, unless
+    every one of a card's, phone's, access key's or network address's ``LAST`` attempts did. Listed
+    given names are left out, as they change places on purpose, but no surname turns into one.
     """
     schema = "kind string, value string, attempt int, new string"
-    known = cut_lineage(values.filter("kind <> 'name'").select("kind", "value").distinct())
-    state = cut_lineage(known.withColumn("attempt", F.lit(0)).mapInArrow(partial(_tries, key=key), schema))
+    listed = (F.col("kind") == "name") & F.col("value").isin(*WOMEN, *MEN)
+    open_values = values.filter(~listed).select("kind", "value").distinct()
+    names = values.sparkSession.createDataFrame([("name", name) for name in WOMEN + MEN], "kind string, value string")
+    known = cut_lineage(open_values.union(names))
+    state = known.filter(~listed).withColumn("attempt", F.lit(0))
+    state = cut_lineage(state.mapInArrow(partial(_tries, key=key), schema))
     while True:
         real = state.join(known.select("kind", F.col("value").alias("new")), ["kind", "new"], "left_semi")
         shared = state.groupBy("kind", "new").agg(F.min(F.struct("attempt", "value")).alias("first"), F.count(F.lit(1)).alias("n"))
         later = state.join(shared.filter("n > 1"), ["kind", "new"]).filter("value <> first.value")
-        again = real.select("kind", "value").union(later.select("kind", "value")).distinct()
+        again = real.select("kind", "value", "attempt").union(later.select("kind", "value", "attempt"))
+        again = again.filter(F.col("attempt") < LAST).select("kind", "value").distinct()
         again = cut_lineage(again.withColumn("again", F.lit(1)))
         if again.isEmpty():
             return state.filter("attempt > 0").select("kind", "value", "attempt")
@@ -262,8 +281,9 @@ def replace_personal_data(docs: DataFrame, key: bytes) -> DataFrame:
 
     Finds e-mail addresses, phone and card numbers, IP addresses, access keys, passwords and
     tokens, and persons named with a title or a common given name, with all other mentions of
-    their names in the same text. Texts without any, null
-    texts among them, are returned as they are. The replacements can't be traced back without
+    their names in the same text. Masked values such as ``********`` stay. Texts without any, null
+    texts among them, are returned as they are, and so are repeated rows; an empty table gives an
+    empty one. The replacements can't be traced back without
     ``key``; with the same key, reruns and other corpora agree.
     """
     plain = docs.select("doc_id", "text")
@@ -279,6 +299,10 @@ def replace_personal_data(docs: DataFrame, key: bytes) -> DataFrame:
     return plain.mapInArrow(partial(_rewrite, key=key, exceptions=shipped), schema)
 
 
-def documents_without_personal_data(spark: SparkSession, folder: str, key: bytes = b"change this key for each release") -> DataFrame:
-    """All documents with personal data and secrets replaced."""
-    return replace_personal_data(spark.read.parquet(f"{folder}/documents.parquet"), key)
+def documents_without_personal_data(spark: SparkSession, folder: str, key: bytes | None = None) -> DataFrame:
+    """All documents with personal data and secrets replaced.
+
+    Without a ``key`` a new one is drawn and forgotten, so that nobody can compute the replacements
+    again. Give one to get the same replacements in several runs.
+    """
+    return replace_personal_data(spark.read.parquet(f"{folder}/documents.parquet"), key or token_bytes(32))

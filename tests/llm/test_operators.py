@@ -187,6 +187,22 @@ def test_dates_and_amounts_are_no_phone_numbers():
     assert surrogates.replace_all(text, b"key", {}) == (text, [])
 
 
+def test_replacements_stay_distinct_where_few_are_free(spark):
+    """All one-letter addresses with a vowel are taken, and no surname may turn into a listed given name."""
+    texts = ["password: ******** and my secret: Always be kind", " ".join(f"{c}@x.com" for c in "aeiou"), "Mr Visp, Carlos Li, Mrs Lo, Mr 田中",
+             " ".join(f"Mr {a}{b}" for a in "BCD" for b in "aeiou")]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    for key in (b"key", b"change this key for each release"):
+        new = {r.doc_id: r.text for r in surrogates.replace_personal_data(docs, key).collect()}
+        assert new[0] == texts[0]
+        for i in (1, 3):
+            before, after = texts[i].replace("Mr ", "").split(), new[i].replace("Mr ", "").split()
+            assert len(set(after)) == len(before) and not set(after) & set(before)
+        visp, person, surname, lady, last = re.fullmatch(r"Mr (\w+), (\w+) (\w+), Mrs (\w+), Mr (\w+)", new[2]).groups()
+        assert person in surrogates.MEN and len({visp, person, surname, lady, last}) == 5 and last != "田中"
+        assert not {visp, surname, lady} & {*surrogates.MEN, *surrogates.WOMEN}
+
+
 def test_later_mentions_of_a_person_get_the_same_name():
     new, kinds = surrogates.replace_all("Frau Anna Schmidt kam. Schmidt sagte, Annas Haus und Schmidts Hof. Schmidtke ging.", b"key", {})
     given, surname = new.split()[1], new.split()[2]
