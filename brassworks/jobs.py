@@ -16,10 +16,11 @@ from pyspark.sql import functions as F
 from .functions.numbers import as_long
 from .operators import carts, catalog, forecast, inventory, people, planning, quality, sales, sales_analysis
 from .operators import production as production_reports
-from .plans import checkout, customer_merge, customers, defaults, office_log, office_purchases, office_sales, office_staff, orders
+from .plans import checkout, customer_merge, customers, defaults, employees, office_log, office_purchases, office_sales, office_staff, orders
 from .plans import production, products, purchasing, request_log
 from .plans import bulk_load as bulk_loading
 from .sources import requests as rq
+from .sources.publish import publish_tables, read_published
 from .sources.tables import Tables, load_report
 from .sources.json_sink import export_json, read_json_records
 from .session import checkpoint_dir
@@ -40,6 +41,14 @@ def _run(spark: SparkSession, result, job: str, out_folder: str | None) -> DataF
     return spark.read.parquet(path)
 
 
+def _write(spark: SparkSession, frames: dict[str, DataFrame], returned: str, job: str, out_folder: str | None) -> DataFrame:
+    """Write a job's tables to a new folder and return one of them as written."""
+    base = (out_folder or output_folder(spark, job)).rstrip("/")
+    for name, frame in frames.items():
+        frame.write.mode("errorifexists").parquet(f"{base}/{name}.parquet")
+    return spark.read.parquet(f"{base}/{returned}.parquet")
+
+
 # Catalogue
 def product_stock_status(spark, folder):
     return catalog.product_stock_status(_t(spark, folder)["product"])
@@ -121,9 +130,11 @@ def sales_order_totals(spark, folder):
     return sales.sales_order_totals(t["sales_order"], t["order_detail"])
 
 
-def recalculate_order_totals(spark, folder):
+def recalculate_order_totals(spark, folder, out_folder: str | None = None):
+    """The written ``sales_order``; orders whose new total does not fit its column are in quarantine."""
     t = _t(spark, folder)
-    return sales.recalculate_order_totals(t["sales_order"], t["order_detail"])[0]
+    updated, refused = sales.recalculate_order_totals(t["sales_order"], t["order_detail"])
+    return _write(spark, {"sales_order": updated, "_quarantine": refused}, "sales_order", "recalculate_order_totals", out_folder)
 
 
 def stale_order_totals(spark, folder):
@@ -131,9 +142,10 @@ def stale_order_totals(spark, folder):
     return sales.stale_order_totals(t["sales_order"], t["order_detail"])
 
 
-def settle_orders(spark, folder, settled_status: str = "New"):
+def settle_orders(spark, folder, settled_status: str = "New", out_folder: str | None = None):
     t = _t(spark, folder)
-    return sales.settle_orders(t["sales_order"], t["payment"], settled_status=settled_status)[0]
+    report, updated = sales.settle_orders(t["sales_order"], t["payment"], settled_status=settled_status)
+    return _write(spark, {"sales_order": updated, "_report": report}, "_report", "settle_orders", out_folder)
 
 
 def customer_orders(spark, folder):
@@ -157,9 +169,10 @@ def list_sales_orders(spark, folder, limit: int = 500):
     return sales.list_sales_orders(_t(spark, folder)["sales_order"], limit)
 
 
-def cascade_delete_cancelled_orders(spark, folder):
+def cascade_delete_cancelled_orders(spark, folder, out_folder: str | None = None):
     t = _t(spark, folder)
-    return sales.cascade_delete_cancelled_orders(t["sales_order"], t["order_detail"], t["payment"])[0]
+    report, kept = sales.cascade_delete_cancelled_orders(t["sales_order"], t["order_detail"], t["payment"])
+    return _write(spark, {**kept, "_report": report}, "_report", "cascade_delete_cancelled_orders", out_folder)
 
 
 def bought_together(spark, folder, k: int = 5):
@@ -258,8 +271,26 @@ def load_tables(spark, folder, out_folder: str | None = None):
 
 
 # Request log
-def ingest_requests(spark, folder):
-    return rq.ingest_requests(_t(spark, folder)["api_request"])[0]
+def ingest_requests(spark, folder, out_folder: str | None = None):
+    """The flat requests as written, beside the unreadable ones and the counts of repeats dropped."""
+    rows, quarantine, counts = rq.ingest_requests(_t(spark, folder)["api_request"])
+    return _write(spark, {"requests": rows, "_quarantine": quarantine, "_counts": counts}, "requests", "ingest_requests", out_folder)
+
+
+def apply_stock_deltas(spark, folder, deltas: DataFrame, out_folder: str | None = None):
+    """Change the folder's product stock by ``deltas`` (``product_key, delta``), all or nothing.
+
+    The products that would fall below 0 are written to quarantine.
+    """
+    report, product, offenders = inventory.apply_stock_deltas(_t(spark, folder)["product"], deltas)
+    return _write(spark, {"product": product, "_quarantine": offenders, "_report": report}, "_report", "apply_stock_deltas", out_folder)
+
+
+def delete_employees(spark, folder, requests: DataFrame, out_folder: str | None = None):
+    """Delete the employees named by ``requests`` (``request_id, employee_id``) unless an order names them."""
+    t = _t(spark, folder)
+    result = employees.delete_employees(requests, t["employee"], t["sales_order"], t["production_order"])
+    return _run(spark, result, "delete_employees", out_folder)
 
 
 def update_customers(spark, folder, out_folder: str | None = None):
@@ -469,12 +500,16 @@ BULK_TABLES = ["shopper", "product", "raw_material", "bill_of_materials", "sales
 
 
 def bulk_load(spark, folder, out_folder: str | None = None):
-    """Load the rows of ``folder``'s tables, ids kept, into a new folder; report per table."""
+    """Load the rows of ``folder``'s tables, ids kept, into a new folder; report per table.
+
+    The loaded tables, the refused rows and the report become visible together.
+    """
     t = _t(spark, folder)
-    report, tables, _ = bulk_loading.bulk_load({}, {n: t[n] for n in BULK_TABLES})
-    bulk_loading.write_loaded(tables, out_folder or
-                              f"{checkpoint_dir(spark).rstrip('/')}/bulk-load/{uuid.uuid4().hex}")
-    return report
+    report, tables, refused = bulk_loading.bulk_load({"product_class": t["product_class"]}, {n: t[n] for n in BULK_TABLES})
+    target = out_folder or output_folder(spark, "bulk_load")
+    quarantine = {f"_quarantine_{name}": rows for name, rows in refused.items()}
+    publish_tables(spark, {**tables, **quarantine, "_report": report}, target)
+    return read_published(spark, target)["_report"]
 
 
 def apply_request_log(spark, folder):

@@ -103,13 +103,14 @@ def stock_deltas(before: DataFrame, after: DataFrame) -> DataFrame:
                   .filter(F.col("delta") != 0))
 
 
-def apply_stock_deltas(product: DataFrame, deltas: DataFrame) -> tuple[DataFrame, DataFrame]:
+def apply_stock_deltas(product: DataFrame, deltas: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Add stock deltas to product stock, all or nothing.
 
     A product is touched when its compared code equals a ``product_key``;
     unknown keys are skipped. If any touched product would go below 0 the whole
-    change is refused. Returns ``(report, new_product)``: the report has one row
-    per touched product with ``old_stock``, ``new_stock`` and ``refused``.
+    change is refused. Returns ``(report, new_product, offenders)``: the report has
+    one row per touched product with ``old_stock``, ``new_stock`` and ``refused``,
+    the last table names the products that would go below 0.
     """
     keyed = product.withColumn("product_key", match_key("product_code"))
     touched = (keyed.join(deltas.select("product_key", "delta"), "product_key")
@@ -125,4 +126,5 @@ def apply_stock_deltas(product: DataFrame, deltas: DataFrame) -> tuple[DataFrame
                               F.when(refused | F.col("delta").isNull(), F.col("stock_quantity"))
                                .otherwise((F.col("stock_quantity") + F.col("delta")).cast("int")))
                   .select(*product.columns))
-    return report, moved
+    offenders = touched.filter("_new < 0").select("product_code", "old_stock", F.col("_new").alias("asked_stock"))
+    return report, moved, offenders

@@ -153,9 +153,9 @@ def settle_orders(sales_order: DataFrame, payment: DataFrame, new_payments: Data
     ``(report, sales_order)``; the report has order_id, order_status (after)
     and paid_amount (null for untouched orders).
     """
-    touched = (new_payments if new_payments is not None else payment).select("order_id").distinct()
-    paid = (payment.join(touched, "order_id", "left_semi")
-            .groupBy("order_id")
+    if new_payments is not None:
+        payment = payment.join(new_payments.select("order_id").distinct(), "order_id", "left_semi")
+    paid = (payment.groupBy("order_id")
             .agg(F.coalesce(F.sum(F.when(F.col("payment_status") == "Completed", F.col("amount"))),
                             F.lit(0).cast("decimal(22,2)")).alias("paid_amount")))
     joined = sales_order.join(paid, "order_id", "left")

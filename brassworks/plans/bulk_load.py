@@ -39,8 +39,11 @@ def bulk_load(stored: dict[str, DataFrame], given: dict[str, DataFrame]) -> tupl
 
     Returns ``(report, tables, quarantine)``: one report row per given table
     (rows_given, rows_loaded, rows_refused), the loaded tables and the refused
-    rows per table with their reason.
+    rows per table with their reason. Every parent table must be given or stored.
     """
+    parents = {parent for name in given for _, parent, _, _ in PARENTS.get(name, [])}
+    if missing := sorted(parents - {*stored, *given}):
+        raise ValueError(f"rows can't be checked without their parent tables: {', '.join(missing)}")
     loaded: dict[str, DataFrame] = dict(stored)
     quarantine, reports = {}, []
     for name in [n for n in STORED_TABLES if n in given]:
@@ -61,8 +64,6 @@ def bulk_load(stored: dict[str, DataFrame], given: dict[str, DataFrame]) -> tupl
                 checked = checked.join(taken, "_pk", "left")
                 rules.append((F.col("_taken").isNotNull(), "key_exists"))
         for i, (col, parent, parent_col, as_text) in enumerate(PARENTS.get(name, [])):
-            if parent not in loaded:
-                continue
             flag = f"_parent{i}"
             pk = (match_key(parent_col) if as_text else F.col(parent_col)).alias(f"_pk{i}")
             parents = loaded[parent].select(pk).distinct().withColumn(flag, F.lit(True))
@@ -81,9 +82,3 @@ def bulk_load(stored: dict[str, DataFrame], given: dict[str, DataFrame]) -> tupl
     for r in reports[1:]:
         report = report.unionByName(r)
     return report, {n: loaded[n] for n in given}, quarantine
-
-
-def write_loaded(tables: dict[str, DataFrame], folder: str) -> None:
-    """Write loaded tables parents first to a new ``folder`` (never over existing data)."""
-    for name in [n for n in STORED_TABLES if n in tables]:
-        tables[name].write.mode("errorifexists").parquet(f"{folder.rstrip('/')}/{name}.parquet")

@@ -24,7 +24,8 @@ def add_products(api_request: DataFrame, product: DataFrame, product_class: Data
     Refused, first rule wins: unreadable body; blank code, name or color or
     missing price or stock; negative price; negative stock; a given class that
     does not exist; a code equal (without case and trailing spaces) to a
-    product's or to an earlier accepted request's. Prices are rounded to cents.
+    product's or to an earlier accepted request's. Prices are rounded to cents;
+    ``priced_product`` lists those of the new products with VAT.
     """
     req = route_requests(api_request, ADD_PRODUCT)
     price, stock = as_number("j.salesPrice"), as_int("j.stockQuantity")
@@ -56,7 +57,9 @@ def add_products(api_request: DataFrame, product: DataFrame, product_class: Data
     out = outcomes(req)
     return JobResult(report=out, outcomes=out,
                      tables={"product": product.unionByName(added.select(*product.columns)),
-                             "added_product": added.withColumn("sales_price_with_vat", with_vat("sales_price"))},
+                             "priced_product": added.select("product_code", "sales_price",
+                                                            with_vat("sales_price").alias("sales_price_with_vat")),
+                             "added_product": added},
                      rejects=rejects(req))
 
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.prefix import running_sums
@@ -11,6 +11,20 @@ from ..operators.admission import admit
 from ..session import cut_lineage
 
 
+LARGEST_STOCK = 2**31 - 1  # of the column
+
+
+def as_stock(units: Column) -> Column:
+    """Units as a stock column holds them: more than fit are stored as the largest value."""
+    return F.least(units, F.lit(LARGEST_STOCK)).cast("int")
+
+
+def too_many_for(stock: Column | str, quantity: Column | str) -> Column:
+    """The quantity alone would take a stock beyond what its column holds."""
+    held = F.col(stock) if isinstance(stock, str) else stock
+    return F.greatest(held, F.lit(0)).cast("bigint") + F.col(quantity) > LARGEST_STOCK
+
+
 def product_keys(product: DataFrame) -> DataFrame:
     """One row per compared code: how many products share it, and the product when unique.
 

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from .checkout import checkout_candidates, checkout_rules, finish_checkout, with_stock_verdict
 from .common import JobResult
-from .production import finish_production, production_rules, with_material_verdict
+from .production import finish_production, production_rules, run_candidates, with_material_verdict
 from .purchasing import purchase_materials
 from .stock import decide_with_stock, product_keys
 
@@ -56,7 +56,7 @@ def apply_stock_requests(api_request: DataFrame, shopper: DataFrame, product: Da
              .unionByName(purchases.select("request_id", _material_item(F.col("material_id")).alias("item"),
                                            (-F.col("quantity").cast("bigint")).alias("need"))))
     candidates = (checkout_candidates(co_req)
-                  .unionByName(runs.select("request_id", F.lit(True).alias("_takes")))
+                  .unionByName(run_candidates(runs))
                   .unionByName(purchases.select("request_id", F.lit(True).alias("_takes"))))
     stock = (product_keys(product).filter(F.col("_matches") == 1)
              .select(_product_item(F.col("_key")).alias("item"), F.col("_stock").cast("bigint").alias("available"))

@@ -71,6 +71,8 @@ SCHEMAS: dict[str, T.StructType] = {
     # Tables the jobs create.
     "domestic_customer": _schema(("customer_id", _L, False), ("region_id", _L, False)),
     "international_customer": _schema(("customer_id", _L, False), ("country_id", _L, False)),
+    "priced_product": _schema(("product_code", _S, False), ("sales_price", MONEY, False),
+                              ("sales_price_with_vat", VAT_PRICE, False)),
     "supplier": _schema(("supplier_id", _L, False), ("company_name", _S, False),
                         ("contact_person", _S, True), ("phone_number", _S, True),
                         ("email", _S, True), ("address", _S, True)),

@@ -10,8 +10,10 @@ from pyspark.sql import types as T
 
 from brassworks.plans.customers import delete_customers
 from brassworks.plans.office_purchases import update_purchase_statuses
-from brassworks.plans.purchasing import purchase_materials
-from brassworks.sources.requests import CHECKOUT, DELETE_CUSTOMER, PURCHASE, route_requests
+from brassworks.plans.checkout import checkout_orders
+from brassworks.plans.production import execute_production
+from brassworks.plans.purchasing import create_purchase_orders, purchase_materials
+from brassworks.sources.requests import CHECKOUT, DELETE_CUSTOMER, PRODUCE, PURCHASE, PURCHASE_ORDER, route_requests
 from brassworks.sources.schema import SCHEMAS
 
 NOON = datetime(2025, 1, 1, 12)
@@ -51,6 +53,38 @@ def test_unreadable_date_and_huge_total_spare_the_other_purchases(spark):
     assert result.tables["raw_material"].first().stock_quantity == 4
 
 
+def test_a_total_beyond_its_column_spares_the_other_requests(spark):
+    """Each large request stands beside a good one that is still accepted."""
+    order = {"customerId": 1, "countryId": 1, "usedCurrency": "EUR", "paymentMethod": "Cash"}
+    carts = [order | {"items": [{"productCode": "A", "quantity": q, "unitPrice": p}]} for q, p in ((200, 99_999_999), (300, 99_999_999), (250, 1))]
+    product = table(spark, "product", {"product_code": "A", "stock_quantity": 250})
+    sold = checkout_orders(log(spark, CHECKOUT, *carts), table(spark, "shopper", {"customer_id": 1}), product, table(spark, "sales_order"))
+    assert {r.request_id: r.reason for r in sold.outcomes.collect()} == {1: "total_too_large", 2: "short_stock", 3: None}
+    assert sold.tables["product"].first().stock_quantity == 0
+
+    purchase = {"supplierId": 1, "employeeId": 1}
+    bodies = [purchase | {"items": [{"materialId": 1, "quantity": q, "unitPrice": 100}]} for q in (2_000_000_000, 2)]
+    bought = create_purchase_orders(log(spark, PURCHASE_ORDER, *bodies), table(spark, "raw_material", {"material_id": 1}),
+                                    table(spark, "employee", {"employee_id": 1}))
+    assert {r.request_id: (r.reason, r.total_amount) for r in bought.outcomes.collect()} == {1: ("total_too_large", None), 2: (None, Decimal("200.00"))}
+
+
+def test_a_stock_beyond_its_column_spares_the_other_requests(spark):
+    body = {"supplierId": 1, "materialId": 1, "expectedDate": "2025-02-01"}
+    material = table(spark, "raw_material", {"material_id": 1, "unit_price": Decimal("0.01"), "stock_quantity": 500_000_000})
+    bought = purchase_materials(log(spark, PURCHASE, *[body | {"quantity": q} for q in (2_000_000_000, 1_500_000_000, 1_500_000_000)]),
+                                material, table(spark, "employee"))
+    assert {r.request_id: r.reason for r in bought.outcomes.collect()} == {1: "stock_too_large", 2: None, 3: None}
+    assert bought.tables["raw_material"].first().stock_quantity == 2**31 - 1
+
+    runs = [{"productCode": c, "quantity": q} for c, q in (("A", 2**31 - 1), ("A", 2), ("B", 2**31 - 1))]
+    recipe = table(spark, "bill_of_materials", {"product_code": "B", "material_id": 1, "required_quantity": Decimal("1.00")})
+    made = execute_production(log(spark, PRODUCE, *runs), table(spark, "product", *[{"product_code": c, "stock_quantity": 1} for c in "AB"]),
+                              recipe, material, table(spark, "employee"))
+    assert {r.request_id: r.reason for r in made.outcomes.collect()} == {1: "stock_too_large", 2: None, 3: "short_material"}
+    assert {r.product_code: r.stock_quantity for r in made.tables["product"].collect()} == {"A": 3, "B": 1}
+
+
 def test_a_lone_item_object_is_no_list(spark):
     item = {"productCode": "A", "quantity": 1, "unitPrice": 1}
     rows = route_requests(log(spark, CHECKOUT, {"items": item}, {"items": [item]}), CHECKOUT).collect()
