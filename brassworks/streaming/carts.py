@@ -17,7 +17,7 @@ from pyspark.sql import types as T
 from ..operators.carts import replay_carts
 from ..sources.schema import SCHEMAS
 from ..sources.tables import read_table
-from .common import BatchStore, latest, new_state_folder, prefer_rocksdb_state, run_until_drained, stream_table
+from .common import BatchStore, dropped_duplicates, latest, new_state_folder, prefer_rocksdb_state, run_until_drained, stream_table
 
 _LINES = T.StructType([T.StructField("cart_id", T.LongType()), T.StructField("product_code", T.StringType()),
                        T.StructField("quantity", T.IntegerType()),
@@ -55,8 +55,11 @@ def cart_contents(spark: SparkSession, state: str) -> DataFrame:
 
 
 def stream_cart_contents(spark: SparkSession, folder: str) -> DataFrame:
-    """Run cart replay over the cart events of ``folder`` as a stream until drained."""
+    """Run cart replay over the cart events of ``folder`` as a stream until drained, and count the repeats dropped."""
     product = read_table(spark, folder, "product")
     state = new_state_folder(spark, "cart-contents")
-    run_until_drained(start_cart_contents(spark, stream_table(spark, folder, "cart_event"), product, state))
+    query = start_cart_contents(spark, stream_table(spark, folder, "cart_event"), product, state)
+    run_until_drained(query)
+    repeats = spark.createDataFrame([(dropped_duplicates(query),)], "repeats_dropped long")
+    repeats.write.parquet(f"{state}/repeats.parquet")
     return cart_contents(spark, state)

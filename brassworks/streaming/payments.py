@@ -1,9 +1,12 @@
 """Streaming settlement of orders as payments arrive.
 
-Each micro-batch stores its payments in hash buckets of order_id, then
-re-sums the Completed payments of the orders it touches over everything stored
-so far in their buckets, and records their new status for that batch. The current state of an order is its row from the
-latest batch that touched it.
+What every order has been paid is kept as a running sum in the stream's state, so a micro-batch
+reads its own payments only, however many came before. It gives the new sums of the orders it
+touches, and these are recorded with the order's status under the batch's number. The current state
+of an order is its row from the latest batch that touched it.
+
+The state is split into as many parts as ``spark.sql.shuffle.partitions`` says when the stream first
+starts; choose it for the number of orders that will ever be paid.
 """
 
 from __future__ import annotations
@@ -12,30 +15,25 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ..operators.sales import settle_orders
-from ..sources.schema import SCHEMAS
 from ..sources.tables import read_table
-from .common import BatchStore, latest, new_state_folder, run_until_drained, stream_table
+from .common import BatchStore, latest, new_state_folder, prefer_rocksdb_state, run_until_drained, stream_table
 
 SETTLED = "New"
 
 
 def start_payment_settlement(spark: SparkSession, source: DataFrame, sales_order: DataFrame, state: str,
                              settled_status: str = SETTLED, trigger: dict | None = None):
+    """Start settling; ``source`` streams payments, ``state`` is the folder for progress and results."""
+    prefer_rocksdb_state(spark)
     store = BatchStore(spark, state)
-    payment_schema = SCHEMAS["payment"]
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        store.put("payments", batch_id, batch.select(*payment_schema.fieldNames()), bucket_by="order_id")
-        touched = batch.select("order_id").distinct()
-        seen = (store.upto("payments", payment_schema, below=batch_id + 1,
-                           buckets=store.touched(touched, "order_id"))
-                .drop("batch", "bucket").join(touched, "order_id", "left_semi"))
-        report, _ = settle_orders(sales_order.join(touched, "order_id", "left_semi"), seen,
-                                  new_payments=touched, settled_status=settled_status)
-        store.put("settled", batch_id, report)
-
-    return (source.writeStream.foreachBatch(handle)
+    completed = F.when(F.col("payment_status") == "Completed", F.col("amount"))
+    paid = source.groupBy("order_id").agg(F.coalesce(F.sum(completed), F.lit(0)).cast("decimal(22,2)").alias("paid_amount"))
+
+    def handle(changed: DataFrame, batch_id: int) -> None:
+        status = F.when(F.col("paid_amount") >= F.col("total_amount"), F.lit(settled_status)).otherwise(F.col("order_status"))
+        store.put("settled", batch_id, sales_order.join(changed, "order_id").select("order_id", status.alias("order_status"), "paid_amount"))
+
+    return (paid.writeStream.outputMode("update").foreachBatch(handle)
             .option("checkpointLocation", f"{state}/checkpoint")
             .trigger(**(trigger or {"availableNow": True}))
             .start())
