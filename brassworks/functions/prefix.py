@@ -40,3 +40,19 @@ def running_sums(df: DataFrame, key_cols: list[str], order_col: str,
     for n in names:
         out = out.withColumn(n, F.col(f"_in_{n}") + F.coalesce(F.col(f"_off_{n}"), F.lit(0)))
     return out.drop("_block", *[f"_{p}_{n}" for n in names for p in ("v", "in", "off")])
+
+
+def units_before(df: DataFrame, key: str, day: Column, order: list[Column], units: str, name: str, latest_first: bool = False) -> DataFrame:
+    """Add ``name``: the ``units`` of the key's rows that come before a row, by ``day`` and then by ``order``.
+
+    The days of a key are summed first and run through on their own, so that no task holds all rows
+    of a key. ``order`` must be unique within a day; with ``latest_first`` days are run through backwards.
+    """
+    rows = df.withColumn("_day", day)
+    days = rows.groupBy(key, "_day").agg(F.sum(units).alias("_units"))
+    whole = Window.partitionBy(key).orderBy(F.desc("_day") if latest_first else F.asc("_day"))
+    whole = whole.rowsBetween(Window.unboundedPreceding, -1)
+    days = days.select(key, "_day", F.coalesce(F.sum("_units").over(whole), F.lit(0)).alias("_days_before"))
+    within = Window.partitionBy(key, "_day").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    same_day = F.coalesce(F.sum(units).over(within), F.lit(0))
+    return rows.join(days, [key, "_day"]).withColumn(name, F.col("_days_before") + same_day).drop("_day", "_days_before")

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .functions.numbers import as_long
-from .operators import carts, catalog, forecast, inventory, people, planning, quality, sales, sales_analysis
+from .operators import accounting, carts, catalog, forecast, inventory, people, planning, quality, recall, sales, sales_analysis
 from .operators import production as production_reports
 from .plans import checkout, customer_merge, customers, defaults, employees, office_log, office_purchases, office_sales, office_staff, orders
 from .plans import production, products, purchasing, request_log
@@ -104,6 +104,16 @@ def plan_material_purchases(spark, folder):
                                             t["purchase_order"], t["purchase_order_detail"])
 
 
+def value_material_stock(spark, folder):
+    t = _t(spark, folder)
+    return accounting.value_material_stock(t["raw_material"], t["purchase_order"], t["purchase_order_detail"])
+
+
+def trace_production_runs(spark, folder):
+    t = _t(spark, folder)
+    return recall.trace_production_runs(t["production_order"], t["order_detail"], t["sales_order"], t["product"])
+
+
 # Sales
 def order_line_totals(spark, folder):
     return sales.order_line_totals(_t(spark, folder)["order_detail"])
@@ -185,6 +195,11 @@ def sales_trends(spark, folder):
     return sales_analysis.sales_trends(t["sales_order"], t["order_detail"])
 
 
+def age_receivables(spark, folder):
+    t = _t(spark, folder)
+    return accounting.age_receivables(t["sales_order"], t["order_detail"], t["payment"])
+
+
 def forecast_demand(spark, folder):
     t = _t(spark, folder)
     return forecast.forecast_demand(t["order_detail"], t["sales_order"], t["product"])
