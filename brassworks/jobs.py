@@ -14,7 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .functions.numbers import as_long
-from .operators import accounting, carts, catalog, forecast, inventory, people, planning, quality, recall, sales, sales_analysis
+from .operators import accounting, carts, catalog, forecast, inventory, people, planning, quality, recall, repeat_orders, sales
+from .operators import sales_analysis
 from .operators import production as production_reports
 from .plans import checkout, customer_merge, customers, defaults, employees, office_log, office_purchases, office_sales, office_staff, orders
 from .plans import production, products, purchasing, request_log
@@ -200,6 +201,10 @@ def age_receivables(spark, folder):
     return accounting.age_receivables(t["sales_order"], t["order_detail"], t["payment"])
 
 
+def predict_repeat_orders(spark, folder):
+    return repeat_orders.predict_repeat_orders(_t(spark, folder)["sales_order"])
+
+
 def forecast_demand(spark, folder):
     t = _t(spark, folder)
     return forecast.forecast_demand(t["order_detail"], t["sales_order"], t["product"])

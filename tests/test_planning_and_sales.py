@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 from brassworks import jobs
 from brassworks.operators.forecast import demand_forecasts
 from brassworks.operators.planning import plan_material_purchases
+from brassworks.operators.recall import trace_production_runs
+from brassworks.operators.repeat_orders import predict_repeat_orders
 from brassworks.operators.sales_analysis import bought_together, sales_trends
 from brassworks.plans.customer_merge import merge_duplicate_customers
 from brassworks.sources.schema import SCHEMAS
@@ -119,3 +121,31 @@ def test_forecasts_beat_the_last_years_mean_and_ignore_later_orders(spark):
     both = rows.merge(again, on=key)
     assert len(both) == len(rows) == len(again) and (both["forecast_units_x"] - both["forecast_units_y"]).abs().max() < 1e-9
     assert again["actual_units"].sum() == 0 < rows["actual_units"].sum()
+
+
+def test_repeat_orders_beat_one_chance_for_all(spark):
+    """The chances are judged on a quarter that they weren't learned from; its orders change ``ordered`` only."""
+    orders = read_table(spark, os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01"), "sales_order")
+    rows = predict_repeat_orders(orders).toPandas().sort_values(["chance", "customer_id"], ascending=[False, True])
+    counted = orders.filter("order_status <> 'Cancelled'")
+    known = counted.filter("order_date < '2026-07-01'").select("customer_id").distinct()
+    again = counted.filter("order_date >= '2026-07-01' and order_date < '2026-10-01'").select("customer_id").distinct()
+    plain = known.join(again, "customer_id", "left_semi").count() / known.count()
+    ordered = rows["ordered"].astype(float)
+    assert ((rows["chance"] - ordered) ** 2).mean() <= ((plain - ordered) ** 2).mean()
+    assert ordered[: -(-len(rows) // 10)].mean() >= 1.5 * ordered.mean()
+    early = predict_repeat_orders(orders.filter("order_date < '2026-10-01'")).collect()
+    assert {r.customer_id: r.chance for r in early} == dict(zip(rows["customer_id"], rows["chance"]))
+    assert not any(r.ordered for r in early)
+    assert predict_repeat_orders(orders.limit(0)).count() == 0
+
+
+def test_units_of_a_run_are_traced_through_opening_stock_and_oversized_sales(spark):
+    sales = [(1, 5, 1), (2, 4, 2), (3, 1000, 3), (4, 3, 3)]  # line, units, order
+    lines = frame(spark, "order_detail", [(i, n, Decimal("1.00"), o, "A") for i, n, o in sales])
+    orders = frame(spark, "sales_order", [order(i, "Cancelled", DAY + datetime.timedelta(i), customer=i + 10) for i in (1, 2, 3)])
+    runs = frame(spark, "production_order", [(i, n, DAY.date(), s, "A", None) for i, n, s in ((1, 6, "Completed"), (2, 1003, "Completed"), (3, 9, "Planned"))])
+    product = frame(spark, "product", [("A", "n", Decimal("1.00"), "Red", 4, None, None)])
+    # Opening stock: 4 + 1012 sold - 1009 made = 7.
+    got = sorted(map(tuple, trace_production_runs(runs, lines, orders, product).collect()))
+    assert got == [(1, 2, 12, 2), (1, 3, 13, 4), (2, 3, 13, 999)]
