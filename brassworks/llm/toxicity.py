@@ -21,7 +21,8 @@ from brassworks.llm import words as w
 from brassworks.llm.labels import remainder, training_sample
 from brassworks.llm.quality import calibrate
 
-WINDOW, STRIDE = 32, 24
+#: Words in a window, and from one window's start to the next: every run of 13 words lies whole in one.
+WINDOW, STRIDE = 16, 4
 STATES, INPUTS = 8, 12
 LETTER_BITS, WORD_BITS = 13, 12
 TOXIC = 0.7
@@ -29,7 +30,10 @@ TOXIC = 0.7
 #: Most labelled documents that the network is trained on, and most windows that it learns from
 #: in one pass over a clean and over a toxic one.
 TRAINING_DOCUMENTS = 4_000
-TRAINING_WINDOWS = np.array([3, 12])
+TRAINING_WINDOWS = np.array([8, 8])
+
+#: How far, in log-odds, a text may lie from the decision point and still count in part for either side.
+SOFT = 2.0
 
 #: Passes over the documents, and steps that few documents are repeated for.
 PASSES, STEPS = 4, 700
@@ -184,10 +188,20 @@ def _prepared(texts: pa.Array) -> tuple[Words, np.ndarray, np.ndarray]:
     return words, np.append(words.which, len(words.words))[at], text
 
 
+def decision_point(odds: np.ndarray, labels: np.ndarray) -> float:
+    """The log-odds that part toxic from clean texts best, by a mean of precision and recall (F0.5).
+
+    Precision weighs more, as most texts are clean. Texts near the point count in part, as a few labelled ones would otherwise decide alone.
+    """
+    points = np.linspace(odds.min(), odds.max(), 400)
+    above = 1 / (1 + np.exp(-np.clip((odds - points[:, None]) / SOFT, -50, 50)))
+    return float(points[np.argmax(above @ labels / (above.sum(axis=1) + 0.25 * labels.sum()))])
+
+
 def train(texts: pa.Array, labels: np.ndarray, batch: int = 64, seed: int = 1) -> Weights:
     """Train the network on texts labelled 1 (toxic) or 0, and scale its output to probabilities.
 
-    A fifth of the texts is kept aside for the scale.
+    A fifth of the texts is kept aside for the scale: their decision point scores ``TOXIC``.
     """
     random = np.random.default_rng(seed)
     aside = random.random(len(labels)) < 0.2
@@ -223,6 +237,8 @@ def train(texts: pa.Array, labels: np.ndarray, batch: int = 64, seed: int = 1) -
                     weights[k] -= np.float32(rate * correction) * means[k] / (np.sqrt(squares[k]) + np.float32(1e-7))
     odds = text_odds(texts.filter(pa.array(aside)), weights)
     slope, shift = calibrate(odds, labels[aside])
+    if 0 < labels[aside].sum() < aside.sum():
+        shift = np.log(TOXIC / (1 - TOXIC)) - slope * decision_point(odds, labels[aside])
     weights["out"] *= np.float32(slope)
     weights["shift"] = (weights["shift"] * slope + shift).astype(np.float32)
     return weights
@@ -244,7 +260,8 @@ def text_odds(column: pa.Array, weights: Weights) -> np.ndarray:
 def train_toxicity(docs: DataFrame, labels: DataFrame, most: int = TRAINING_DOCUMENTS) -> Weights | None:
     """The network trained on at most ``most`` documents that ``labels`` (``doc_id, toxic``) marks.
 
-    None without such documents; every text then scores 0.
+    None without such documents; every text then scores 0. Rows that repeat are learned from as
+    often as they occur.
     """
     table = training_sample(docs, labels, "toxic", most).toArrow().combine_chunks()
     if not table.num_rows:

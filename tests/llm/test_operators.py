@@ -229,6 +229,16 @@ def test_classifiers_learn_from_whole_documents(spark):
     assert 0 <= good[900].score <= 1 and 0 <= found[901].score <= 1
 
 
+def test_every_run_of_thirteen_words_lies_in_one_window():
+    """Texts of all lengths; the last window ends with the last word."""
+    lengths = np.array([0, 1, 15, 16, 17, 19, 20, 21, 100])
+    at, text = toxicity.windows(np.append(0, np.cumsum(lengths)))
+    for number, (first, length) in enumerate(zip(np.cumsum(lengths) - lengths, lengths)):
+        found = [set(row[row >= 0].tolist()) for row in at[text == number]]
+        runs = [set(range(a, a + min(13, length))) for a in range(first, first + max(0, length - 13) + 1)]
+        assert all(any(run <= window for window in found) for run in runs)
+
+
 def test_empty_tables(spark, docs):
     none = docs.limit(0)
     for result in (exact_dedup.mark_copies(none), exact_dedup.drop_copies(none), near_dedup.near_groups(none), mixing.mix_documents(none),
