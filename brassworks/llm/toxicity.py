@@ -10,6 +10,7 @@ after a first pass, only those windows of a toxic text that look toxic are learn
 from __future__ import annotations
 
 from collections.abc import Iterator
+from copy import copy
 from functools import partial
 
 import numpy as np
@@ -73,6 +74,14 @@ class Words:
         self.words = (distinct >> np.uint64(64 - WORD_BITS)).astype(np.int32)
         self.length = length
 
+    def some(self, numbers: np.ndarray) -> Words:
+        """Only the words with these numbers, for a step that reads few of them."""
+        few = copy(self)
+        few.words, few.length = self.words[numbers], self.length[numbers]
+        few.offsets = np.cumsum(few.length) - few.length
+        few.letters = self.letters[np.repeat(self.offsets[numbers] - few.offsets, few.length) + np.arange(few.length.sum())]
+        return few
+
     def inputs(self, weights: Weights) -> np.ndarray:
         table = np.zeros((len(self.words) + 1, INPUTS), dtype=np.float32)
         if len(self.words):
@@ -228,9 +237,11 @@ def train(texts: pa.Array, labels: np.ndarray, batch: int = 64, seed: int = 1) -
             used = random.permutation(np.flatnonzero(used))
             for low in range(0, len(used), batch):
                 now = used[low : low + batch]
+                numbers, place = np.unique(at[now], return_inverse=True)
+                few = words.some(numbers[numbers < len(words.words)])
                 step += 1
                 rate = 0.01 * min(1.0, step / 50) * (1 - 0.8 * turn / passes)
-                for k, slope in gradients(weights, words, at[now], toxic[now]).items():
+                for k, slope in gradients(weights, few, place.reshape(len(now), WINDOW), toxic[now]).items():
                     means[k] += 0.1 * (slope - means[k])
                     squares[k] += 0.01 * (slope * slope - squares[k])
                     correction = np.sqrt(1 - 0.99**step) / (1 - 0.9**step)
@@ -257,17 +268,25 @@ def text_odds(column: pa.Array, weights: Weights) -> np.ndarray:
     return out
 
 
+def _train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    table = pa.Table.from_batches(batches)
+    if table.num_rows:
+        table = table.sort_by([("text", "ascending"), ("label", "ascending")]).combine_chunks()  # tasks end in any order
+        weights = train(table["text"].combine_chunks(), table["label"].to_numpy())
+        values = [np.asarray(v, dtype=np.float32).tobytes() for v in weights.values()]
+        yield pa.RecordBatch.from_arrays([pa.array(list(weights)), pa.array(values)], ["name", "value"])
+
+
 def train_toxicity(docs: DataFrame, labels: DataFrame, most: int = TRAINING_DOCUMENTS) -> Weights | None:
     """The network trained on at most ``most`` documents that ``labels`` (``doc_id, toxic``) marks.
 
     None without such documents; every text then scores 0. Rows that repeat are learned from as
-    often as they occur.
+    often as they occur. One task trains the network, and only its weights come to the driver.
     """
-    table = training_sample(docs, labels, "toxic", most).toArrow().combine_chunks()
-    if not table.num_rows:
-        return None
-    table = table.sort_by([("text", "ascending")])  # tasks end in any order
-    return train(table["text"].combine_chunks(), table["label"].to_numpy())
+    sample = training_sample(docs, labels, "toxic", most).repartition(1)
+    rows = sample.mapInArrow(_train, "name string, value binary").collect()
+    shapes = {k: v.shape for k, v in start_weights().items()}
+    return {r["name"]: np.frombuffer(r["value"], np.float32).reshape(shapes[r["name"]]) for r in rows} or None
 
 
 def _score(batches: Iterator[pa.RecordBatch], weights: Weights | None) -> Iterator[pa.RecordBatch]:
