@@ -6,24 +6,29 @@ each stream, as many as the source's target. These words form blocks. A tree of
 splits deals the blocks to the output shards: each node hands one half of its slots to
 either child, and how many of a source's blocks go left is a draw without replacement
 (multivariate hypergeometric), so the quotas of all shards add up to the source's exactly.
-Each shard then takes its own run of blocks from the stream and shuffles them locally.
+Each shard then takes its own run of blocks from the stream and shuffles them locally. Where
+documents are wanted and not counts of words, each one goes whole to the shard it starts in.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from brassworks.functions.joins import small_side
-from brassworks.llm.text import SPACES, word_count
+from brassworks.llm.text import word_count
 from brassworks.session import cut_lineage
 
 WEIGHTS = (1, 2, 3)
 MOST_PASSES = 3
 BLOCK_WORDS = 512
-LEVELS = 4  # 2 ** LEVELS output shards
+LEVELS = 4  # 2 ** LEVELS output shards, more for a large mix
+SHARD_WORDS = 8_000_000  # most words in an output shard, on average
 SLICES = 1024  # parts of a source's stream that are summed apart
 SEED = 20240229
 
@@ -156,16 +161,14 @@ def shard_quotas(targets: DataFrame, levels: int = LEVELS, block_words: int = BL
     return joined.select("source", "source_size", "target", cuts.alias("cuts"))
 
 
-def allot(docs: DataFrame, id_column: str = "doc_id", source_column: str = "source", text_column: str = "text",
-          size: str | None = None, levels: int = LEVELS, seed: int = SEED, slices: int = SLICES) -> DataFrame:
-    """Decide what the mix takes of every row: the row as ``_row``, and a struct ``_mix``.
+def shard_levels(words: float, shard_words: int = SHARD_WORDS) -> int:
+    """Levels of the tree whose shards hold at most ``shard_words`` of so many words."""
+    return max(LEVELS, math.ceil(math.log2(max(1.0, words / shard_words))))
 
-    ``_mix`` has the row's ``size`` in words, its ``source_size`` and ``target``, and ``pieces``:
-    the parts taken, as ``shard, pass, start, words``. ``size`` names a column that already
-    holds the words of each row. A stream's order comes from a keyed hash of the id, so that
-    reruns agree. Streams are summed in ``slices`` parts, and a source that holds most rows
-    is spread over as many tasks. Texts without words have no pieces.
-    """
+
+def _allot(docs: DataFrame, id_column: str, source_column: str, text_column: str, size: str | None, levels: int | None,
+           seed: int, slices: int, whole: bool) -> tuple[DataFrame, int]:
+    """What ``allot`` returns, and the number of shards."""
     words = F.col(size) if size else word_count(F.col(text_column))
     docs = docs.select(F.struct(*docs.columns).alias("_row"), F.col(id_column).alias("_id"), F.col(source_column).alias("_source"), words.alias("_size"))
     if slices & (slices - 1) or slices > 1024:
@@ -173,12 +176,24 @@ def allot(docs: DataFrame, id_column: str = "doc_id", source_column: str = "sour
     slice_of = F.shiftright("_order", 64 - slices.bit_length() + 1)
     docs = docs.withColumn("_order", F.xxhash64(F.lit(seed), "_id")).withColumn("_slice", slice_of)
     parts = cut_lineage(docs.groupBy(F.col("_source").alias("source"), "_slice").agg(F.sum("_size").alias("_words")))
+    if levels is None:
+        levels = shard_levels(parts.agg(F.sum("_words")).first()[0] or 0)
     targets = source_targets(parts.groupBy("source").agg(F.sum("_words").alias("source_size")))
     earlier = Window.partitionBy("source").orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
     offsets = parts.withColumn("_offset", F.coalesce(F.sum("_words").over(earlier), F.lit(0)))
     quotas = shard_quotas(targets, levels=levels, seed=seed).withColumnRenamed("source", "_source")
+
+    def run(shard: Column) -> Column:
+        return F.struct(shard.alias("shard"), F.get("cuts", shard).alias("low"), F.get("cuts", shard + 1).alias("high"))
+
+    def meets_slice(run: Column) -> Column:
+        first = [F.col("_offset") + turn * F.col("source_size") for turn in range(MOST_PASSES)]
+        return reduce(or_, [(run["low"] < start + F.col("_words")) & (run["high"] > start) for start in first])
+
+    runs = F.filter(F.transform(F.sequence(F.lit(0), F.lit(2**levels - 1)), run), meets_slice)
     plan = cut_lineage(offsets.join(small_side(quotas), F.col("source").eqNullSafe(F.col("_source"))).select(
-        F.struct("source", F.col("_slice")).alias("_part"), "_offset", "source_size", "target", "cuts"))
+        F.struct("source", F.col("_slice")).alias("_part"), "_offset", "source_size", "target",
+        F.element_at("cuts", -1).alias("_end"), runs.alias("_runs")))
 
     within = Window.partitionBy("_part").orderBy("_order", "_id", "_size").rowsBetween(Window.unboundedPreceding, -1)
     placed = docs.withColumn("_part", F.struct(F.col("_source").alias("source"), F.col("_slice")))
@@ -189,35 +204,48 @@ def allot(docs: DataFrame, id_column: str = "doc_id", source_column: str = "sour
     def taken(turn: Column) -> Column:
         first = begin + turn * F.col("source_size")
 
-        def piece(shard: Column) -> Column:
-            low = F.greatest(F.get("cuts", shard), first)
-            high = F.least(F.get("cuts", shard + 1), first + F.col("_size"))
-            return F.struct(shard.alias("shard"), turn.alias("pass"), (low - first).alias("start"), (high - low).alias("words"))
+        def piece(run: Column) -> Column:
+            low, high = F.greatest(run["low"], first), F.least(run["high"], first + F.col("_size"))
+            if whole:
+                starts_here = (low == first) & (high > low) & (first * 2 + F.col("_size") <= F.col("_end") * 2)
+                high = F.when(starts_here, first + F.col("_size")).otherwise(low)
+            return F.struct(run["shard"].alias("shard"), turn.alias("pass"), (low - first).alias("start"), (high - low).alias("words"))
 
-        return F.filter(F.transform(F.sequence(F.lit(0), F.lit(2**levels - 1)), piece), lambda p: p["words"] > 0)
+        return F.filter(F.transform("_runs", piece), lambda p: p["words"] > 0)
 
     passes = F.flatten(F.transform(F.sequence(F.lit(0), F.lit(MOST_PASSES - 1)), taken))
     mix = F.struct(F.col("_size").alias("size"), "source_size", "target", passes.alias("pieces"))
-    return placed.select("_row", mix.alias("_mix"))
+    return placed.select("_row", mix.alias("_mix")), 2**levels
+
+
+def allot(docs: DataFrame, id_column: str = "doc_id", source_column: str = "source", text_column: str = "text",
+          size: str | None = None, levels: int | None = None, seed: int = SEED, slices: int = SLICES, whole: bool = False) -> DataFrame:
+    """Decide what the mix takes of every row: the row as ``_row``, and a struct ``_mix``.
+
+    ``_mix`` has the row's ``size`` in words, its ``source_size`` and ``target``, and ``pieces``:
+    the parts taken, as ``shard, pass, start, words``. With ``whole``, a document is taken whole or
+    not at all, by the side of the target's end on which its middle lies, so a source misses its
+    target by half a document at most. ``size`` names a column that already holds the words of each
+    row. The number of shards, ``2 ** levels``, follows from the size of the mix if it isn't given.
+
+    A stream's order comes from a keyed hash of the id, so that reruns agree. Streams are summed in
+    ``slices`` parts, and a source that holds most rows is spread over as many tasks. Rows that repeat
+    count as often as they occur, texts without words have no pieces, and an empty table gives none.
+    """
+    return _allot(docs, id_column, source_column, text_column, size, levels, seed, slices, whole)[0]
 
 
 def mix_documents(docs: DataFrame, id_column: str = "doc_id", source_column: str = "source", text_column: str = "text",
-                  levels: int = LEVELS, seed: int = SEED) -> DataFrame:
-    """The mixed rows, columns unchanged, one partition per output shard in shuffled order.
+                  levels: int | None = None, seed: int = SEED) -> DataFrame:
+    """The mixed rows, unchanged, in shuffled order within their output shard.
 
-    A row that is taken more than once appears as often. Where a shard's run starts or ends
-    inside a document, the row holds the words of the run, white space between them included.
+    Every document is whole. One that is taken more than once appears as often; texts without words are left out.
     """
-    parts = allot(docs, id_column, source_column, text_column, levels=levels, seed=seed)
-    parts = parts.withColumn("_piece", F.explode("_mix.pieces"))
-    text = F.col("_row")[text_column]
-    words = F.regexp_extract_all(text, F.lit(f"[{SPACES}]*[^{SPACES}]+"), F.lit(0))
-    cut = F.array_join(F.slice(words, F.col("_piece.start").cast("int") + 1, F.col("_piece.words").cast("int")), "")
-    whole = F.col("_piece.words") == F.col("_mix.size")
-    shuffled = F.xxhash64(F.lit(seed), "_piece", F.col("_row")[id_column])
-    parts = parts.withColumns({"_text": F.when(whole, text).otherwise(cut), "_turn": shuffled})
-    parts = parts.repartition(2**levels, "_piece.shard").sortWithinPartitions("_piece.shard", "_turn")
-    return parts.select(*[F.col("_text").alias(c) if c == text_column else F.col("_row")[c].alias(c) for c in docs.columns])
+    parts, shards = _allot(docs, id_column, source_column, text_column, None, levels, seed, SLICES, whole=True)
+    parts = parts.select("_row", F.explode("_mix.pieces").alias("_piece"))
+    parts = parts.withColumn("_turn", F.xxhash64(F.lit(seed), "_piece", F.col("_row")[id_column]))
+    parts = parts.repartitionById(shards, F.col("_piece.shard")).sortWithinPartitions("_turn")
+    return parts.select("_row.*")
 
 
 def mixed_documents(spark: SparkSession, folder: str) -> DataFrame:
