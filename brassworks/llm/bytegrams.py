@@ -7,8 +7,6 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from brassworks.session import cut_lineage
-
 END = 10  # ends a text and stands before it
 
 
@@ -79,26 +77,3 @@ def most_frequent(counts: DataFrame, most: int) -> tuple[DataFrame, int]:
     while (counts.filter(F.col("n") >= least).agg(F.sum("entries")).first()[0] or 0) > most:
         least *= 2
     return counts.filter(F.col("n") >= least), least
-
-
-def context_levels(counts: DataFrame, depth: int, most: int) -> list[tuple[np.ndarray, np.ndarray]]:
-    """For each number of context bytes up to ``depth``, sorted codes and how often they occur.
-
-    ``counts`` has codes of ``depth + 1`` bytes (``key, n``). Shorter contexts sum up all longer
-    ones. When there are more than ``most`` codes, the rarest contexts are left out whole.
-    """
-    shorter = F.explode(F.array(*[
-        F.struct(F.lit(d).alias("depth"), F.col("key").bitwiseAND(F.lit((1 << 8 * (d + 1)) - 1)).alias("code")) for d in range(depth + 1)
-    ]))
-    contexts = counts.select(shorter.alias("c"), "n").groupBy("c.depth", "c.code").agg(F.sum("n").alias("n"))
-    following = F.collect_list(F.struct("code", "n")).alias("next")  # 256 at most
-    contexts = contexts.groupBy("depth", F.shiftrightunsigned("code", 8)).agg(F.sum("n").alias("n"), following)
-    contexts, _ = most_frequent(cut_lineage(contexts.withColumn("entries", F.size("next"))), most)
-    table = contexts.select("depth", F.inline("next")).toArrow()
-    depths, code, n = (table[c].to_numpy() for c in ("depth", "code", "n"))
-    levels = []
-    for d in range(depth + 1):
-        order = np.flatnonzero(depths == d)
-        order = order[np.argsort(code[order])]
-        levels.append((code[order].astype(np.uint64), n[order]))
-    return levels

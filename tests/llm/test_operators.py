@@ -77,7 +77,21 @@ def test_targets_and_taken_words(docs):
         assert all(sum(p["words"] for p in r.pieces) <= 3 * r.size for r in own)
     mixed = mixing.mix_documents(docs)
     assert mixed.columns == docs.columns
-    assert sum(len(r.text.split()) for r in mixed.collect()) == sum(p["words"] for r in mix for p in r.pieces)
+    whole = mixed.collect()
+    assert {(r.doc_id, r.text) for r in whole} <= {(r.doc_id, r.text) for r in docs.collect()}
+    for source in {r.source for r in mix}:
+        target, most = next((r.target, max(x.size for x in mix if x.source == source)) for r in mix if r.source == source)
+        assert abs(sum(len(r.text.split()) for r in whole if r.source == source) - target) <= most / 2 + 1
+
+
+def test_every_document_stays_whole_at_the_borders_of_shards(spark):
+    """The long text fills the runs of several shards and still lies in one; all of a lone source is taken."""
+    texts = [" ".join(["long"] * 9000)] + [f"text {i} " + "word " * (i % 700) for i in range(60)]
+    docs = spark.createDataFrame([(i, t, "a") for i, t in enumerate(texts)], "doc_id long, text string, source string")
+    for levels in (None, 6):
+        mixed = mixing.mix_documents(docs, levels=levels)
+        assert sorted(r.text for r in mixed.collect()) == sorted(texts)
+    assert mixing.shard_levels(0) == mixing.shard_levels(5e6) == 4 and 2 ** mixing.shard_levels(1e13) * mixing.SHARD_WORDS >= 1e13
 
 
 def test_packing_is_gapless_and_keeps_every_token(docs):
@@ -149,6 +163,32 @@ def test_url_rules(spark):
                    3: ("notexample.com", "com/"), 4: ("", None), 5: ("", None), 6: ("m.q.net", "net/fr/"), 7: ("q.net", None)}
 
 
+def test_url_models_count_every_context(spark, monkeypatch):
+    """Few codes may be sent to the tasks here, the others are joined; the result is that of models built in one piece."""
+    monkeypatch.setattr(url_filter, "FREQUENT_CODES", 50)
+    draw = random.Random(3)
+    letters = {"com": "abcde", "net/fr": "vwxyz", "org": "abcde", "info": "vwxyz"}
+    urls = []
+    for i in range(400):
+        end = draw.choice(list(letters))
+        name = lambda: "".join(draw.choice(letters[end]) for _ in range(8))
+        urls.append(f"http://{name()}.{end}/{name()}")
+    pages = spark.createDataFrame(list(enumerate(urls)) + [(1000, None)], "page_id long, url string")
+    got = {r.page_id: r for r in url_filter.judge_urls(pages).collect()}
+    assert len(got) == 401 and got[1000].difference == 0
+    for i, url in enumerate(urls):
+        assert got[i].verdict == ("allow" if ".com" in url or ".org" in url else "block")
+    monkeypatch.setattr(url_filter, "FREQUENT_CODES", 1_000_000)
+    whole = {r.page_id: r.difference for r in url_filter.judge_urls(pages).collect()}
+    assert [got[i].difference for i in whole] == pytest.approx(list(whole.values()), abs=1e-5)
+
+
+def test_rules_hide_the_part_of_the_url_that_they_match(spark):
+    rows = spark.createDataFrame([("a.com", "/x"), ("www.example.com", "/en/x"), ("q.net", "/de/x"), ("net", "/fr/"), ("xcom", "/x"), ("", "")], "host string, path string")
+    text = url_filter.spelling(rows.host, rows.path).alias("text")
+    assert [r.text for r in rows.select(text).collect()] == ["a/x", "/x", "q/de/x", "/", "xcom/x", ""]
+
+
 def test_surrogates_are_consistent_distinct_and_formatted():
     text = "anna.b@mail.example.com, ANNA.B@mail.example.com, 4111-1111-1111-1111, Mrs Anna Berg and Mrs Berg, version 3.0 of 12"
     new, kinds = surrogates.replace_all(text, b"key", {})
