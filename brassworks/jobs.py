@@ -17,7 +17,7 @@ from .functions.numbers import as_long
 from .operators import accounting, carts, catalog, forecast, inventory, people, planning, quality, recall, repeat_orders, sales
 from .operators import sales_analysis
 from .operators import production as production_reports
-from .plans import checkout, customer_merge, customers, defaults, employees, office_log, office_purchases, office_sales, office_staff, orders
+from .plans import cart_checkout, checkout, customer_merge, customers, defaults, employees, office_log, office_purchases, office_sales, office_staff, orders
 from .plans import production, products, purchasing, request_log
 from .plans import bulk_load as bulk_loading
 from .sources import requests as rq
@@ -389,6 +389,14 @@ def checkout_orders(spark, folder, out_folder: str | None = None):
     return _run(spark, checkout_result(spark, folder), "checkout_orders", out_folder)
 
 
+def checkout_from_carts(spark, folder, out_folder: str | None = None):
+    """Check out every finished cart for the customer of its session, and write the changed tables."""
+    t = _t(spark, folder)
+    result = cart_checkout.checkout_from_carts(t["cart_event"], t["product"], t["cart_session"], t["shopper"], t["sales_order"],
+                                               t["order_detail"], t["payment"])
+    return _run(spark, result, "checkout_from_carts", out_folder)
+
+
 def best_sellers_after_checkouts(spark, folder):
     result = checkout_result(spark, folder)
     t = _t(spark, folder)

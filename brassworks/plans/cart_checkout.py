@@ -25,8 +25,10 @@ def checkout_requests_from_carts(cart_event: DataFrame, product: DataFrame, owne
     """Request-log rows (request_id, received_at, route, body) for finished carts.
 
     ``owners`` has cart_id, customer_id, used_currency, country_id and
-    payment_method. A cart's items are its lines, one array per request
-    (bounded by the number of distinct products in the cart).
+    payment_method, one row per cart. A finished cart without an owner makes a
+    request without these fields, which checkout refuses, so that no cart is lost
+    from the report. A cart's items are its lines, one array per request (bounded
+    by the number of distinct products in the cart).
     """
     events = normalise_events(cart_event)
     finished = (events.filter(F.col("action") == CHECKOUT_ACTION).groupBy("cart_id")
@@ -38,7 +40,7 @@ def checkout_requests_from_carts(cart_event: DataFrame, product: DataFrame, owne
              .agg(F.collect_list(F.struct(F.col("product_code").alias("productCode"),
                                           F.col("quantity").alias("quantity"),
                                           F.round("unit_price", 2).alias("unitPrice"))).alias("items")))
-    requests = (finished.join(owners, "cart_id").join(items, "cart_id", "left")
+    requests = (finished.join(owners, "cart_id", "left").join(items, "cart_id", "left")
                 .select("cart_id", "received_at",
                         F.to_json(F.struct(F.col("customer_id").alias("customerId"),
                                            F.col("used_currency").alias("usedCurrency"),

@@ -57,6 +57,8 @@ SCHEMAS: dict[str, T.StructType] = {
     "cart_event": _schema(("cart_id", _L, False), ("seq", _L, False), ("action", _S, False),
                           ("product_code", _S, True), ("quantity", _I, True),
                           ("event_time", _TS, False), ("logged_at", _TS, False)),
+    "cart_session": _schema(("cart_id", _L, False), ("customer_id", _L, True), ("used_currency", _S, True),
+                            ("country_id", _L, True), ("payment_method", _S, True)),
     "api_request": _schema(("request_id", _L, False), ("received_at", _TS, False),
                            ("route", _S, False), ("body", _S, False)),
     "office_request": _schema(("request_id", _L, False), ("received_at", _TS, False),
