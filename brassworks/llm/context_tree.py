@@ -7,6 +7,9 @@ product of its longer contexts weigh as much as they would have saved in coding
 The counts come from all training texts; the mixed probabilities are then fixed, so that a
 text's score doesn't depend on the order of texts.
 
+Before a word's bytes stands one more decision: whether training knows the word. The spelling of
+an unknown one isn't scored, so that a long name or a number costs no more than any other new word.
+
 Contexts that end in the same ``SPLIT`` bytes are weighed in one task, the few shorter ones on the
 driver. Each distinct run of bytes thus gets its probability once, and the texts look it up.
 """
@@ -271,8 +274,22 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield from counter.batches(last=True)
 
 
+def _word_places(grams: np.ndarray, rows: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where each word begins in a stream, and where the next one could: after the space behind it."""
+    to = np.flatnonzero(_low_bits(grams, 8) == 32) + 1
+    begin = np.concatenate([[0], to])[:-1]
+    filled = np.diff(rows) > 0
+    begin[rows[:-1][filled]] = at[:-1][filled] + DEPTH
+    return begin, to
+
+
 def _score(batches: Iterator[pa.RecordBatch], codes: np.ndarray, values: np.ndarray, frequent: np.ndarray,
            logs: np.ndarray, end_log: float) -> Iterator[pa.RecordBatch]:
+    """Sums over what the tables sent here have, and what is left to be joined.
+
+    A held-out text's word that isn't frequent may be unknown. What its bytes give is kept with the
+    word in ``rare``, and counts only if the word is found in training.
+    """
     lookup = Lookup(codes, values)
     names = ["doc_id", "held_out", "n_tokens", "n_known", "logs", "score", "rare", "rare_codes"]
     for batch in batches:
@@ -281,16 +298,30 @@ def _score(batches: Iterator[pa.RecordBatch], codes: np.ndarray, values: np.ndar
             real = _real(at)
             chance[~real] = 0
             lost = lost[real[lost]]
-            rare_codes = pa.ListArray.from_arrays(pa.array(np.searchsorted(lost, at).astype(np.int32)), pa.array(grams[lost].view(np.int64)))
-            score = np.add.reduceat(chance, at[:-1], dtype=np.float64)
             distinct, which = np.unique(hashes, return_inverse=True)
             place, hit = _find(frequent, distinct)
+            missed = np.flatnonzero(~hit[which])
+            held_out = np.repeat(batch.column(1).slice(low, high - low).to_numpy(zero_copy_only=False), np.diff(rows))
+            begin, to = _word_places(grams, rows, at)
+            unsure = missed[held_out[missed]]
+            edges = np.zeros(len(grams) + 1, dtype=np.int8)
+            edges[begin[unsure]] += 1
+            edges[to[unsure]] -= 1
+            apart = np.cumsum(edges[:-1], dtype=np.int8) > 0
+            letters = np.concatenate([[0.0], np.cumsum(np.where(apart, chance, 0), dtype=np.float64)])
+            apart_codes, lost = lost[apart[lost]], lost[~apart[lost]]
+            chance[apart] = 0
+            rare_codes = pa.ListArray.from_arrays(pa.array(np.searchsorted(lost, at).astype(np.int32)), pa.array(grams[lost].view(np.int64)))
+            score = np.add.reduceat(chance, at[:-1], dtype=np.float64)
             value = np.where(hit, logs[place], 0.0) if len(frequent) else np.zeros(len(distinct))
             sums = np.concatenate([[0.0], np.cumsum(value[which])])
             hits = np.concatenate([[0], np.cumsum(hit[which])])
             misses = np.arange(len(hits)) - hits
             tokens = np.diff(rows) + 1
-            rare = pa.ListArray.from_arrays(pa.array(misses[rows].astype(np.int32)), pa.array(hashes[~hit[which]].view(np.int64)))
+            of_word = np.append(np.searchsorted(apart_codes, begin[missed]), len(apart_codes)).astype(np.int32)
+            rare = pa.ListArray.from_arrays(pa.array(misses[rows].astype(np.int32)), pa.StructArray.from_arrays(
+                [pa.array(hashes[missed].view(np.int64)), pa.array(letters[to[missed]] - letters[begin[missed]]),
+                 pa.ListArray.from_arrays(pa.array(of_word), pa.array(grams[apart_codes].view(np.int64)))], ["key", "letters", "codes"]))
             yield pa.RecordBatch.from_arrays(
                 [
                     *[batch.column(i).slice(low, high - low) for i in (0, 1)],
@@ -307,7 +338,8 @@ def score_texts(docs: DataFrame, parts: int = 7, held_out: int = 2) -> DataFrame
     A text is its words, with A to Z in lower case, and one end; null is the empty text. The
     model learns from the documents whose id isn't in the held-out part. ``score`` is its log10
     probability of the text; ``base_score`` that of a unigram model with one count added per
-    word. The code length in bits per byte is ``-score / log10(2)`` over the text's bytes.
+    word. To both, all words that don't occur in training are one and the same. How likely such a
+    word is follows from the share of training tokens that are words seen only once.
     Without training documents every decision is even.
     """
     part = remainder("doc_id", parts)
@@ -316,8 +348,9 @@ def score_texts(docs: DataFrame, parts: int = 7, held_out: int = 2) -> DataFrame
     counts = cut_lineage(counted.groupBy("kind", "key").agg(F.sum("n").alias("n")))
     trained = docs.filter(part != held_out).select("doc_id").count()
     words = counts.filter(F.col("kind") == WORD).select("key", "n")
-    total, distinct = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1))).first()
+    total, distinct, once = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1)), F.count_if(F.col("n") == 1)).first()
     train_tokens, vocabulary = total + trained, distinct + (trained > 0)
+    new_word = (once + 0.5) / (train_tokens + 1)
 
     trained_n = F.sum(F.when(F.col("kind") == CONTEXT, F.col("n")).otherwise(0)).alias("trained")
     values = code_values(counts.filter(F.col("kind") != WORD).groupBy("key").agg(trained_n, F.sum("n").alias("n")))
@@ -331,18 +364,24 @@ def score_texts(docs: DataFrame, parts: int = 7, held_out: int = 2) -> DataFrame
     score = partial(_score, codes=common["key"].to_numpy().astype(np.uint64), values=common["value"].to_numpy(),
                     frequent=keys[order], logs=np.log10(table["n"].to_numpy()[order] + 1.0), end_log=float(np.log10(trained + 1)))
     scored = docs.select("doc_id", (part == held_out).alias("held_out"), "text").mapInArrow(
-        score, "doc_id long, held_out boolean, n_tokens long, n_known long, logs double, score double, rare array<long>, rare_codes array<long>")
+        score, "doc_id long, held_out boolean, n_tokens long, n_known long, logs double, score double, "
+               "rare array<struct<key: long, letters: double, codes: array<long>>>, rare_codes array<long>")
     scored = cut_lineage(scored.withColumn("row", F.monotonically_increasing_id()))
-    rare = scored.select("row", F.explode("rare").alias("key")).join(words.filter(F.col("n") < least), "key")
-    rare = rare.groupBy("row").agg(F.count(F.lit(1)).alias("more"), F.sum(F.log10(F.col("n") + 1)).alias("more_logs"))
-    codes_left = scored.select("row", F.explode("rare_codes").alias("key")).join(values.filter(F.col("n") < least_code), "key")
+    rare = scored.select("row", F.explode("rare").alias("word")).select("row", "word.*").join(words.filter(F.col("n") < least), "key")
+    codes_left = scored.select("row", F.explode("rare_codes").alias("key")).unionAll(rare.select("row", F.explode("codes").alias("key")))
+    codes_left = codes_left.join(values.filter(F.col("n") < least_code).select("key", "value"), "key")
     codes_left = codes_left.groupBy("row").agg(F.sum("value").alias("more_score"))
+    rare = rare.groupBy("row").agg(F.count(F.lit(1)).alias("more"), F.sum(F.log10(F.col("n") + 1)).alias("more_logs"),
+                                   F.sum("letters").alias("letters"))
     scale = F.log10(F.lit(float(train_tokens + vocabulary + 1)))
+    none = F.lit(0.0)
+    known = F.col("n_known") + F.coalesce("more", F.lit(0))
+    news = known * float(np.log10(1 - new_word)) + (F.col("n_tokens") - known) * float(np.log10(new_word))
     return scored.join(rare, "row", "left").join(codes_left, "row", "left").select(
-        "doc_id", "held_out", "n_tokens", (F.col("n_known") + F.coalesce("more", F.lit(0))).alias("n_known"),
+        "doc_id", "held_out", "n_tokens", known.alias("n_known"),
         F.lit(train_tokens).cast("long").alias("train_tokens"),
-        (F.col("logs") + F.coalesce("more_logs", F.lit(0.0)) - F.col("n_tokens") * scale).alias("base_score"),
-        (F.col("score") + F.coalesce("more_score", F.lit(0.0))).alias("score"),
+        (F.col("logs") + F.coalesce("more_logs", none) - F.col("n_tokens") * scale).alias("base_score"),
+        (F.col("score") + F.coalesce("letters", none) + F.coalesce("more_score", none) + news).alias("score"),
     )
 
 

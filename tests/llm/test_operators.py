@@ -6,6 +6,7 @@ import os
 import random
 import re
 import zlib
+from collections import Counter
 
 import numpy as np
 import pyarrow as pa
@@ -151,7 +152,36 @@ def test_scores_use_every_context_of_a_large_corpus(spark, monkeypatch):
     keys, counts = np.unique(np.concatenate([g for i, g in enumerate(grams) if not got[i].held_out]), return_counts=True)
     tree = build_tree(context_tree.code_levels(keys, counts, range(6)))
     assert any(r.held_out for r in got.values())
-    assert [got[i].score for i in range(len(texts))] == pytest.approx([log_probability(tree, g).sum() for g in grams], rel=1e-5)
+    trained = [t for i, t in enumerate(texts) if not got[i].held_out]
+    new = (sum(trained.count(t) == 1 for t in trained) + 0.5) / (2 * len(trained) + 1)
+    expected = [log_probability(tree, g).sum() + 2 * np.log10(1 - new) if t in trained
+                else log_probability(tree, g[-1:]).sum() + np.log10(new) + np.log10(1 - new) for t, g in zip(texts, grams)]
+    assert [got[i].score for i in range(len(texts))] == pytest.approx(expected, rel=1e-5)
+
+
+@pytest.mark.parametrize("sent", [3, 500_000])
+def test_unknown_words_cost_the_same_whatever_their_length(spark, monkeypatch, sent):
+    """Few words and codes may be sent to the tasks at first, so that the others are joined."""
+    monkeypatch.setattr(context_tree, "FREQUENT_WORDS", sent)
+    monkeypatch.setattr(context_tree, "FREQUENT_CODES", sent)
+    draw = random.Random(8)
+    known = ["".join(draw.choice("abcdeé") for _ in range(draw.randint(1, 6))) for _ in range(150)]
+    texts = [" ".join(draw.choices(known, k=30)) for _ in range(60)]
+    texts = [f"{t} {'xyz' * (400 if i % 2 else 1)}{i} {known[i]}" for i, t in enumerate(texts)] + ["", None, "only" * 500]
+    got = {r.doc_id: r for r in score_texts(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()}
+    split = [(t or "").split() for t in texts]
+    counts = Counter(word for i, ws in enumerate(split) if not got[i].held_out for word in ws)
+    grams = [codes(np.frombuffer(b"\n" * 5 + "".join(f"{x} " for x in ws).encode() + b"\n", np.uint8), 6)[5:] for ws in split]
+    keys, n = np.unique(np.concatenate([g for i, g in enumerate(grams) if not got[i].held_out]), return_counts=True)
+    tree = build_tree(context_tree.code_levels(keys, n, range(6)))
+    new = (sum(n == 1 for n in counts.values()) + 0.5) / (got[0].train_tokens + 1)
+    for i, (ws, g) in enumerate(zip(split, grams)):
+        scored = np.concatenate([np.full(len(x.encode()) + 1, x in counts) for x in ws] + [[True]])
+        unknown = sum(x not in counts for x in ws)
+        expected = log_probability(tree, g[scored]).sum() + unknown * np.log10(new) + (len(ws) + 1 - unknown) * np.log10(1 - new)
+        assert got[i].score == pytest.approx(expected, rel=1e-5)
+        assert got[i].n_known == len(ws) + 1 - unknown
+    assert all(r.score > 1.2 * r.base_score for r in got.values() if r.held_out and r.n_tokens > 2)
 
 
 def test_url_rules(spark):
