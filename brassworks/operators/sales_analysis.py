@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.money import line_total
+from ..functions.spread import spread_by
+from ..session import cut_lineage
 from .sales import CANCELLED
 
 
@@ -20,13 +22,18 @@ def bought_together(order_detail: DataFrame, sales_order: DataFrame, product: Da
     """For every product the ``k`` products most often found in the same orders.
 
     Returns ``product_code, companion_code, orders_together, place``. An order counts once for a
-    pair. Every pair is counted in one direction only. The counts are spread by pair, and each task
-    ranks its own part of a product's companions first, so that a product bought with nearly all
-    others is never ranked in one place.
+    pair. Every pair is counted in one direction only. The pairs are spread over as many tasks as
+    their number needs, and each task ranks its own part of a product's companions first, so that a
+    product bought with nearly all others is never ranked in one place.
     """
-    lines = counted_lines(order_detail, sales_order, product).select("order_id", "product_code").distinct()
+    lines = counted_lines(order_detail, sales_order, product).select("order_id", "product_code")
+    lines = cut_lineage(spread_by(lines, order_detail.count(), "order_id").distinct())
+    sizes = lines.groupBy("order_id").agg(F.count(F.lit(1)).alias("n"))
+    found, n_lines = sizes.agg(F.sum(F.expr("n * (n - 1) div 2")), F.sum("n")).first()
+    lines = spread_by(lines, n_lines or 0, "order_id")
     others = lines.withColumnRenamed("product_code", "companion_code")
-    pairs = (lines.join(others, "order_id").filter(F.col("product_code") < F.col("companion_code"))
+    pairs = lines.join(others, "order_id").filter(F.col("product_code") < F.col("companion_code"))
+    pairs = (spread_by(pairs.select("product_code", "companion_code"), found or 0, "product_code", "companion_code")
              .groupBy("product_code", "companion_code").agg(F.count(F.lit(1)).alias("orders_together")))
     both = F.explode(F.array(F.struct("product_code", "companion_code"),
                              F.struct(F.col("companion_code").alias("product_code"),

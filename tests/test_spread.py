@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+from itertools import combinations
+
 from brassworks.functions import spread
 from brassworks.operators.quality import check_unique
+from brassworks.operators.sales_analysis import bought_together
 
 
 def plan(df, capsys):
@@ -18,3 +21,16 @@ def test_unique_values_are_dealt_out_by_rows(spark, monkeypatch, capsys):
     found = check_unique({"product_class": spark.createDataFrame(rows, "class_id long, class_name string")})
     assert {(r.key_value, r.row_count) for r in found.collect()} == {("7", 2), ("", 2)}
     assert ", 24), REPARTITION_BY_NUM" in plan(found, capsys)
+
+
+def test_pairs_are_dealt_out_by_their_number(spark, monkeypatch, capsys):
+    monkeypatch.setattr(spread, "ROWS_PER_TASK", 10)
+    codes = [f"p{i:02}" for i in range(20)]
+    lines = spark.createDataFrame([(1, c, 1) for c in codes + codes[:3]] + [(2, c, 1) for c in codes[:2]],
+                                  "order_id long, product_code string, quantity int")
+    orders = spark.createDataFrame([(1, "New"), (2, "Paid")], "order_id long, order_status string").selectExpr("*", "now() AS order_date")
+    found = bought_together(lines, orders, spark.createDataFrame([(c,) for c in codes], "product_code string"), k=20)
+    got = {(r.product_code, r.companion_code): r.orders_together for r in found.collect()}
+    expected = {pair: 1 + (pair == ("p00", "p01")) for pair in combinations(codes, 2)}
+    assert got == expected | {(b, a): n for (a, b), n in expected.items()}
+    assert ", 20), REPARTITION_BY_NUM" in plan(found, capsys)
