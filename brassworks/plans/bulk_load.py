@@ -11,7 +11,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ..functions.joins import small_side
+from ..functions.spread import repeated_values
 from ..functions.text import match_key
+from ..session import cut_lineage
 from ..sources.schema import LOAD_LIMITS, REQUIRED, SCHEMAS, STORED_TABLES
 from .common import first_failure
 
@@ -34,6 +37,15 @@ def _key(df: DataFrame, cols: list[str]):
                               else F.col(c).cast("string") for c in cols])
 
 
+def _mark(rows: DataFrame, values: DataFrame, column: str, flag: str) -> DataFrame:
+    """Add ``flag``, true where ``column`` is one of the distinct ``values`` and null elsewhere.
+
+    The values are found once and are few in sound data, so that the rows needn't be shuffled.
+    """
+    values = small_side(cut_lineage(values))
+    return rows.join(values.withColumn(flag, F.lit(True)), column, "left")
+
+
 def bulk_load(stored: dict[str, DataFrame], given: dict[str, DataFrame]) -> tuple[DataFrame, dict, dict]:
     """Load ``given`` rows on top of ``stored`` tables.
 
@@ -56,20 +68,19 @@ def bulk_load(stored: dict[str, DataFrame], given: dict[str, DataFrame]) -> tupl
         checked = rows
         if key:
             checked = checked.withColumn("_pk", _key(rows, key))
-            counts = checked.groupBy("_pk").agg(F.count(F.lit(1)).alias("_copies"))
-            checked = checked.join(counts, "_pk", "left")
-            rules.append((F.col("_copies") > 1, "repeated_key"))
+            repeated = repeated_values(rows, _key(rows, key), "_pk", rows.count())
+            checked = _mark(checked, repeated.select("_pk"), "_pk", "_repeated")
+            rules.append((F.col("_repeated"), "repeated_key"))
             if base is not None:
-                taken = base.select(_key(base, key).alias("_pk")).distinct().withColumn("_taken", F.lit(True))
-                checked = checked.join(taken, "_pk", "left")
-                rules.append((F.col("_taken").isNotNull(), "key_exists"))
+                taken = base.select(_key(base, key).alias("_pk")).join(checked.select("_pk"), "_pk", "left_semi").distinct()
+                checked = _mark(checked, taken, "_pk", "_taken")
+                rules.append((F.col("_taken"), "key_exists"))
         for i, (col, parent, parent_col, as_text) in enumerate(PARENTS.get(name, [])):
-            flag = f"_parent{i}"
-            pk = (match_key(parent_col) if as_text else F.col(parent_col)).alias(f"_pk{i}")
-            parents = loaded[parent].select(pk).distinct().withColumn(flag, F.lit(True))
-            checked = checked.join(parents, (match_key(col) if as_text else F.col(col)) == F.col(f"_pk{i}"),
-                                   "left").drop(f"_pk{i}")
-            rules.append((F.col(col).isNotNull() & F.col(flag).isNull(), f"unknown_{col}"))
+            named = (match_key(col) if as_text else F.col(col)).alias(f"_pk{i}")
+            parents = loaded[parent].select((match_key(parent_col) if as_text else F.col(parent_col)).alias(f"_pk{i}"))
+            missing = rows.select(named).filter(F.col(f"_pk{i}").isNotNull()).join(parents, f"_pk{i}", "left_anti").distinct()
+            checked = _mark(checked.withColumn(f"_pk{i}", named), missing, f"_pk{i}", f"_missing{i}")
+            rules.append((F.col(f"_missing{i}"), f"unknown_{col}"))
         checked = checked.withColumn("reason", first_failure(*rules))
         accepted = checked.filter(F.col("reason").isNull()).select(*schema.fieldNames())
         quarantine[name] = checked.filter(F.col("reason").isNotNull()).select(*schema.fieldNames(), "reason")
