@@ -98,12 +98,16 @@ def _long_hash(word: np.ndarray) -> np.uint64:
 
 
 def row_blocks(offsets: np.ndarray, size: int = BLOCK_BYTES) -> Iterator[tuple[int, int]]:
-    """Runs of rows of about ``size`` bytes each; a longer row is a run of its own."""
+    """Runs of rows of about ``size`` bytes each; a longer row is a run of its own.
+
+    After the last one, memory that Arrow keeps for later is given back, as idle workers would hold it.
+    """
     low, rows = 0, len(offsets) - 1
     while low < rows:
         high = max(low + 1, int(np.searchsorted(offsets, offsets[low] + size, side="right")) - 1)
         yield low, min(high, rows)
         low = high
+    pa.default_memory_pool().release_unused()
 
 
 def binary_column(values: np.ndarray, ends: np.ndarray) -> pa.Array:
