@@ -12,9 +12,12 @@ import pyarrow as pa
 
 from brassworks.llm import words as w
 
-#: Places for remembered words, as a power of two, and most tokens that they hold.
+#: Places for remembered words, as a power of two, and tokens after which all are forgotten.
 SLOT_BITS = 20
-MOST_TOKENS = 8_000_000
+MOST_TOKENS = 4_000_000
+
+#: Bytes encoded at once: new words are lists of numbers for a while, which take many times their bytes.
+ENCODED_BYTES = w.BLOCK_BYTES // 4
 
 #: Signs that end many words and form a part of their own there.
 MARKS = ".,;:!?*#$%&|"
@@ -57,7 +60,8 @@ class WordEncoder:
         self._hash = np.zeros(1 << SLOT_BITS, dtype=np.uint64)
         self._at = np.zeros(1 << SLOT_BITS, dtype=np.int32)  # where the word's tokens start
         self._count = np.zeros(1 << SLOT_BITS, dtype=np.int32)
-        self._tokens = np.zeros(0, dtype=np.uint32)
+        self._tokens = np.empty(MOST_TOKENS + ENCODED_BYTES, dtype=np.uint32)  # takes memory only as it fills
+        self._held = 0
         self._endings: dict[str, list[int]] = {"": []}
 
     def _ids(self, word: str) -> list[int]:
@@ -76,14 +80,23 @@ class WordEncoder:
             head = head.encode().decode("latin-1").translate(BYTE_CHARACTERS)
         return [token.id for token in self._model.tokenize(head)] + self._endings[tail]
 
+    def _remember(self, more: np.ndarray) -> None:
+        """Put tokens behind the others, in place unless a very long text brings more than there is room for."""
+        until = self._held + len(more)
+        if until > len(self._tokens):
+            self._tokens = np.concatenate([self._tokens[: self._held], more])
+        else:
+            self._tokens[self._held : until] = more
+        self._held = until
+
     def encode(self, column: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
         """Token ids of the texts, for runs of rows: first row, last, ids, and the rows' offsets in them."""
         data, offsets = w.text_buffer(column)
-        for low, high in w.row_blocks(offsets):
+        for low, high in w.row_blocks(offsets, ENCODED_BYTES):
             part = w.LOWER[data[offsets[low] : offsets[high]]]
             starts, ends, rows = w.word_spans(part, offsets[low : high + 1] - offsets[low])
             hashes = w.word_hashes(part, starts, ends)
-            if len(self._tokens) > MOST_TOKENS:
+            if self._held > MOST_TOKENS:
                 self._forget()
             slot = (hashes >> np.uint64(64 - SLOT_BITS)).astype(np.int64)
             at, count = self._at[slot], self._count[slot]
@@ -94,9 +107,9 @@ class WordEncoder:
                 raw = part.tobytes()
                 lists = [self._ids(raw[a:b].decode("utf-8", "replace")) for a, b in zip(starts[first].tolist(), ends[first].tolist())]
                 new = np.fromiter(map(len, lists), dtype=np.int32, count=len(lists))
-                place = (len(self._tokens) + np.cumsum(new) - new).astype(np.int32)
+                place = (self._held + np.cumsum(new) - new).astype(np.int32)
                 more = np.fromiter(chain.from_iterable(lists), dtype=np.uint32, count=int(new.sum()))
-                self._tokens = np.concatenate([self._tokens, more])
+                self._remember(more)
                 at[missed], count[missed] = place[which], new[which]
                 self._hash[slot[first]], self._at[slot[first]], self._count[slot[first]] = distinct, place, new
             until = np.concatenate([[0], np.cumsum(count)])

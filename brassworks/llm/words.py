@@ -6,6 +6,8 @@ at a time instead of one by one. Hashes depend on the bytes alone, not on the pr
 
 from __future__ import annotations
 
+import ctypes
+import os
 from collections.abc import Iterator
 
 import numpy as np
@@ -23,6 +25,9 @@ LOWER[65:91] += 32
 SPACE = np.zeros(256, dtype=bool)
 SPACE[[9, 10, 11, 12, 13, 32]] = True
 
+#: The C library's call that returns freed memory to the system; only some libraries have it.
+_TRIM = getattr(ctypes.CDLL(None), "malloc_trim", None) if os.name == "posix" else None
+
 
 def mix(x: np.ndarray) -> np.ndarray:
     """Spread 64-bit values evenly (the finaliser of splitmix64)."""
@@ -100,7 +105,8 @@ def _long_hash(word: np.ndarray) -> np.uint64:
 def row_blocks(offsets: np.ndarray, size: int = BLOCK_BYTES) -> Iterator[tuple[int, int]]:
     """Runs of rows of about ``size`` bytes each; a longer row is a run of its own.
 
-    After the last one, memory that Arrow keeps for later is given back, as idle workers would hold it.
+    After the last one, memory that Arrow and the C library keep for later is given back, as idle
+    workers would hold it.
     """
     low, rows = 0, len(offsets) - 1
     while low < rows:
@@ -108,6 +114,8 @@ def row_blocks(offsets: np.ndarray, size: int = BLOCK_BYTES) -> Iterator[tuple[i
         yield low, min(high, rows)
         low = high
     pa.default_memory_pool().release_unused()
+    if _TRIM:
+        _TRIM(0)
 
 
 def binary_column(values: np.ndarray, ends: np.ndarray) -> pa.Array:

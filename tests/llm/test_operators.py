@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import random
 import re
+import tracemalloc
 import zlib
 from collections import Counter
 
@@ -16,6 +17,7 @@ import corpus_pipeline
 from brassworks.llm import context_tree, exact_dedup, mixing, near_dedup, near_vectors, packing, quality, surrogates, toxicity, url_filter
 from brassworks.llm.bytegrams import codes
 from brassworks.llm.context_tree import build_tree, log_probability, score_texts
+from brassworks.llm.tokens import WordEncoder, tokenizer_json
 
 SCHEMA = "doc_id long, text string, source string, _size string, score string"
 
@@ -113,6 +115,20 @@ def test_packing_is_gapless_and_keeps_every_token(docs):
         assert end <= 64
 
 
+def test_encoding_many_new_words_takes_little_memory():
+    """The words are made up for the test."""
+    texts = pa.array([" ".join(f"w{i:x}q{i * 7919:x}" for i in range(k, k + 1000)) for k in range(0, 100_000, 1000)])
+    encoder = WordEncoder(tokenizer_json())
+    tracemalloc.start()
+    try:
+        tokens = sum(len(ids) for _, _, ids, _ in encoder.encode(texts))
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert tokens > 1_000_000
+    assert peak < 40e6  # the texts have 1.5 MB
+
+
 def test_draining_empties_a_bin_by_exchange():
     lengths = np.array([6, 3, 5, 4, 2])
     assert len(packing.drain([[0, 1], [2, 3], [4]], lengths, 10)) >= 2
