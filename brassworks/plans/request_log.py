@@ -41,6 +41,17 @@ def stage_by_route(api_request: DataFrame) -> DataFrame:
     return spark.read.parquet(path).select(*api_request.columns)
 
 
+def written(df: DataFrame, name: str) -> DataFrame:
+    """Write what several later phases read once, under the shared checkpoint folder, and read it back.
+
+    Else each of them would work out all phases before it again.
+    """
+    spark = df.sparkSession
+    path = f"{checkpoint_dir(spark).rstrip('/')}/request-log/{uuid.uuid4().hex}/{name}"
+    df.write.parquet(path)
+    return spark.read.parquet(path)
+
+
 def apply_request_log(api_request: DataFrame, t: Tables) -> JobResult:
     api_request = stage_by_route(api_request)
     reg = customers.register_customers(api_request, t["shopper"])
@@ -48,24 +59,27 @@ def apply_request_log(api_request: DataFrame, t: Tables) -> JobResult:
     added = products.add_products(api_request, t["product"], t["product_class"])
     priced = products.update_product_prices(api_request, added.tables["product"])
     # Customers and products created by requests exist only for later requests.
-    new_customers = reg.outcomes.filter(F.col("status") == "accepted").select(
+    registered = written(reg.outcomes, "registrations")
+    new_customers = registered.filter(F.col("status") == "accepted").select(
         "customer_id", F.col("request_id").alias("_since"))
-    shoppers_then = upd.tables["shopper"].join(new_customers, "customer_id", "left")
+    shoppers_then = written(upd.tables["shopper"].join(new_customers, "customer_id", "left"), "shopper")
+    shopper = shoppers_then.select(*t["shopper"].columns)
     new_products = added.tables["added_product"].select("product_code", F.col("request_id").alias("_since"))
-    products_then = priced.tables["product"].join(new_products, "product_code", "left")
+    products_then = written(priced.tables["product"].join(new_products, "product_code", "left"), "product")
     flow = stock_flow.apply_stock_requests(api_request, shoppers_then, products_then,
                                            t["bill_of_materials"], t["raw_material"], t["employee"],
                                            t["sales_order"], t["order_detail"], t["payment"], t["production_order"])
     sold, made, bought = flow["checkout"], flow["production"], flow["purchase"]
     status = orders.update_order_statuses(api_request, sold.tables["sales_order"])
-    assigned = orders.assign_sales_employees(api_request, status.tables["sales_order"], t["employee"])
+    sales_order = written(status.tables["sales_order"], "sales_order")
+    assigned = orders.assign_sales_employees(api_request, sales_order, t["employee"])
     staffed = production.assign_production_employees(api_request, made.tables["production_order"], t["employee"])
     ordered = purchasing.create_purchase_orders(api_request, made.tables["raw_material"], t["employee"],
                                                 bought.tables["purchase_order"],
                                                 bought.tables["purchase_order_detail"])
     dropped = products.delete_products(api_request, made.tables["product"], t["bill_of_materials"],
                                        sold.tables["order_detail"], assigned.tables["sales_order"])
-    removed = customers.delete_customers(api_request, upd.tables["shopper"], assigned.tables["sales_order"],
+    removed = customers.delete_customers(api_request, shopper, assigned.tables["sales_order"],
                                          sold.tables["order_detail"], sold.tables["payment"],
                                          dropped.tables["product"])
     logins = (rq.route_requests(api_request, rq.LOGIN))
@@ -77,10 +91,10 @@ def apply_request_log(api_request: DataFrame, t: Tables) -> JobResult:
                               F.when(F.col("customer_id").isNotNull(), "accepted").otherwise("rejected").alias("status"),
                               F.when(~F.col("ok_json"), "bad_json")
                                .when(F.col("customer_id").isNull(), "no_match").alias("reason")))
-    parts = [reg, upd, added, priced, sold, status, assigned, made, staffed, bought, ordered, dropped, removed]
+    parts = [upd, added, priced, sold, status, assigned, made, staffed, bought, ordered, dropped, removed]
     outcome = login_outcomes
-    for part in parts:
-        outcome = outcome.unionByName(part.outcomes.select("request_id", "status", "reason"))
+    for decided in [registered, *(part.outcomes for part in parts)]:
+        outcome = outcome.unionByName(decided.select("request_id", "status", "reason"))
     routes = rq.distinct_requests(api_request).select("request_id", "route")
     outcome = routes.join(outcome, "request_id", "left").select(
         "request_id", "route", F.coalesce("status", F.lit("rejected")).alias("status"),
