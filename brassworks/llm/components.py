@@ -9,18 +9,26 @@ from pyspark.sql import functions as F
 from brassworks.session import cut_lineage
 
 
+def _are_stars(links: DataFrame) -> bool:
+    """Whether each node has either one smaller neighbour or only larger ones; ``a`` is a link's larger node."""
+    ends = links.select("a", F.lit(1).alias("smaller"), F.lit(0).alias("larger"))
+    ends = ends.union(links.select("b", F.lit(0), F.lit(1)))
+    neighbours = ends.groupBy("a").agg((F.sum("smaller") + F.max("larger")).alias("n"))
+    return (neighbours.agg(F.max("n")).first()[0] or 0) <= 1
+
+
 def component_ids(links: DataFrame) -> DataFrame:
     """``node, component`` for every node of ``links`` (``a, b``); the component is its smallest node.
 
-    Alternates two steps until nothing changes: every node ties its larger neighbours to its
-    smallest one, then its smaller neighbours. The links end as stars around the smallest
-    nodes after few rounds, also for long chains, and never outnumber the links given.
+    Alternates two steps until the links are stars around the smallest nodes: every node ties
+    its larger neighbours to its smallest one, then its smaller neighbours. This takes few
+    rounds, also for long chains, and none for links that are such stars already. The links
+    never outnumber those given.
     """
     links = cut_lineage(
         links.filter("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
     )
-    state = None
-    while True:
+    while not _are_stars(links):
         both = links.union(links.select("b", "a"))
         least = both.groupBy("a").agg(F.min("b").alias("m")).withColumn("m", F.least("m", "a"))
         large = both.filter("b > a").join(least, "a").select(F.col("b").alias("a"), F.col("m").alias("b")).distinct()
@@ -31,10 +39,6 @@ def component_ids(links: DataFrame) -> DataFrame:
             .union(small.select("a", F.col("m").alias("b")))
             .distinct()
         )
-        seen = links.agg(F.count(F.lit(1)), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
-        if tuple(seen) == state:
-            break
-        state = tuple(seen)
     roots = links.select(F.col("b").alias("node")).distinct().withColumn("component", F.col("node"))
     return links.select(F.col("a").alias("node"), F.col("b").alias("component")).union(roots)
 

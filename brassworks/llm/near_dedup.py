@@ -203,7 +203,7 @@ def _near_links(entries: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     second = many.select("bucket", "id", "n", every("out").alias("x"), own("size").alias("y"), F.lit(False).alias("outside"))
     tiled = first.union(second).join(sets, "id").groupBy("bucket", "x", "y")
     found = tiled.applyInArrow(lambda table: similar_in_tile(table, percent), "a long, b long")
-    return stars.union(_links(pairs, sets, percent)).union(cut_lineage(found))
+    return parts.toDF("a", "b").union(_links(pairs, sets, percent)).union(cut_lineage(found))
 
 
 def near_groups(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", percent: int = SIMILAR_PERCENT) -> DataFrame:

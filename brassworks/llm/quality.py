@@ -82,25 +82,29 @@ def fit(texts: list[np.ndarray], labels: np.ndarray, cost: float = 1.0, rounds:
     order = random.permutation(len(texts))
     aside, used = order[: len(order) // 5], order[len(order) // 5 :]
     size = 1 << FEATURE_BITS
-    counts = [np.bincount(np.concatenate([texts[i] for i in used if labels[i] == y] or [np.zeros(0, np.int32)]), minlength=size) + 1.0
-              for y in (0, 1)]
+    counts = np.ones((2, size))
+    for i in used:
+        counts[labels[i], texts[i]] += 1  # a text has each n-gram once
     ratio = np.log(counts[1] / counts[1].sum()) - np.log(counts[0] / counts[0].sum())
-    values = {i: ratio[texts[i]] / max(1, np.sqrt(len(texts[i]))) for i in order}
+
+    def scaled(i: int) -> np.ndarray:
+        return ratio[texts[i]] / max(1, np.sqrt(len(texts[i])))
+
     weights, bias = np.zeros(size), 0.0
     multipliers = np.zeros(len(texts))
-    squares = {i: v @ v + 1 for i, v in values.items()}
+    squares = {i: (v := scaled(i)) @ v + 1 for i in used}
     limits = cost * len(used) / (2 * np.bincount(labels[used], minlength=2).clip(1))  # rare labels weigh as much
     for _ in range(rounds):
         for i in random.permutation(used):
-            sign = 1.0 if labels[i] else -1.0
-            slack = sign * (values[i] @ weights[texts[i]] + bias) - 1
+            sign, value = 1.0 if labels[i] else -1.0, scaled(i)
+            slack = sign * (value @ weights[texts[i]] + bias) - 1
             new = min(max(multipliers[i] - slack / squares[i], 0.0), limits[labels[i]])
             change = sign * (new - multipliers[i])
             if change:
-                weights[texts[i]] += change * values[i]
+                weights[texts[i]] += change * value
                 bias += change
                 multipliers[i] = new
-    margins = np.array([values[i] @ weights[texts[i]] + bias for i in aside])
+    margins = np.array([scaled(i) @ weights[texts[i]] + bias for i in aside])
     slope, shift = calibrate(margins, labels[aside])
     return QualityModel((slope * ratio * weights).astype(np.float32), slope * bias + shift)
 
@@ -130,18 +134,28 @@ def score_texts(column: pa.Array, model: QualityModel) -> np.ndarray:
     return out
 
 
+def _fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    texts, labels = [], []
+    for batch in batches:
+        texts += [np.frombuffer(x.as_buffer(), dtype=np.int32) for x in batch.column(1)]
+        labels += batch.column(0).to_pylist()
+    if texts:
+        model = fit(texts, np.array(labels))
+        yield pa.RecordBatch.from_arrays([pa.array([model.weights.tobytes()]), pa.array([float(model.intercept)])], ["weights", "intercept"])
+
+
 def train_quality(docs: DataFrame, labels: DataFrame, most: int = TRAINING_DOCUMENTS) -> QualityModel:
     """A model fitted to at most ``most`` documents that ``labels`` (``doc_id, quality``) marks.
 
-    Without labels every text gets the same score, one half.
+    Without labels every text gets the same score, one half. One task fits the model, and only
+    its weights come to the driver.
     """
-    sample = training_sample(docs, labels, "quality", most)
-    table = sample.mapInArrow(_extract, "label int, grams binary").toArrow()
-    if not table.num_rows:
+    sample = training_sample(docs, labels, "quality", most).mapInArrow(_extract, "label int, grams binary")
+    ordered = sample.repartition(1).sortWithinPartitions("grams", "label")  # tasks end in any order
+    model = ordered.mapInArrow(_fit, "weights binary, intercept double").first()
+    if not model:
         return QualityModel(np.zeros(1 << FEATURE_BITS, dtype=np.float32), 0.0)
-    texts = [np.frombuffer(x.as_buffer(), dtype=np.int32) for x in table["grams"]]
-    order = sorted(range(len(texts)), key=lambda i: texts[i].tobytes())  # tasks end in any order
-    return fit([texts[i] for i in order], table["label"].to_numpy()[order])
+    return QualityModel(np.frombuffer(model["weights"], dtype=np.float32), model["intercept"])
 
 
 def _score(batches: Iterator[pa.RecordBatch], model: QualityModel) -> Iterator[pa.RecordBatch]:

@@ -14,7 +14,7 @@ import pyarrow as pa
 import pytest
 
 import corpus_pipeline
-from brassworks.llm import context_tree, exact_dedup, mixing, near_dedup, near_vectors, packing, quality, surrogates, toxicity, url_filter
+from brassworks.llm import components, context_tree, exact_dedup, mixing, near_dedup, near_vectors, packing, quality, surrogates, toxicity, url_filter
 from brassworks.llm.bytegrams import codes
 from brassworks.llm.context_tree import build_tree, log_probability, score_texts
 from brassworks.llm.tokens import WordEncoder, tokenizer_json
@@ -315,6 +315,29 @@ def test_classifiers_learn_from_whole_documents(spark):
     assert 0 <= good[900].score <= 1 and 0 <= found[901].score <= 1
 
 
+def test_quality_is_learned_in_a_task(spark, monkeypatch):
+    """The driver gets the weights and never holds the n-grams of the sample."""
+    monkeypatch.setattr(quality, "fit", None)  # tasks load the module for themselves
+    docs = spark.createDataFrame([(i, "good words" if i % 2 else "BAD!! WORDS!!") for i in range(60)], "doc_id long, text string")
+    model = quality.train_quality(docs, docs.selectExpr("doc_id", "cast(doc_id % 2 as int) as quality"))
+    good, bad = quality.score_texts(pa.array(["good words", "BAD!! WORDS!!"]), model)
+    assert bad < 0.5 < good
+
+
+def test_components_of_links(spark, monkeypatch):
+    """Stars around their smallest nodes take no round; chains and random links end at their smallest node."""
+    written = []
+    monkeypatch.setattr(components, "cut_lineage", lambda df: written.append(df) or df.localCheckpoint())
+    draw = random.Random(3)
+    stars = [(0, i) for i in range(1, 30)] + [(i, 40) for i in (40, 41, 42)] + [(50, 51), (51, 50)]
+    for links in (stars, [], [(i, i + 1) for i in range(40)], [(draw.randrange(90), draw.randrange(90)) for _ in range(60)]):
+        written.clear()
+        found = components.component_ids(spark.createDataFrame(links, "a long, b long")).collect()
+        root = components.smallest_connected(100, *np.array(links, dtype=np.int64).reshape(-1, 2).T)
+        assert sorted(found) == [(i, root[i]) for i in sorted({x for a, b in links if a != b for x in (a, b)})]
+        assert links and links is not stars or len(written) == 1
+
+
 def test_every_run_of_thirteen_words_lies_in_one_window():
     """Texts of all lengths; the last window ends with the last word."""
     lengths = np.array([0, 1, 15, 16, 17, 19, 20, 21, 100])
